@@ -46,7 +46,8 @@ def relative_depth_bin(depth, design) -> Column:
             .otherwise(6).cast("int"))
 
 
-ONE_INCH_FT = F.lit("0.0833").cast("decimal(9,4)")
+# One inch in feet, to four places.
+ONE_INCH_FT = "0.0833"
 
 
 def well_offsets(depth="well_depth_ft", cap_to_hook="cap_to_hook_ft", hook_to_sensor="hook_to_sensor_ft",
@@ -61,7 +62,7 @@ def well_offsets(depth="well_depth_ft", cap_to_hook="cap_to_hook_ft", hook_to_se
     gives NULL.
     """
     sensor = (_c(cap_to_hook) + _c(hook_to_sensor)).cast("decimal(9,4)")
-    height = (F.when(_c(one_inch_off_bottom) == F.lit(True), ONE_INCH_FT)
+    height = (F.when(_c(one_inch_off_bottom) == F.lit(True), F.lit(ONE_INCH_FT).cast("decimal(9,4)"))
               .otherwise((_c(depth) - sensor).cast("decimal(9,4)")))
     has_weir = _c(weir) == F.lit(True)
     return {
