@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A public id, or a private five-digit id standing alone.
-SITE_ID = r"(\d+-\d+-\d+|(?<![\d-])\d{5}(?![\d-]))"
+# A public id (three dash-separated numbers) or a private five-digit id, each a
+# whole run of digits and dashes.
+SITE_ID = r"(?<![\d-])(\d+-\d+-\d+|\d{5})(?![\d-])"
 # The id followed by a well suffix after an underscore or a space.
 SITE_AND_SUFFIX = SITE_ID + r"(?:[_ ]([A-Za-z]{2}\d))?"
 PUBLIC_SITE = r"^\d+-\d+-\d+$"

@@ -95,7 +95,9 @@ def fix_second_59(ts) -> Column:
 
 
 def snap_timestamp(ts, mode: str = "round") -> Column:
-    """``mode='round'``: nearest minute; ``mode='fix59'``: only ``:59`` stamps move up."""
+    """``mode='round'``: nearest minute; ``mode='fix59'``: only ``:59`` stamps move up; ``'none'`` keeps it."""
+    if mode == "none":
+        return _c(ts)
     return round_to_minute(ts) if mode == "round" else fix_second_59(ts)
 
 
