@@ -106,16 +106,17 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "b
 
 def storm_metrics(bursts: DataFrame, key: str, ts: str = "dtime", value: str = "rainfall_in",
                   start: str = "burst_start", interval_minutes: int = 15,
-                  min_depth: str = "0.10") -> DataFrame:
+                  min_depth: str = "0.10", aggregated: bool = False) -> DataFrame:
     """Storm table from bursts: one row per burst of at least ``min_depth`` inches.
 
     duration = end - start + one interval, in hours; peak = largest sample per
     interval, in in/h; mean = depth / duration; depth = sum of samples.  Depth
     is reported to 2 places, the rest to 4, halves to even; the threshold and
-    the mean use the exact depth.
+    the mean use the exact depth.  With ``aggregated`` the input already holds
+    one row per burst with ``_end``, ``_depth`` and ``_peak``.
     """
-    g = bursts.groupBy(key, start).agg(F.max(ts).alias("_end"), F.sum(value).alias("_depth"),
-                                       F.max(value).alias("_peak"))
+    g = bursts if aggregated else bursts.groupBy(key, start).agg(
+        F.max(ts).alias("_end"), F.sum(value).alias("_depth"), F.max(value).alias("_peak"))
     g = g.where(F.col("_depth") >= F.lit(min_depth).cast("decimal(8,4)"))
     secs = (F.unix_seconds(F.col("_end")) - F.unix_seconds(F.col(start)) + F.lit(interval_minutes * 60))
     secs_dec = secs.cast("decimal(20,0)")
