@@ -28,12 +28,17 @@ def parse_asset_ids(path) -> tuple[Column, Column]:
     """Site id and upper-cased well suffix named by a file path.
 
     The last id in the path wins (that of the file name); the suffix must
-    follow it directly.  Either is NULL when absent.
+    follow it directly.  Either is NULL when absent.  A greedy ``.*`` before
+    the id makes one regex match find the last id; it runs on the file name
+    first (short), and on the whole path only when the name holds no id.
     """
-    ids = F.regexp_extract_all(_c(path), F.lit(SITE_AND_SUFFIX), 1)
-    sufs = F.regexp_extract_all(_c(path), F.lit(SITE_AND_SUFFIX), 2)
-    site = F.when(F.size(ids) > 0, F.element_at(ids, -1))
-    suffix = F.when(F.size(sufs) > 0, F.nullif(F.upper(F.element_at(sufs, -1)), F.lit("")))
+    p = _c(path)
+    last = r"^.*" + SITE_AND_SUFFIX
+    name = F.substring_index(F.translate(p, "\\", "/"), "/", -1)
+    in_name = F.regexp_extract(name, last, 1) != ""
+    src = F.when(in_name, name).otherwise(p)
+    site = F.nullif(F.regexp_extract(src, last, 1), F.lit(""))
+    suffix = F.nullif(F.upper(F.regexp_extract(src, last, 2)), F.lit(""))
     return site, suffix
 
 

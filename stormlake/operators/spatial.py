@@ -126,35 +126,46 @@ def centroids(shapes: DataFrame, shape: str = "shape") -> DataFrame:
             .drop("_m"))
 
 
-def grid_cells(df: DataFrame, box: Column, cell: float, grow: float = 0.0) -> DataFrame:
-    """Explode each row to the grid cells its box (grown by ``grow``) overlaps, as ``_cx, _cy``."""
+def grid_cells(df: DataFrame, box: Column, cell: float, grow=0.0) -> DataFrame:
+    """Explode each row to the grid cells its box (grown by ``grow``) overlaps, as ``_cx, _cy``.
+
+    ``grow`` is a number or a per-row column.
+    """
+    g = grow if isinstance(grow, Column) else F.lit(float(grow))
     b = df.withColumn("_box", box)
-    lo_x = F.floor((F.col("_box.minx") - grow) / cell)
-    hi_x = F.floor((F.col("_box.maxx") + grow) / cell)
-    lo_y = F.floor((F.col("_box.miny") - grow) / cell)
-    hi_y = F.floor((F.col("_box.maxy") + grow) / cell)
+    lo_x = F.floor((F.col("_box.minx") - g) / cell)
+    hi_x = F.floor((F.col("_box.maxx") + g) / cell)
+    lo_y = F.floor((F.col("_box.miny") - g) / cell)
+    hi_y = F.floor((F.col("_box.maxy") + g) / cell)
     return (b.withColumn("_cx", F.explode(F.sequence(lo_x, hi_x)))
             .withColumn("_cy", F.explode(F.sequence(lo_y, hi_y))))
 
 
 def box_pairs(left: DataFrame, right: DataFrame, left_shape: str, right_shape: str, cell: float,
-              distance: float = 0.0) -> DataFrame:
+              distance=0.0, on: list[str] | None = None) -> DataFrame:
     """Candidate pairs whose boxes, the left one grown by ``distance``, overlap.
 
-    Returns the columns of both sides (the caller keeps names apart); each
-    pair appears once.
+    ``distance`` is a number or a column of ``left``; ``on`` names extra
+    equi-join keys present on both sides.  Returns the columns of both sides
+    (the caller keeps other names apart); each pair appears once.
     """
-    lg = grid_cells(left, bbox(left_shape), cell, distance).withColumnRenamed("_box", "_lbox")
+    on = list(on or [])
+    if isinstance(distance, Column):
+        left = left.withColumn("_grow", distance)
+    else:
+        left = left.withColumn("_grow", F.lit(float(distance)))
+    lg = grid_cells(left, bbox(left_shape), cell, F.col("_grow")).withColumnRenamed("_box", "_lbox")
     rg = grid_cells(right, bbox(right_shape), cell).withColumnRenamed("_box", "_rbox")
-    j = lg.join(rg, ["_cx", "_cy"])
-    overlap = ((F.col("_lbox.minx") - distance <= F.col("_rbox.maxx"))
-               & (F.col("_rbox.minx") <= F.col("_lbox.maxx") + distance)
-               & (F.col("_lbox.miny") - distance <= F.col("_rbox.maxy"))
-               & (F.col("_rbox.miny") <= F.col("_lbox.maxy") + distance))
-    ref_x = F.floor(F.greatest(F.col("_lbox.minx") - distance, F.col("_rbox.minx")) / cell)
-    ref_y = F.floor(F.greatest(F.col("_lbox.miny") - distance, F.col("_rbox.miny")) / cell)
+    j = lg.join(rg, ["_cx", "_cy", *on])
+    d = F.col("_grow")
+    overlap = ((F.col("_lbox.minx") - d <= F.col("_rbox.maxx"))
+               & (F.col("_rbox.minx") <= F.col("_lbox.maxx") + d)
+               & (F.col("_lbox.miny") - d <= F.col("_rbox.maxy"))
+               & (F.col("_rbox.miny") <= F.col("_lbox.maxy") + d))
+    ref_x = F.floor(F.greatest(F.col("_lbox.minx") - d, F.col("_rbox.minx")) / cell)
+    ref_y = F.floor(F.greatest(F.col("_lbox.miny") - d, F.col("_rbox.miny")) / cell)
     return (j.where(overlap & (F.col("_cx") == ref_x) & (F.col("_cy") == ref_y))
-            .drop("_cx", "_cy", "_lbox", "_rbox"))
+            .drop("_cx", "_cy", "_lbox", "_rbox", "_grow"))
 
 
 def points_in_shapes(points: DataFrame, x: str, y: str, shapes: DataFrame, shape: str, cell: float) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stormlake.functions.ids import id_hierarchy
 from stormlake.operators.changes import insert_missing
-from stormlake.operators.spatial import centroids, lcc_inverse, nearest, shape_distance_sql, within_distance
+from stormlake.operators.spatial import (box_pairs, centroids, lcc_inverse, nearest, shape_distance_sql,
+                                         within_distance)
 from stormlake.session import cut_lineage
 from stormlake.sources.sinks import append_table, read_stored
 from stormlake.sources.tables import table
@@ -81,19 +82,28 @@ def system_parcel_pairs(shapes: DataFrame, parcels: DataFrame, distance: float =
 
     The distance of a system is the least over its features.  Candidates come
     from a grid join of the features' boxes grown by ``distance`` with the
-    parcels' boxes.  The building distance of a pair is then taken over all
-    features of the system, since a feature far from the lot can still be the
-    one nearest the building.
+    parcels' boxes.  The building distance is also a least over all features
+    of the system, searched in two steps so that a system with many features
+    never meets a building feature by feature: the features near the lot
+    give an upper bound, then a grid search around the building, grown by
+    that bound and keyed by system, finds every feature that could be closer.
     """
     feats = system_features(shapes).withColumnRenamed("shape", "fshape")
     lots = parcels.select("parcel_id", F.col("shape").alias("pshape"))
-    near = (within_distance(feats, "fshape", lots, "pshape", distance, cell)
-            .groupBy("system_id", "parcel_id").agg(F.min("_dist").alias("_pd")))
+    pairs = within_distance(feats, "fshape", lots, "pshape", distance, cell)
+    near = pairs.groupBy("system_id", "parcel_id").agg(F.min("_dist").alias("_pd"))
     foot = parcels.where(F.col("footprint").isNotNull()).select("parcel_id", "footprint")
-    bdist = (near.select("system_id", "parcel_id").join(feats.select("system_id", "fshape"), "system_id")
-             .join(foot, "parcel_id")
-             .select("system_id", "parcel_id", F.expr(shape_distance_sql("fshape", "footprint")).alias("_bd"))
-             .groupBy("system_id", "parcel_id").agg(F.min("_bd").alias("_bd")))
+    first = (pairs.select("system_id", "parcel_id", "fshape").join(foot, "parcel_id")
+             .select("system_id", "parcel_id", "footprint",
+                     F.expr(shape_distance_sql("fshape", "footprint")).alias("_bd"))
+             .groupBy("system_id", "parcel_id").agg(F.min("_bd").alias("_ub")))
+    around = first.join(foot, "parcel_id")
+    closer = (box_pairs(around, feats.select("system_id", "fshape"), "footprint", "fshape", cell,
+                        distance=F.col("_ub"), on=["system_id"])
+              .select("system_id", "parcel_id", F.expr(shape_distance_sql("fshape", "footprint")).alias("_bd"))
+              .groupBy("system_id", "parcel_id").agg(F.min("_bd").alias("_bd")))
+    bdist = first.join(closer, ["system_id", "parcel_id"], "left").select(
+        "system_id", "parcel_id", F.least(F.col("_ub"), F.col("_bd")).alias("_bd"))
     return (near.join(bdist, ["system_id", "parcel_id"], "left")
             .select("system_id", "parcel_id", F.bround("_pd", 0).cast("bigint").alias("parcel_ft"),
                     F.bround("_bd", 0).cast("bigint").alias("building_ft")))

@@ -16,12 +16,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormlake.functions.ids import parse_asset_ids, series_of_suffix, system_of_site
+from stormlake.functions.ids import series_of_suffix, system_of_site
 from stormlake.functions.time import civil_date, civil_to_instant, fiscal_quarter, floor_instant
 from stormlake.operators.relational import symmetric_difference
 from stormlake.operators.timeseries import after_marks, high_water_marks, keep_first
 from stormlake.session import scratch_path
-from stormlake.sources.exports import parse_well_lines
+from stormlake.sources.exports import export_file_ids, parse_well_lines
 from stormlake.sources.sinks import append_table, export_csv, log_run, read_stored, refresh_table
 from stormlake.sources.tables import table
 
@@ -31,10 +31,27 @@ READING_SCHEMA = "ow_uid bigint, dtime timestamp, value_ft decimal(8,4), series
 
 # ---------------------------------------------------------------- operators
 
+def file_wells(lines: DataFrame, wells: DataFrame) -> DataFrame:
+    """``file_path, ow_uid, ow_suffix`` of every export file whose path names an existing well.
+
+    The join is NULL-safe on purpose: a plain equality would let the
+    optimizer infer NOT NULL filters on the parsed ids and push them below
+    the per-file distinct, parsing the path once per line again.  Wells
+    always carry both ids, so the result is the same.
+    """
+    f = export_file_ids(lines)
+    w = wells.select(WELL, F.col("smp_id").alias("_s"), F.col("ow_suffix").alias("_o"))
+    cond = f["smp_id"].eqNullSafe(w["_s"]) & f["ow_suffix"].eqNullSafe(w["_o"])
+    return f.join(w, cond).select("file_path", WELL, "ow_suffix")
+
+
 def matched_lines(lines: DataFrame, wells: DataFrame, snap: str = "round") -> DataFrame:
-    """Parsed export lines joined to the well their path names (unmatched lines drop out)."""
-    w = wells.select(WELL, "smp_id", "ow_suffix")
-    return parse_well_lines(lines, snap).join(w, ["smp_id", "ow_suffix"], "inner")
+    """Parsed export lines of files that name an existing well (other lines drop out).
+
+    The file-to-well table has one row per export file; it is joined to the
+    lines on the path.
+    """
+    return parse_well_lines(lines, snap).join(file_wells(lines, wells), "file_path")
 
 
 def well_readings(lines: DataFrame, wells: DataFrame, snap: str = "round") -> DataFrame:
@@ -52,8 +69,7 @@ def new_readings(readings: DataFrame, stored: DataFrame | None = None) -> DataFr
 
 def file_registry(lines: DataFrame, wells: DataFrame, registered: DataFrame | None = None) -> DataFrame:
     """Class each export file as registered, new (a well matches) or orphaned (none does)."""
-    site, suffix = parse_asset_ids("file_path")
-    files = lines.select("file_path").distinct().select("file_path", site.alias("smp_id"), suffix.alias("ow_suffix"))
+    files = export_file_ids(lines)
     out = files.join(wells.select("smp_id", "ow_suffix", WELL), ["smp_id", "ow_suffix"], "left")
     status = F.when(F.col(WELL).isNotNull(), F.lit("new")).otherwise(F.lit("orphaned"))
     if registered is not None:

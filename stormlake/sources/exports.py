@@ -13,29 +13,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlake.functions.ids import normalize_path, parse_asset_ids, path_folder
-from stormlake.functions.time import MONTH_FIRST, YEAR_FIRST, parse_timestamp, snap_timestamp
+from stormlake.functions.time import MONTH_FIRST, parse_timestamp, snap_timestamp
+
+
+def export_file_ids(lines: DataFrame) -> DataFrame:
+    """``file_path, smp_id, ow_suffix`` for every distinct export file.
+
+    Ids come from the path, so they are parsed once per file rather than once
+    per line; the distinct step combines map-side.
+    """
+    site, suffix = parse_asset_ids("file_path")
+    return lines.select("file_path").distinct().select("file_path", site.alias("smp_id"), suffix.alias("ow_suffix"))
 
 
 def parse_well_lines(lines: DataFrame, snap: str = "round") -> DataFrame:
-    """Parse export lines into ``file_path, line_no, smp_id, ow_suffix, dtime, value_ft``.
+    """Parse export lines into ``file_path, line_no, dtime, value_ft``.
 
-    The well is the last site id in the path and the suffix after it.  The
-    first comma field is the year-first time on the fixed UTC-5 logger clock
-    (with or without seconds); the last field is the value in feet.  Lines
-    whose time or value does not parse (headers, junk, 'NA', empty) are
+    The first comma field is the year-first time on the fixed UTC-5 logger
+    clock (with or without seconds); the last field is the value in feet.
+    Lines whose time or value does not parse (headers, junk, 'NA', empty) are
     dropped.  ``snap='round'`` rounds times to the nearest minute (halves up);
-    ``snap='fix59'`` only moves ``:59`` stamps up one second.
+    ``snap='fix59'`` only moves ``:59`` stamps up one second; ``'none'`` keeps
+    the parsed time.
     """
-    site, suffix = parse_asset_ids("file_path")
-    fields = F.split(F.col("line"), ",")
-    ts = parse_timestamp(F.element_at(fields, 1), YEAR_FIRST)
-    raw_value = F.trim(F.element_at(fields, -1)).try_cast("decimal(20,8)")
+    ts = fixed_offset_instant(F.substring_index(F.col("line"), ",", 1))
+    raw_value = F.trim(F.substring_index(F.col("line"), ",", -1)).try_cast("decimal(20,8)")
     value = F.round(raw_value, 4).try_cast("decimal(8,4)")
-    parsed = lines.select("file_path", "line_no", site.alias("smp_id"), suffix.alias("ow_suffix"),
-                          ts.alias("_ts"), value.alias("value_ft"))
+    parsed = lines.select("file_path", "line_no", ts.alias("_ts"), value.alias("value_ft"))
     return (parsed.where(F.col("_ts").isNotNull() & F.col("value_ft").isNotNull())
-            .select("file_path", "line_no", "smp_id", "ow_suffix", snap_timestamp(F.col("_ts"), snap).alias("dtime"),
-                    "value_ft"))
+            .select("file_path", "line_no", snap_timestamp(F.col("_ts"), snap).alias("dtime"), "value_ft"))
+
+
+YEAR_FIRST_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
+
+
+def fixed_offset_instant(text, offset: str = "-05:00") -> F.Column:
+    """Year-first clock text (with or without seconds) on a fixed UTC offset, as an instant.
+
+    The shape is checked by a pattern, then Spark's own string-to-timestamp
+    cast reads it with seconds filled in and the offset appended, which is much cheaper than a
+    formatter; text of any other shape gives NULL.
+    """
+    t = F.trim(text)
+    full = F.when(F.length(t) == 16, F.concat(t, F.lit(":00"))).otherwise(t)
+    return F.when(t.rlike(YEAR_FIRST_TEXT), F.concat(full, F.lit(offset)).try_cast("timestamp"))
 
 
 def logger_file_listing(files: DataFrame) -> DataFrame:
