@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlake.functions.hashing import row_hash
-from stormlake.operators.relational import assign_keys, null_safe_equal
+from stormlake.operators.relational import assign_keys, keep_first, null_safe_equal
 
 
 def _cols(keys) -> list[str]:
@@ -109,5 +109,42 @@ def insert_missing(target: DataFrame, candidates: DataFrame, key) -> DataFrame:
     return candidates.dropDuplicates(key).join(target.select(*key).distinct(), key, "left_anti")
 
 
+OPEN_END = "9999-12-31"
+FIRST_START = "2001-01-01"
+
+
+def snapshot_history(history: DataFrame, snapshots: DataFrame, key: str, cols, as_of,
+                     uid: str = "snapshot_uid", stays_valid: str | None = "old_stays_valid") -> DataFrame:
+    """Type-2 validity history after a batch of design snapshots.
+
+    ``history`` holds ``key, uid, md5hash, date_start, date_end`` and the
+    design columns; the open version of a key ends ``9999-12-31``.  For each
+    key in ``snapshots`` (its latest uid when it has several) whose
+    fingerprint differs from the open version, the open version closes on
+    ``as_of`` and a new open version starts: on ``2001-01-01`` for a key
+    without history, on ``as_of`` when the old version stays valid, else on
+    the old version's start (a correction, so the two overlap and the newer
+    wins on lookup).  Unchanged keys and all closed versions stay as they are.
+    """
+    cols = list(cols)
+    day = F.lit(as_of).cast("date")
+    open_end, first = F.lit(OPEN_END).cast("date"), F.lit(FIRST_START).cast("date")
+    latest = keep_first(snapshots.withColumn("_neg", -F.col(uid)), [key], ["_neg"]).drop("_neg")
+    new = latest.withColumn("md5hash", row_hash(*cols))
+    is_open = F.col("date_end") == open_end
+    cur = history.where(is_open).select(key, F.col("md5hash").alias("_oh"), F.col("date_start").alias("_os"))
+    seen = history.select(key).distinct().withColumn("_seen", F.lit(True))
+    j = new.join(cur, key, "left").join(seen, key, "left")
+    changed = j.where(F.col("_oh").isNull() | (F.col("_oh") != F.col("md5hash")))
+    valid = F.col(stays_valid) == F.lit(True) if stays_valid and stays_valid in snapshots.columns else F.lit(False)
+    start = (F.when(F.col("_seen").isNull(), first).when(valid, day)
+             .otherwise(F.coalesce(F.col("_os"), day)))
+    opened = changed.select(key, uid, *cols, "md5hash", start.alias("date_start"), open_end.alias("date_end"))
+    to_close = changed.select(key).withColumn("_close", F.lit(True))
+    h = history.join(to_close, key, "left")
+    kept = h.withColumn("date_end", F.when(F.col("_close") & is_open, day).otherwise(F.col("date_end"))).drop("_close")
+    return kept.select(*opened.columns).unionByName(opened)
+
+
 __all__ = ["split_repeated_keys", "diff_by_hash", "diff_by_columns", "sync_plan", "upsert", "detect_rekeyed",
-           "insert_missing", "null_safe_equal"]
+           "insert_missing", "null_safe_equal", "snapshot_history"]
