@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlake.functions.hashing import row_hash
+from stormlake.functions.rules import construction_phase
 from stormlake.functions.text import clean_text
 from stormlake.operators.relational import keep_first, null_safe_equal, stack
 from stormlake.operators.spatial import points_in_shapes
@@ -83,6 +84,33 @@ def match_parcels(complaints: DataFrame, parcels: DataFrame, cell: float = POINT
                       ["_rank", "rule"]).select("workorder_id", "parcel_id", "rule")
 
 
+def near_systems(complaint_lots: DataFrame, complaints: DataFrame, system_lots: DataFrame,
+                 projects: DataFrame | None = None) -> DataFrame:
+    """Complaints whose parcel lies within reach of a stormwater system, with distances and status.
+
+    ``complaint_lots`` pairs complaints with parcels, ``system_lots`` pairs
+    systems with parcels within 100 ft (distances in whole feet).  With
+    ``projects`` (``system_id`` and the four milestone dates), the complaint
+    date gets the system's construction phase; status is 2 for a complaint
+    raised before construction and 3 otherwise.  Without projects the phase
+    is 4 (unknown).
+    """
+    dates = complaints.groupBy("workorder_id").agg(F.min("wo_date").alias("wo_date"))
+    pairs = complaint_lots.select("workorder_id", "parcel_id").distinct().join(system_lots, "parcel_id") \
+        .join(dates, "workorder_id")
+    if projects is not None:
+        p = projects.select("system_id", "construction_start_date", "pc_ntp_date", "construction_complete_date",
+                            "contract_closed_date")
+        pairs = pairs.join(p, "system_id", "left")
+        phase = construction_phase("wo_date", "construction_start_date", "pc_ntp_date",
+                                   "construction_complete_date", "contract_closed_date")
+    else:
+        phase = F.lit(4)
+    out = pairs.withColumn("phase", phase.cast("int"))
+    return out.select("workorder_id", "system_id", "parcel_id", "wo_date", "parcel_ft", "building_ft", "phase",
+                      F.when(F.col("phase") == 3, F.lit(2)).otherwise(F.lit(3)).alias("status"))
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def extract_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,6 +129,17 @@ def complaint_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_parcels(extract_complaints(spark, tables_dir), table(spark, tables_dir, "parcels"))
 
 
+def complaints_near_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints within 100 ft of a stormwater system, with distances, phase and status."""
+    from stormlake.plans.sites import system_parcel_pairs
+
+    parcels = table(spark, tables_dir, "parcels")
+    found = extract_complaints(spark, tables_dir)
+    lots = match_parcels(found, parcels)
+    systems = system_parcel_pairs(table(spark, tables_dir, "site_shapes"), parcels)
+    return near_systems(lots, found, systems)
+
+
 def run_extract_complaints(spark: SparkSession, work_orders: DataFrame, target: str) -> DataFrame | None:
     """Store complaints that are new or changed against the stored ones (NULL-safe row comparison)."""
     stored = read_stored(spark, target, "workorder_id bigint, wo_date date, address string, facility_id string, "
