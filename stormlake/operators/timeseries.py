@@ -24,12 +24,19 @@ def _cols(keys) -> list[str]:
 def keep_first(df: DataFrame, keys, order) -> DataFrame:
     """One row per key: the row with the smallest ``order`` (a total ordering) wins.
 
-    Written as a grouped ``min_by`` on a struct, so Spark combines map-side
-    before the shuffle instead of sorting every row of a key in one task.
+    Written as a grouped ``min_by``, so Spark combines map-side before the
+    shuffle instead of sorting every row of a key in one task.  With a single
+    ordering column each payload column gets its own ``min_by``; their
+    buffers are then fixed-width for numeric payloads, which lets Spark use
+    a hash aggregate.  Several ordering columns go through one struct.
     """
     keys = _cols(keys)
     order = _cols(order)
     rest = [c for c in df.columns if c not in keys]
+    if len(order) == 1:
+        o = order[0]
+        aggs = [F.min(o).alias(o) if c == o else F.min_by(c, F.col(o)).alias(c) for c in rest]
+        return df.groupBy(*keys).agg(*aggs).select(*df.columns)
     packed = F.struct(*[F.col(c) for c in rest])
     ordering = F.struct(*[F.col(c) for c in order])
     out = df.groupBy(*keys).agg(F.min_by(packed, ordering).alias("_row"))

@@ -62,8 +62,7 @@ def post_construction(deployments: DataFrame, wells: DataFrame, system_tests: Da
     bad = (system_tests.where(F.col("con_phase_lookup_uid") != POST_CONSTRUCTION)
            .select("system_id", F.to_date("test_date").alias("day")).distinct())
     kept = d.join(bad, ["system_id", "day"], "left_anti")
-    return kept.groupBy("smp_id").agg(F.first("system_id").alias("system_id"),
-                                      F.count(F.lit(1)).alias("n_deployments"))
+    return kept.groupBy("smp_id", "system_id").agg(F.count(F.lit(1)).alias("n_deployments"))
 
 
 def monitored_within(deployments: DataFrame, wells: DataFrame, as_of: _dt.date, years: int = 2) -> DataFrame:
@@ -150,9 +149,15 @@ def inventory(sensors: DataFrame, deployments: DataFrame, wells: DataFrame) -> D
 
 
 def latest_per_key(df: DataFrame, key: str, time: str, uid: str) -> DataFrame:
-    """Latest row per key, ties to the lowest uid; rows with a NULL key all survive."""
-    w = Window.partitionBy(key).orderBy(F.col(time).desc(), F.col(uid).asc())
-    keyed = df.where(F.col(key).isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    """Latest row per key, ties to the lowest uid; rows with a NULL key all survive.
+
+    A grouped ``max_by`` on (time, -uid), so a key with very many rows is
+    combined map-side rather than sorted in one task.
+    """
+    rest = [c for c in df.columns if c != key]
+    keyed = (df.where(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.max_by(F.struct(*rest), F.struct(F.col(time), -F.col(uid))).alias("_r"))
+             .select(key, *[F.col("_r." + c).alias(c) for c in rest]).select(*df.columns))
     return keyed.unionByName(df.where(F.col(key).isNull()))
 
 
