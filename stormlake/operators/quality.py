@@ -32,6 +32,22 @@ def table_digest(df: DataFrame, cols=None) -> DataFrame:
                   .cast("decimal(38,0)").alias("digest"))
 
 
+def combine_scalars(**scalars: DataFrame) -> DataFrame:
+    """One row holding several one-row, one-column aggregates as named columns.
+
+    The aggregates are stacked with their name and folded by a conditional
+    sum, so no join (and no nested-loop plan) is needed to put them side by
+    side.
+    """
+    parts = [df.select(F.lit(name).alias("_name"), F.col(df.columns[0]).cast("long").alias("_v"))
+             for name, df in scalars.items()]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    return stacked.agg(*[F.sum(F.when(F.col("_name") == name, F.col("_v"))).cast("long").alias(name)
+                         for name in scalars])
+
+
 def count_hash_mismatches(left: DataFrame, right: DataFrame, key, cols) -> DataFrame:
     """Matched keys whose fingerprints over ``cols`` differ; one row ``n_matched, n_mismatched``."""
     key = _cols(key)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stormlake.functions.hashing import row_hash
 from stormlake.operators.changes import detect_rekeyed, diff_by_hash, split_repeated_keys, sync_plan, upsert
+from stormlake.operators.quality import combine_scalars
 from stormlake.sources.sinks import append_table, log_run, refresh_table
 from stormlake.sources.tables import table
 
@@ -84,10 +85,11 @@ def asset_hash_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = src.select(row_hash(KEY, *PAYLOAD).alias("_h")).distinct().withColumn("_a", F.lit(True))
     b = mir.select(row_hash(KEY, *PAYLOAD).alias("_h")).distinct().withColumn("_b", F.lit(True))
     differ = a.join(b, "_h", "full").agg(F.count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias("_d"))
-    counts = (src.agg(F.count(F.lit(1)).alias("n_source")).withColumn("_k", F.lit(1))
-              .join(mir.agg(F.count(F.lit(1)).alias("n_mirror")).withColumn("_k", F.lit(1)), "_k")
-              .join(matched.withColumn("_k", F.lit(1)), "_k").join(differ.withColumn("_k", F.lit(1)), "_k"))
-    return counts.select("n_source", "n_mirror", "n_matched", "n_mismatched", (F.col("_d") == 0).alias("same_set"))
+    counts = combine_scalars(n_source=src.agg(F.count(F.lit(1))), n_mirror=mir.agg(F.count(F.lit(1))),
+                             n_matched=matched.select("n_matched"), n_mismatched=matched.select("n_mismatched"),
+                             n_differ=differ)
+    return counts.select("n_source", "n_mirror", "n_matched", "n_mismatched",
+                         (F.col("n_differ") == 0).alias("same_set"))
 
 
 def run_mirror_assets(spark: SparkSession, source: DataFrame, mirror_path: str, store_dir: str, run_id: str,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stormlake.functions.ids import series_of_suffix, system_of_site
 from stormlake.functions.time import civil_date, civil_to_instant, fiscal_quarter, floor_instant
+from stormlake.operators.quality import combine_scalars
 from stormlake.operators.relational import symmetric_difference
 from stormlake.operators.timeseries import after_marks, high_water_marks, keep_first
 from stormlake.session import scratch_path
@@ -226,11 +227,11 @@ def verify_level_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     normalized = keep_first(fixed, [WELL, "dtime"], ["file_path", "line_no"]).select(WELL, "dtime", "value_ft")
     new = repair_level_series(spark, tables_dir)
 
-    def one(df, name):
-        return df.agg(F.count(F.lit(1)).alias(name)).withColumn("_k", F.lit(1))
+    def n(df):
+        return df.agg(F.count(F.lit(1)))
 
-    summary = (one(old, "n_old").join(one(normalized, "n_normalized"), "_k").join(one(new, "n_new"), "_k")
-               .join(one(symmetric_difference(normalized, new), "n_differ"), "_k").drop("_k"))
+    summary = combine_scalars(n_old=n(old), n_normalized=n(normalized), n_new=n(new),
+                              n_differ=n(symmetric_difference(normalized, new)))
     n_coll = F.col("n_old") - F.col("n_normalized")
     return summary.select("n_old", n_coll.alias("n_collisions"), "n_new",
                           (F.col("n_new") == F.col("n_old") - n_coll).alias("count_ok"), "n_differ",
