@@ -109,6 +109,15 @@ def insert_missing(target: DataFrame, candidates: DataFrame, key) -> DataFrame:
     return candidates.dropDuplicates(key).join(target.select(*key).distinct(), key, "left_anti")
 
 
+def update_columns(target: DataFrame, patch: DataFrame, key, cols) -> DataFrame:
+    """``target`` with only ``cols`` overwritten from matching ``patch`` rows; other rows and columns stay."""
+    key = _cols(key)
+    p = patch.select(*key, *[F.col(c).alias("_p_" + c) for c in cols], F.lit(True).alias("_hit"))
+    j = target.join(p, key, "left")
+    return j.select(*[F.when(F.col("_hit"), F.col("_p_" + c)).otherwise(F.col(c)).alias(c) if c in cols else F.col(c)
+                      for c in target.columns])
+
+
 OPEN_END = "9999-12-31"
 FIRST_START = "2001-01-01"
 
@@ -147,4 +156,4 @@ def snapshot_history(history: DataFrame, snapshots: DataFrame, key: str, cols, a
 
 
 __all__ = ["split_repeated_keys", "diff_by_hash", "diff_by_columns", "sync_plan", "upsert", "detect_rekeyed",
-           "insert_missing", "null_safe_equal", "snapshot_history"]
+           "insert_missing", "null_safe_equal", "snapshot_history", "update_columns"]

@@ -92,27 +92,41 @@ def asset_hash_check(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("n_differ") == 0).alias("same_set"))
 
 
-def run_mirror_assets(spark: SparkSession, source: DataFrame, mirror_path: str, store_dir: str, run_id: str,
-                      as_of: _dt.date | None = None) -> DataFrame:
-    """Upsert the stored mirror at ``mirror_path`` from ``source``.
-
-    Repeated upstream keys go to a quarantine table; the new mirror is
-    written aside and swapped in; counts of new and changed rows are logged.
-    A second run finds nothing to change.  Returns the change counts.
+def run_mirror_table(spark: SparkSession, source: DataFrame, mirror_path: str, key: str, payload: list[str],
+                     uid: str, store_dir: str, run_id: str, job: str, lower_key: bool = False,
+                     as_of: _dt.date | None = None) -> DataFrame:
+    """Upsert any stored mirror at ``mirror_path`` from ``source``, one table of a spec-driven load.
+
+    Repeated upstream keys go to ``<store>/<job>_quarantine``; new keys get
+    uids above the mirror's maximum in key order; changed rows keep their uid;
+    the new mirror is written aside and swapped in; counts of new and changed
+    rows are logged.  A second run finds nothing to change.  Returns the
+    change counts.
     """
     store = store_dir.rstrip("/")
+    k = F.lower(F.col(key)) if lower_key else F.col(key)
+    src = source.select(k.alias(key), *payload)
     mirror = spark.read.parquet(mirror_path)
-    _, repeated = split_repeated_keys(upstream(source), KEY)
-    append_table(repeated, f"{store}/asset_quarantine")
-    diff = changes(source, mirror)
+    m = mirror.select(uid, k.alias(key), *payload)
+    unique, repeated = split_repeated_keys(src, key)
+    append_table(repeated, f"{store}/{job}_quarantine")
+    diff = diff_by_hash(unique, m, key, payload, uid)
     counts = diff.groupBy("change_type").agg(F.count(F.lit(1)).alias("records"))
     counts = spark.createDataFrame(counts.collect(), counts.schema)
-    refresh_table(new_mirror(source, mirror), mirror_path)
-    log_run(spark, f"{store}/log", run_id, "assets", milestones=[(1, 0, "mirror refreshed")],
+    top = m.agg(F.coalesce(F.max(uid), F.lit(0)).alias("m")).first()["m"]
+    refresh_table(upsert(m, diff, key, uid, int(top)).select(uid, key, *payload), mirror_path)
+    log_run(spark, f"{store}/log", run_id, job, milestones=[(1, 0, "mirror refreshed")],
             writes=counts, write_type_col="change_type", as_of=as_of)
     return counts
 
 
+def run_mirror_assets(spark: SparkSession, source: DataFrame, mirror_path: str, store_dir: str, run_id: str,
+                      as_of: _dt.date | None = None) -> DataFrame:
+    """Upsert the stored asset mirror at ``mirror_path`` from the upstream register."""
+    return run_mirror_table(spark, source, mirror_path, KEY, PAYLOAD, UID, store_dir, run_id, "asset",
+                            lower_key=True, as_of=as_of)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _P = "asset_type, lifecycle_status, smp_id, component_id, install_date, depth_ft, notes"
