@@ -159,7 +159,8 @@ def tag_intervals(points: DataFrame, intervals: DataFrame, key: str, ts: str, st
     Intervals are exploded to the time buckets they cover, so the join is an
     equi-join on (key, bucket) with the range as a residual filter; work grows
     with the data, not with the square of a key's rows.  Points outside every
-    interval keep NULLs.  Intervals of one key must not overlap.
+    interval keep NULLs.  Where intervals of one key overlap, a point appears
+    once per interval that holds it.
     """
     keep = keep or [start]
     iv = intervals.select(F.col(key).alias("_k"), F.col(start).alias("_s"), F.col(end).alias("_e"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlake.functions.rules import depth_bin
-from stormlake.functions.time import labelled_to_instant
+from stormlake.functions.time import civil_date, labelled_to_instant
 from stormlake.operators.quality import promote_if_valid
 from stormlake.operators.timeseries import (after_marks, detect_storms, high_water_marks, keep_first,
                                             tag_intervals, withhold_latest)
@@ -225,6 +225,55 @@ def reading_constraint_violations(spark: SparkSession, tables_dir: str) -> DataF
     return feed_constraint_violations(table(spark, tables_dir, "gauge_rain"))
 
 
+def gauge_day_gaps(samples: DataFrame, key: str = GAGE) -> DataFrame:
+    """Per sensor: US Eastern days from its first to its last sample, and how many hold no sample.
+
+    Days with data are a distinct (sensor, day) aggregate; the span is the
+    min and max of those days, so no calendar is exploded.
+    """
+    days = samples.select(key, civil_date(F.col("dtime")).alias("day")).distinct()
+    per = days.groupBy(key).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                                F.count(F.lit(1)).alias("days_with_data"))
+    n_days = (F.datediff("last_day", "first_day") + 1).cast("int")
+    return per.select(key, "first_day", "last_day", n_days.alias("n_days"),
+                      (n_days - F.col("days_with_data")).cast("int").alias("days_without_data"))
+
+
+def storm_radar_depths(storms: DataFrame, radar: DataFrame, gauge_cell: DataFrame) -> DataFrame:
+    """Each gauge storm beside the rain its radar cell recorded over the same closed span.
+
+    ``gauge_cell`` maps each gauge to its radar cell.  Radar samples are
+    tagged with the storm span of each gauge mapped to their cell by a
+    bucketed range join keyed by cell.
+    """
+    spans = storms.join(gauge_cell, GAGE).select(RADAR, GAGE, "eventdatastart", "eventdataend", "eventdepth_in")
+    tagged = tag_intervals(radar, spans.select(RADAR, "eventdatastart", "eventdataend", GAGE),
+                           RADAR, "dtime", "eventdatastart", "eventdataend", keep=["eventdatastart", GAGE])
+    sums = (tagged.where(F.col("eventdatastart").isNotNull())
+            .groupBy(GAGE, "eventdatastart").agg(F.sum(F.col("rainfall_in").cast("decimal(18,4)")).alias("_r")))
+    out = spans.join(sums, [GAGE, "eventdatastart"], "left")
+    radar_in = F.coalesce(F.col("_r"), F.lit(0)).cast("decimal(18,4)")
+    return out.select(GAGE, "eventdatastart", "eventdataend", "eventdepth_in", RADAR,
+                      radar_in.alias("radar_depth_in"),
+                      F.try_divide(radar_in, F.col("eventdepth_in")).cast("decimal(18,4)").alias("radar_to_gauge"))
+
+
+def gauge_data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without any sample per gauge, between its first and last sample."""
+    return gauge_day_gaps(gauge_samples(table(spark, tables_dir, "gauge_rain")))
+
+
+def gauge_radar_storm_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every gauge storm with the depth its nearest radar cell recorded over the storm."""
+    from stormlake.operators.spatial import nearest
+
+    st = table(spark, tables_dir, "stations")
+    gages = st.where(F.col("station_kind") == "gage").select(F.col("station_uid").alias(GAGE), "lon_wgs84", "lat_wgs84")
+    cells = st.where(F.col("station_kind") == "radar")
+    gauge_cell = nearest(gages, GAGE, "lon_wgs84", "lat_wgs84", cells, "station_uid", "lon_wgs84", "lat_wgs84", RADAR)
+    return storm_radar_depths(storm_catalog(spark, tables_dir), import_radar_archive(spark, tables_dir), gauge_cell)
+
+
 # ---------------------------------------------------------------- runners that write to a store
 
 def run_rainfall_load(spark: SparkSession, feed: DataFrame, store_dir: str, run_id: str,
@@ -364,3 +413,10 @@ SELECT 'unique_gage_time', coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FR
 UNION ALL
 SELECT 'range_rainfall', count(*) FILTER (WHERE rainfall_in < 0) FROM gauge_rain
 """
+GAUGE_DATA_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT gage_uid, CAST(timezone('America/New_York', dtime) AS DATE) AS day
+           FROM ({GAUGE_SAMPLES_SQL}))
+SELECT gage_uid, min(day) AS first_day, max(day) AS last_day, CAST(max(day) - min(day) + 1 AS INTEGER) AS n_days,
+       CAST(max(day) - min(day) + 1 - count(*) AS INTEGER) AS days_without_data
+FROM d GROUP BY gage_uid
+"""

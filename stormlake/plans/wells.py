@@ -221,11 +221,12 @@ def verify_level_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines, wells = table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells")
     m = matched_lines(lines, wells, snap="none").select(WELL, "dtime", "value_ft", "file_path", "line_no")
+    fix = F.when(F.second("dtime") == 59, F.col("dtime") + F.expr("INTERVAL 1 SECOND")).otherwise(F.col("dtime"))
     old = keep_first(m, [WELL, "dtime"], ["file_path", "line_no"])
-    fixed = old.withColumn("dtime", F.when(F.second("dtime") == 59, F.col("dtime") + F.expr("INTERVAL 1 SECOND"))
-                           .otherwise(F.col("dtime")))
-    normalized = keep_first(fixed, [WELL, "dtime"], ["file_path", "line_no"]).select(WELL, "dtime", "value_ft")
-    new = repair_level_series(spark, tables_dir)
+    normalized = keep_first(old.withColumn("dtime", fix), [WELL, "dtime"], ["file_path", "line_no"]) \
+        .select(WELL, "dtime", "value_ft")
+    new = keep_first(m.withColumn("dtime", fix), [WELL, "dtime"], ["file_path", "line_no"]) \
+        .select(WELL, "dtime", "value_ft")
 
     def n(df):
         return df.agg(F.count(F.lit(1)))

@@ -171,3 +171,29 @@ def test_complaint_parcels_cascade(spark, dataset):
             if key not in want or order[rule] < order[want[key]]:
                 want[key] = rule
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_gauge_radar_storm_depths_by_brute_force(spark, dataset):
+    from stormlake.plans import rainfall
+
+    d = data_dir(dataset)
+    got = {(r.gage_uid, r.eventdatastart): (r.radar_uid, float(r.radar_depth_in))
+           for r in rainfall.gauge_radar_storm_depths(spark, d).collect()}
+    stations = _shapes(spark, dataset, "stations").collect()
+    cells = [s for s in stations if s.station_kind == "radar"]
+    radar = rainfall.import_radar_archive(spark, d).collect()
+    storms = rainfall.storm_catalog(spark, d).collect()
+    want = {}
+    for st in storms:
+        g = [s for s in stations if s.station_kind == "gage" and s.station_uid == st.gage_uid]
+        if not g or not cells:
+            continue
+        cell = min((math.hypot(float(c.lon_wgs84) - float(g[0].lon_wgs84), float(c.lat_wgs84) - float(g[0].lat_wgs84)),
+                    c.station_uid) for c in cells)[1]
+        depth = sum(float(r.rainfall_in) for r in radar
+                    if r.radar_uid == cell and st.eventdatastart <= r.dtime <= st.eventdataend)
+        want[(st.gage_uid, st.eventdatastart)] = (cell, round(depth, 4))
+    assert set(got) == set(want)
+    for k, (cell, depth) in want.items():
+        assert got[k][0] == cell and got[k][1] == pytest.approx(depth, abs=1e-9)
