@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stormlake.functions.ids import series_of_suffix, system_of_site
 from stormlake.functions.time import civil_date, civil_to_instant, fiscal_quarter, floor_instant
 from stormlake.operators.quality import combine_scalars
-from stormlake.operators.relational import symmetric_difference
+from stormlake.operators.relational import assign_keys, symmetric_difference
 from stormlake.operators.timeseries import after_marks, high_water_marks, keep_first
 from stormlake.session import scratch_path
 from stormlake.sources.exports import export_file_ids, parse_well_lines
@@ -33,33 +33,45 @@ READING_SCHEMA = "ow_uid bigint, dtime timestamp, value_ft decimal(8,4), series
 # ---------------------------------------------------------------- operators
 
 def file_wells(lines: DataFrame, wells: DataFrame) -> DataFrame:
-    """``file_path, ow_uid, ow_suffix`` of every export file whose path names an existing well.
-
-    The join is NULL-safe on purpose: a plain equality would let the
-    optimizer infer NOT NULL filters on the parsed ids and push them below
-    the per-file distinct, parsing the path once per line again.  Wells
-    always carry both ids, so the result is the same.
+    """``file_path, ow_uid, ow_suffix, file_rank`` of every export file whose path names an existing well.
+
+    ``file_rank`` numbers the files in path order (range partition and
+    per-partition offsets, no global window), so a line's place in the
+    export order is one long, ``file_rank * 2^31 + line_no``.  The join is
+    NULL-safe on purpose: a plain equality would let the optimizer infer NOT
+    NULL filters on the parsed ids and push them below the per-file
+    distinct, parsing the path once per line again.  Wells always carry both
+    ids, so the result is the same.
     """
     f = export_file_ids(lines)
     w = wells.select(WELL, F.col("smp_id").alias("_s"), F.col("ow_suffix").alias("_o"))
     cond = f["smp_id"].eqNullSafe(w["_s"]) & f["ow_suffix"].eqNullSafe(w["_o"])
-    return f.join(w, cond).select("file_path", WELL, "ow_suffix")
+    matched = f.join(w, cond).select("file_path", WELL, "ow_suffix")
+    return assign_keys(matched, "file_path", "file_rank")
 
 
 def matched_lines(lines: DataFrame, wells: DataFrame, snap: str = "round") -> DataFrame:
     """Parsed export lines of files that name an existing well (other lines drop out).
 
     The file-to-well table has one row per export file; it is joined to the
-    lines on the path.
+    lines on the path.  ``line_order`` is the line's place in export order.
     """
-    return parse_well_lines(lines, snap).join(file_wells(lines, wells), "file_path")
+    m = parse_well_lines(lines, snap).join(file_wells(lines, wells), "file_path")
+    return m.withColumn("line_order", F.col("file_rank") * F.lit(1 << 31) + F.col("line_no"))
 
 
 def well_readings(lines: DataFrame, wells: DataFrame, snap: str = "round") -> DataFrame:
-    """One reading per well and instant; the line with the smallest (file_path, line_no) wins."""
-    m = matched_lines(lines, wells, snap).select(WELL, "dtime", "value_ft", "ow_suffix", "file_path", "line_no")
-    first = keep_first(m, [WELL, "dtime"], ["file_path", "line_no"])
-    return first.select(WELL, "dtime", "value_ft", series_of_suffix("ow_suffix").alias("series"))
+    """One reading per well and instant; the line with the smallest (file_path, line_no) wins.
+
+    The export order is a single long and the payload is fixed-width, so the
+    choice is a hash aggregate combined map-side, and only numbers cross the
+    shuffle.
+    """
+    gw = series_of_suffix("ow_suffix") == "groundwater"
+    m = matched_lines(lines, wells, snap).select(WELL, "dtime", "value_ft", gw.alias("_gw"), "line_order")
+    first = keep_first(m, [WELL, "dtime"], ["line_order"])
+    series = F.when(F.col("_gw"), F.lit("groundwater")).otherwise(F.lit("level"))
+    return first.select(WELL, "dtime", "value_ft", series.alias("series"))
 
 
 def new_readings(readings: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -220,12 +232,12 @@ def verify_level_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row: n_old, n_collisions, n_new, count_ok, n_differ, rows_match.
     """
     lines, wells = table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells")
-    m = matched_lines(lines, wells, snap="none").select(WELL, "dtime", "value_ft", "file_path", "line_no")
+    m = matched_lines(lines, wells, snap="none").select(WELL, "dtime", "value_ft", "line_order")
     fix = F.when(F.second("dtime") == 59, F.col("dtime") + F.expr("INTERVAL 1 SECOND")).otherwise(F.col("dtime"))
-    old = keep_first(m, [WELL, "dtime"], ["file_path", "line_no"])
-    normalized = keep_first(old.withColumn("dtime", fix), [WELL, "dtime"], ["file_path", "line_no"]) \
+    old = keep_first(m, [WELL, "dtime"], ["line_order"])
+    normalized = keep_first(old.withColumn("dtime", fix), [WELL, "dtime"], ["line_order"]) \
         .select(WELL, "dtime", "value_ft")
-    new = keep_first(m.withColumn("dtime", fix), [WELL, "dtime"], ["file_path", "line_no"]) \
+    new = keep_first(m.withColumn("dtime", fix), [WELL, "dtime"], ["line_order"]) \
         .select(WELL, "dtime", "value_ft")
 
     def n(df):
