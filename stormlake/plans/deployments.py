@@ -57,6 +57,32 @@ def full_view(deployments: DataFrame, wells: DataFrame) -> DataFrame:
                     "deployment_dtime", "collection_dtime", prev.alias("previous_download_error"))
 
 
+def level_deployments(full: DataFrame, with_baro: bool = False) -> DataFrame:
+    """Short, long, 'NA' or unknown-term deployments of level loggers (and baro loggers when asked).
+
+    ``full`` is the labelled view of :func:`full_view`.
+    """
+    term_ok = F.col("term").isNull() | F.col("term").isin("Short", "Long", "NA")
+    types = ["LEVEL", "BARO"] if with_baro else ["LEVEL"]
+    return full.where(term_ok & F.col("type").isin(*types))
+
+
+def collected_deployments(full: DataFrame) -> DataFrame:
+    """Deployments that have been collected, latest collection first (NULL order stated)."""
+    return full.where(F.col("collection_dtime").isNotNull()).orderBy(
+        F.col("collection_dtime").desc_nulls_first(), F.col("deployment_uid").asc_nulls_last())
+
+
+def planned_deployments(planned: DataFrame, wells: DataFrame) -> DataFrame:
+    """Planned deployments with their well and priority, most urgent first.
+
+    ``planned`` holds ``ow_uid, priority`` (smaller is more urgent) and
+    whatever else the plan records.
+    """
+    return (planned.join(wells.select("ow_uid", "smp_id", "ow_suffix"), "ow_uid", "left")
+            .orderBy(F.col("priority").asc_nulls_last(), F.col("ow_uid").asc_nulls_last()))
+
+
 def memory_calendar(deployments: DataFrame, wells: DataFrame) -> DataFrame:
     """Dates at which active loggers' memory is 80 % and 100 % full.
 

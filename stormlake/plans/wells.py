@@ -92,6 +92,40 @@ def file_registry(lines: DataFrame, wells: DataFrame, registered: DataFrame | No
     return out.select("file_path", "smp_id", "ow_suffix", WELL, status.alias("status"))
 
 
+def resolve_registry(lines: DataFrame, wells: DataFrame, registered: DataFrame) -> DataFrame:
+    """Class every export file: 'registered', 'new', 'orphaned' (no such well) or 'missing'.
+
+    'missing' files are registered but no longer found among the exports.
+    One full outer join of the current files with the registry on the path.
+    """
+    current = file_registry(lines, wells).withColumn("_here", F.lit(True))
+    reg = registered.select("file_path", F.col(WELL).alias("_reg_uid")).distinct()
+    j = current.join(reg, "file_path", "full")
+    status = (F.when(F.col("_here").isNull(), F.lit("missing"))
+              .when(F.col("_reg_uid").isNotNull(), F.lit("registered")).otherwise(F.col("status")))
+    return j.select("file_path", "smp_id", "ow_suffix", F.coalesce(F.col(WELL), F.col("_reg_uid")).alias(WELL),
+                    status.alias("status"))
+
+
+def audit_source_tables(registry: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Class each registered source table as 'unchanged', 'new', 'gone' or 'no_tables'.
+
+    ``registry`` holds ``ow_uid, smp_id, ow_suffix, file_path, datatable``;
+    the expected table is ``datatable``, else ``<site>_<suffix>``.
+    ``catalog`` lists the tables found, ``file_path, table_name``.  A
+    registered file with no table at all in the catalog is 'no_tables'.
+    """
+    expected = registry.select(WELL, "file_path", F.coalesce(
+        F.col("datatable"), F.concat_ws("_", "smp_id", "ow_suffix")).alias("table_name"), F.lit(True).alias("_exp"))
+    found = catalog.select("file_path", "table_name", F.lit(True).alias("_found")).distinct()
+    any_table = catalog.select("file_path").distinct().withColumn("_has_any", F.lit(True))
+    j = expected.join(found, ["file_path", "table_name"], "full").join(any_table, "file_path", "left")
+    status = (F.when(F.col("_exp") & F.col("_found"), F.lit("unchanged"))
+              .when(F.col("_exp") & F.col("_has_any").isNull(), F.lit("no_tables"))
+              .when(F.col("_exp"), F.lit("gone")).otherwise(F.lit("new")))
+    return j.select(WELL, "file_path", "table_name", status.alias("status"))
+
+
 def marks_with_floor(readings: DataFrame, wells: DataFrame) -> DataFrame:
     """Latest reading per well; wells without data get the floor date, routed by suffix."""
     marks = high_water_marks(readings, WELL, "dtime", roster=wells.select(WELL), floor=floor_instant())
