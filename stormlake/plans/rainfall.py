@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormlake.functions.rules import depth_bin
-from stormlake.functions.time import civil_date, labelled_to_instant
+from stormlake.functions.time import civil_date, floor_instant, labelled_to_instant
 from stormlake.operators.quality import promote_if_valid
 from stormlake.operators.timeseries import (after_marks, detect_storms, high_water_marks, keep_first,
                                             tag_intervals, withhold_latest)
-from stormlake.sources.sinks import append_table, log_run, read_stored
+from stormlake.sources.sinks import append_table, log_run, month_of, read_stored, update_marks
 from stormlake.sources.tables import table
 
 GAGE = "gage_uid"
@@ -280,22 +280,34 @@ def run_rainfall_load(spark: SparkSession, feed: DataFrame, store_dir: str, run_
                       as_of: _dt.date | None = None) -> dict[str, DataFrame | None]:
     """Recurring gauge load: append new samples, then new closed storms.
 
-    ``store_dir`` holds ``gage_rain`` and ``gage_event`` (Parquet) and the two
-    log tables.  Samples strictly after each gauge's mark are appended; then
-    the stored samples after each gauge's last stored storm are cut into
-    storms and all but the newest per gauge are appended.  A second run with
-    the same feed appends nothing.  Returns the per-gauge write counts.
+    ``store_dir`` holds ``gage_rain`` (Parquet, partitioned by month),
+    ``gage_marks`` (latest sample per gauge), ``gage_event`` and the two log
+    tables.  Samples strictly after each gauge's mark are appended and the
+    marks updated; then the stored samples after each gauge's last stored
+    storm are cut into storms and all but the newest per gauge are appended.
+    The storm step reads only the months from the earliest resume point on.
+    A second run with the same feed appends nothing.  Returns the per-gauge
+    write counts.
     """
     store = store_dir.rstrip("/")
-    stored = read_stored(spark, f"{store}/gage_rain", SAMPLE_SCHEMA)
-    fresh = new_gauge_samples(feed, stored)
-    sample_counts = append_table(fresh, f"{store}/gage_rain", count_by=[GAGE])
+    marks = read_stored(spark, f"{store}/gage_marks", f"{GAGE} bigint, last_dtime timestamp")
+    fresh = after_marks(gauge_samples(feed), marks, GAGE, "dtime")
+    sample_counts = append_table(fresh.withColumn("month", month_of("dtime")), f"{store}/gage_rain",
+                                 count_by=[GAGE], partition_by=["month"], latest="dtime")
+    update_marks(spark, f"{store}/gage_marks", sample_counts, GAGE)
+    sample_counts = sample_counts.select(GAGE, "records")
     log_run(spark, f"{store}/log", run_id, "rainfall", milestones=[(1, 0, "samples appended")],
             writes=sample_counts.withColumn("type", F.lit("gage_rain")), write_type_col="type", as_of=as_of)
 
-    samples = read_stored(spark, f"{store}/gage_rain", SAMPLE_SCHEMA)
     stored_storms = read_stored(spark, f"{store}/gage_event", STORM_SCHEMA)
-    storms = closed_storms(samples, stored_storms)
+    resume = stored_storms.groupBy(GAGE).agg(F.max("eventdataend").alias("last_dtime"))
+    gauges = read_stored(spark, f"{store}/gage_marks", f"{GAGE} bigint, last_dtime timestamp").select(GAGE)
+    earliest = (gauges.join(resume, GAGE, "left")
+                .agg(month_of(F.min(F.coalesce(F.col("last_dtime"), floor_instant()))).alias("m")).first()["m"])
+    samples = read_stored(spark, f"{store}/gage_rain", SAMPLE_SCHEMA + ", month string")
+    if earliest is not None:
+        samples = samples.where(F.col("month") >= F.lit(earliest))
+    storms = closed_storms(samples.drop("month"), stored_storms)
     storm_counts = append_table(storms, f"{store}/gage_event", count_by=[GAGE])
     log_run(spark, f"{store}/log", run_id, "rainfall", milestones=[(2, 0, "storms appended")],
             writes=storm_counts.withColumn("type", F.lit("gage_event")), write_type_col="type", as_of=as_of)

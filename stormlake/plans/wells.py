@@ -21,9 +21,10 @@ from stormlake.functions.time import civil_date, civil_to_instant, fiscal_quarte
 from stormlake.operators.quality import combine_scalars
 from stormlake.operators.relational import assign_keys, symmetric_difference
 from stormlake.operators.timeseries import after_marks, high_water_marks, keep_first
-from stormlake.session import scratch_path
+from stormlake.session import cut_lineage, scratch_path
 from stormlake.sources.exports import export_file_ids, parse_well_lines
-from stormlake.sources.sinks import append_table, export_csv, log_run, read_stored, refresh_table
+from stormlake.sources.sinks import (append_table, export_csv, log_run, month_of, read_stored, refresh_table,
+                                    update_marks)
 from stormlake.sources.tables import table
 
 WELL = "ow_uid"
@@ -293,9 +294,10 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
 
     Registers new export files with their well, quarantines the lines of
     files whose well does not exist, appends readings after each well's stored
-    mark to the level or groundwater table, refreshes the coverage table and
-    logs milestones and rows written per well.  A second run with the same
-    exports appends nothing.
+    mark to the level or groundwater table (partitioned by month; marks are
+    kept per well in a small table), adds the new well days to the coverage
+    table and logs milestones and rows written per well.  A second run with
+    the same exports appends nothing.
     """
     store = store_dir.rstrip("/")
     registered = read_stored(spark, f"{store}/file_registry", "file_path string, smp_id string, "
@@ -307,16 +309,19 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
     quarantined = append_table(lines.join(orphans.select("file_path"), "file_path", "left_semi"),
                                f"{store}/quarantine", count_by=["file_path"])
     readings = well_readings(lines, wells)
-    counts = {}
+    counts, new_days = {}, []
     for series in ("level", "groundwater"):
-        stored = read_stored(spark, f"{store}/{series}", READING_SCHEMA)
-        fresh = new_readings(readings.where(F.col("series") == series), stored)
-        counts[series] = append_table(fresh, f"{store}/{series}", count_by=[WELL])
+        marks = read_stored(spark, f"{store}/{series}_marks", f"{WELL} bigint, last_dtime timestamp")
+        fresh = cut_lineage(after_marks(readings.where(F.col("series") == series), marks, WELL, "dtime"))
+        written = append_table(fresh.withColumn("month", month_of("dtime")), f"{store}/{series}",
+                               count_by=[WELL], partition_by=["month"], latest="dtime")
+        update_marks(spark, f"{store}/{series}_marks", written, WELL)
+        counts[series] = written.select(WELL, "records")
+        new_days.append(coverage(fresh))
         log_run(spark, f"{store}/log", run_id, "wells", milestones=[(1, 0, f"{series} appended")],
                 writes=counts[series].withColumn("type", F.lit(series)), write_type_col="type", as_of=as_of)
-    everything = read_stored(spark, f"{store}/level", READING_SCHEMA).unionByName(
-        read_stored(spark, f"{store}/groundwater", READING_SCHEMA))
-    refresh_table(coverage(everything), f"{store}/coverage")
+    stored_days = read_stored(spark, f"{store}/coverage", f"{WELL} bigint, day date, fiscal_quarter string")
+    refresh_table(stored_days.unionByName(new_days[0]).unionByName(new_days[1]).distinct(), f"{store}/coverage")
     log_run(spark, f"{store}/log", run_id, "wells", milestones=[(2, 0, "coverage refreshed")], as_of=as_of)
     return {"quarantined": quarantined, **counts}
 

@@ -20,13 +20,14 @@ def test_rainfall_load_is_incremental(spark, scratch):
     cut = feed.agg(F.percentile_approx("dtime", 0.5)).first()[0]
     rainfall.run_rainfall_load(spark, feed.where(F.col("dtime") <= cut), scratch, "run1", DAY)
     rainfall.run_rainfall_load(spark, feed, scratch, "run2", DAY)
-    samples = _read(spark, f"{scratch}/gage_rain")
+    samples = _read(spark, f"{scratch}/gage_rain").drop("month")
     want = rainfall.new_gauge_samples(feed)
     assert samples.count() == want.count()
     assert samples.exceptAll(want).count() == 0
     n_storms = _read(spark, f"{scratch}/gage_event").count()
     rainfall.run_rainfall_load(spark, feed, scratch, "run3", DAY)
     assert _read(spark, f"{scratch}/gage_rain").count() == samples.count()
+    assert _read(spark, f"{scratch}/gage_marks").count() == want.select("gage_uid").distinct().count()
     assert _read(spark, f"{scratch}/gage_event").count() == n_storms
     stored = _read(spark, f"{scratch}/gage_event")
     assert stored.groupBy("gage_uid", "eventdatastart").count().where("count > 1").count() == 0
@@ -43,6 +44,7 @@ def test_well_load_second_run_appends_nothing(spark, scratch):
     wells.run_well_load(spark, lines, w, scratch, "run1", DAY)
     n = {s: _read(spark, f"{scratch}/{s}").count() for s in ("level", "groundwater")}
     assert n["level"] + n["groundwater"] == wells.well_readings(lines, w).count()
+    assert _read(spark, f"{scratch}/coverage").count() == wells.coverage(wells.well_readings(lines, w)).count()
     wells.run_well_load(spark, lines, w, scratch, "run2", DAY)
     assert {s: _read(spark, f"{scratch}/{s}").count() for s in ("level", "groundwater")} == n
     reg = _read(spark, f"{scratch}/file_registry")
