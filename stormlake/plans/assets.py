@@ -120,6 +120,34 @@ def run_mirror_table(spark: SparkSession, source: DataFrame, mirror_path: str, k
     return counts
 
 
+def run_asset_sync(spark: SparkSession, source: DataFrame, mirror_path: str, store_dir: str, run_id: str,
+                   dry_run: bool = True, as_of: _dt.date | None = None) -> DataFrame:
+    """Three-way sync of the stored mirror with upstream; counts per change type are logged.
+
+    With ``dry_run`` nothing is applied.  Otherwise inserts get uids above
+    the maximum, updates keep their uid and deletes drop the mirror row; the
+    new mirror is written aside and swapped in.  Returns the counts.
+    """
+    store = store_dir.rstrip("/")
+    mirror = spark.read.parquet(mirror_path)
+    src = upstream(source)
+    unique, _ = split_repeated_keys(src, KEY)
+    repeated = src.groupBy(KEY).count().where("count > 1").select(KEY)
+    m = mirror_rows(mirror)
+    plan = sync_plan(unique, m.join(repeated, KEY, "left_anti"), KEY, PAYLOAD, UID)
+    counts = plan.groupBy("change_type").agg(F.count(F.lit(1)).alias("records"))
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    log_run(spark, f"{store}/log", run_id, "asset_sync",
+            milestones=[(1, 0, "dry run" if dry_run else "sync applied")],
+            writes=counts, write_type_col="change_type", as_of=as_of)
+    if not dry_run:
+        deletes = plan.where(F.col("change_type") == "delete").select(KEY)
+        top = m.agg(F.coalesce(F.max(UID), F.lit(0)).alias("m")).first()["m"]
+        upserted = upsert(m, changes(source, mirror), KEY, UID, int(top))
+        refresh_table(upserted.join(deletes, KEY, "left_anti").select(*MIRROR_COLUMNS), mirror_path)
+    return counts
+
+
 def run_mirror_assets(spark: SparkSession, source: DataFrame, mirror_path: str, store_dir: str, run_id: str,
                       as_of: _dt.date | None = None) -> DataFrame:
     """Upsert the stored asset mirror at ``mirror_path`` from the upstream register."""

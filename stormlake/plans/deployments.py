@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stormlake.functions.ids import PUBLIC_SITE, system_or_private
 from stormlake.functions.rules import well_offsets
-from stormlake.operators.quality import check_foreign_keys
+from stormlake.operators.quality import check_foreign_keys, migrate_children
 from stormlake.sources.tables import table
 
 WELL = "ow_uid"
@@ -144,6 +144,13 @@ def measurements(wells: DataFrame) -> DataFrame:
         "sensor_depth_ft", "install_height_ft", "weir_to_sensor_ft", "orifice_to_sensor_ft", "weir_to_orifice_ft")])
 
 
+def run_migrate_deployments(deployments: DataFrame, wells: DataFrame, target: str) -> DataFrame:
+    """Write the distinct deployments whose well exists to ``target``; return the orphans left behind."""
+    kept, lost = migrate_children(deployments, wells, WELL)
+    kept.write.mode("overwrite").parquet(target)
+    return lost.select("deployment_uid", WELL)
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _tables(spark, tables_dir):

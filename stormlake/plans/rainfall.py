@@ -317,12 +317,15 @@ def run_rainfall_load(spark: SparkSession, feed: DataFrame, store_dir: str, run_
 def run_radar_import(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """Stage the radar import, check it against the staged copy, then append.
 
-    The checks are the escrow round trip: equal row counts, equal per-cell
-    sums and equal sets; the append happens only if all pass, and the table
-    must stay unique on cell and instant.  Returns the check results.
+    Only instants the target does not hold yet are imported, so the table
+    stays unique on cell and instant across runs.  The checks are the escrow
+    round trip: equal row counts, equal per-cell sums and equal sets between
+    the computed and the staged rows, and uniqueness of the staged rows; the
+    append happens only if all pass.  Returns the check results.
     """
-    return promote_if_valid(radar_samples(raw), target, key=RADAR, value="rainfall_in",
-                            unique_on=[RADAR, "dtime"])
+    stored = read_stored(spark, target, f"{RADAR} bigint, dtime timestamp, rainfall_in decimal(8,4)")
+    fresh = radar_samples(raw).join(stored.select(RADAR, "dtime"), [RADAR, "dtime"], "left_anti")
+    return promote_if_valid(fresh, target, key=RADAR, value="rainfall_in", unique_on=[RADAR, "dtime"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stormlake.functions.ids import series_of_suffix, system_of_site
 from stormlake.functions.time import civil_date, civil_to_instant, fiscal_quarter, floor_instant
 from stormlake.operators.quality import combine_scalars
-from stormlake.operators.relational import assign_keys, symmetric_difference
+from stormlake.operators.relational import assign_keys, list_offenders, symmetric_difference
 from stormlake.operators.timeseries import after_marks, high_water_marks, keep_first
 from stormlake.session import cut_lineage, scratch_path
 from stormlake.sources.exports import export_file_ids, parse_well_lines
@@ -289,7 +289,7 @@ def verify_level_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- runner that writes to a store
 
 def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store_dir: str, run_id: str,
-                  as_of: _dt.date | None = None) -> dict[str, DataFrame | None]:
+                  as_of: _dt.date | None = None, deployments: DataFrame | None = None) -> dict[str, DataFrame | None]:
     """Recurring well load into ``store_dir``.
 
     Registers new export files with their well, quarantines the lines of
@@ -297,9 +297,11 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
     mark to the level or groundwater table (partitioned by month; marks are
     kept per well in a small table), adds the new well days to the coverage
     table and logs milestones and rows written per well.  A second run with
-    the same exports appends nothing.
+    the same exports appends nothing.  Orphaned files are listed in a run-log
+    note; with ``deployments`` the gap table is refreshed by overwrite.
     """
     store = store_dir.rstrip("/")
+    day = as_of or _dt.date.today()
     registered = read_stored(spark, f"{store}/file_registry", "file_path string, smp_id string, "
                              "ow_suffix string, ow_uid bigint, status string")
     reg = file_registry(lines, wells, registered)
@@ -308,6 +310,11 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
                  f"{store}/file_registry")
     quarantined = append_table(lines.join(orphans.select("file_path"), "file_path", "left_semi"),
                                f"{store}/quarantine", count_by=["file_path"])
+    note = list_offenders(orphans.withColumn("_run", F.lit(run_id)), "_run", "file_path")
+    (note.select(F.lit(run_id).alias("run_id"), F.lit("wells").alias("job"), F.lit(day).alias("date"),
+                 F.lit(3).alias("milestone"), F.lit(1).alias("exit_code"),
+                 F.concat(F.lit("orphaned files: "), F.col("file_paths")).alias("note"))
+     .write.mode("append").parquet(f"{store}/log/run_log"))
     readings = well_readings(lines, wells)
     counts, new_days = {}, []
     for series in ("level", "groundwater"):
@@ -321,7 +328,10 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
         log_run(spark, f"{store}/log", run_id, "wells", milestones=[(1, 0, f"{series} appended")],
                 writes=counts[series].withColumn("type", F.lit(series)), write_type_col="type", as_of=as_of)
     stored_days = read_stored(spark, f"{store}/coverage", f"{WELL} bigint, day date, fiscal_quarter string")
-    refresh_table(stored_days.unionByName(new_days[0]).unionByName(new_days[1]).distinct(), f"{store}/coverage")
+    covered = refresh_table(stored_days.unionByName(new_days[0]).unionByName(new_days[1]).distinct(),
+                            f"{store}/coverage")
+    if deployments is not None:
+        refresh_table(gap_report(deployments, covered), f"{store}/gaps")
     log_run(spark, f"{store}/log", run_id, "wells", milestones=[(2, 0, "coverage refreshed")], as_of=as_of)
     return {"quarantined": quarantined, **counts}
 

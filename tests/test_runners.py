@@ -90,3 +90,43 @@ def test_sites_and_complaints_store_only_new_rows(spark, scratch):
     n = _read(spark, f"{scratch}/complaints").count()
     complaints.run_extract_complaints(spark, orders, f"{scratch}/complaints")
     assert _read(spark, f"{scratch}/complaints").count() == n == complaints.complaints_of(orders).count()
+
+
+def test_radar_import_is_checked_and_idempotent(spark, scratch):
+    raw = spark.read.parquet(f"{data_dir('odd')}/radar_rain_raw.parquet")
+    checks = rainfall.run_radar_import(spark, raw, f"{scratch}/radar")
+    assert all(r.passed for r in checks.collect())
+    n = _read(spark, f"{scratch}/radar").count()
+    assert n == rainfall.radar_samples(raw).count()
+    rainfall.run_radar_import(spark, raw, f"{scratch}/radar")
+    assert _read(spark, f"{scratch}/radar").count() == n
+
+
+def test_asset_sync_dry_run_then_apply(spark, scratch):
+    d = data_dir("odd")
+    source = spark.read.parquet(f"{d}/asset_source.parquet")
+    mirror_path = f"{scratch}/mirror"
+    spark.read.parquet(f"{d}/asset_mirror.parquet").write.parquet(mirror_path)
+    before = _read(spark, mirror_path).count()
+    counts = {r.change_type: r.records for r in assets.run_asset_sync(spark, source, mirror_path, scratch, "r1", dry_run=True).collect()}
+    assert _read(spark, mirror_path).count() == before
+    assets.run_asset_sync(spark, source, mirror_path, scratch, "r2", dry_run=False)
+    assert _read(spark, mirror_path).count() == before + counts.get("insert", 0) - counts.get("delete", 0)
+    again = assets.run_asset_sync(spark, source, mirror_path, scratch, "r3", dry_run=True)
+    assert again.count() == 0
+
+
+def test_deployment_migration_and_well_load_notes(spark, scratch):
+    from stormlake.plans import deployments as dep
+
+    d = data_dir("odd")
+    deps, w = spark.read.parquet(f"{d}/deployments.parquet"), spark.read.parquet(f"{d}/wells.parquet")
+    lost = dep.run_migrate_deployments(deps, w, f"{scratch}/deployments")
+    assert lost.count() == dep.orphans(deps, w).count()
+    assert _read(spark, f"{scratch}/deployments").join(w.select("ow_uid"), "ow_uid", "left_anti").count() == 0
+    lines = spark.read.parquet(f"{d}/level_lines.parquet")
+    wells.run_well_load(spark, lines, w, scratch, "run1", DAY, deployments=deps)
+    assert _read(spark, f"{scratch}/gaps").count() == wells.gap_report(deps, _read(spark, f"{scratch}/coverage")).count()
+    notes = _read(spark, f"{scratch}/log/run_log").where("milestone = 3").collect()
+    orphaned = wells.file_registry(lines, w).where("status = 'orphaned'").count()
+    assert len(notes) == (1 if orphaned else 0)
