@@ -87,28 +87,38 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "b
 
     Per sensor and in time order, a gap of more than ``gap_seconds`` since the
     previous row starts a new burst; exactly the gap does not.  Rows are
-    windowed per (sensor, bucket); the previous instant across a bucket edge
-    and the burst that is still open at a bucket's start come from per-bucket
-    summaries, whose windows hold one row per bucket.
+    windowed per (sensor, time bucket), so a sensor with very many rows is
+    spread over many tasks.  One summary row per bucket (first and last
+    instant, latest start inside the bucket) is windowed per sensor to find
+    whether a bucket's first row starts a burst and which burst is still
+    open when the bucket begins; joined back to the rows, it completes the
+    labelling.  Only the small summary is shuffled by sensor.
     """
-    gap_us = int(gap_seconds) * 1_000_000
-    d = df.withColumn("_b", F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds))
+    gap_us = F.lit(int(gap_seconds) * 1_000_000)
+    t = F.col(ts)
+    d = df.withColumn("_b", F.floor(F.unix_seconds(t) / bucket_seconds))
     w_in = Window.partitionBy(key, "_b").orderBy(ts)
-    w_b = Window.partitionBy(key).orderBy("_b")
     d = d.withColumn("_prev", F.lag(ts).over(w_in))
-    edges = (d.groupBy(key, "_b").agg(F.max(ts).alias("_bmax"))
-             .withColumn("_prev_bmax", F.lag("_bmax").over(w_b)).drop("_bmax"))
-    d = d.join(edges, [key, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
-    is_start = prev.isNull() | ((F.unix_micros(F.col(ts)) - F.unix_micros(prev)) > F.lit(gap_us))
-    d = d.withColumn("_start", F.when(is_start, F.col(ts))).drop("_prev", "_prev_bmax")
-    d = d.withColumn("_local", F.last("_start", ignorenulls=True).over(
+    d = d.withColumn("_istart", F.col("_prev").isNotNull()
+                     & ((F.unix_micros(t) - F.unix_micros(F.col("_prev"))) > gap_us))
+    w_b = Window.partitionBy(key).orderBy("_b")
+    summary = (d.groupBy(key, "_b")
+               .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                    F.max(F.when(F.col("_istart"), t)).alias("_lastin"))
+               .withColumn("_prevlast", F.lag("_last").over(w_b)))
+    first_starts = F.col("_prevlast").isNull() | (
+        (F.unix_micros(F.col("_first")) - F.unix_micros(F.col("_prevlast"))) > gap_us)
+    summary = (summary.withColumn("_fstart", first_starts)
+               .withColumn("_blast", F.coalesce(F.col("_lastin"), F.when(F.col("_fstart"), F.col("_first"))))
+               .withColumn("_carry", F.last("_blast", ignorenulls=True).over(
+                   w_b.rowsBetween(Window.unboundedPreceding, -1)))
+               .select(key, "_b", "_fstart", "_carry"))
+    d = d.join(summary, [key, "_b"])
+    starts = F.col("_istart") | (F.col("_prev").isNull() & F.col("_fstart"))
+    d = d.withColumn("_local", F.last(F.when(starts, t), ignorenulls=True).over(
         w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    carry = (d.groupBy(key, "_b").agg(F.max("_start").alias("_blast"))
-             .withColumn("_carry", F.last("_blast", ignorenulls=True).over(
-                 w_b.rowsBetween(Window.unboundedPreceding, -1))).drop("_blast"))
-    d = d.join(carry, [key, "_b"])
-    return d.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop("_b", "_start", "_local", "_carry")
+    return d.withColumn(out, F.coalesce(F.col("_local"), F.col("_carry"))).drop(
+        "_b", "_prev", "_istart", "_fstart", "_carry", "_local")
 
 
 def storm_metrics(bursts: DataFrame, key: str, ts: str = "dtime", value: str = "rainfall_in",
