@@ -81,6 +81,14 @@ def after_marks(source: DataFrame, marks: DataFrame | None, key: str, ts: str,
             .where(F.col(ts) > F.coalesce(F.col("_mark"), floor)).drop("_mark"))
 
 
+BUCKET = "_b"
+
+
+def time_bucket(ts, bucket_seconds: int = DAY_SECONDS) -> Column:
+    """Index of the fixed-length time bucket holding an instant (days by default)."""
+    return F.floor(F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts) / bucket_seconds)
+
+
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "burst_start",
                bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Give each row the start instant of its burst.
@@ -92,11 +100,13 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "b
     instant, latest start inside the bucket) is windowed per sensor to find
     whether a bucket's first row starts a burst and which burst is still
     open when the bucket begins; joined back to the rows, it completes the
-    labelling.  Only the small summary is shuffled by sensor.
+    labelling.  Only the small summary is shuffled by sensor.  Input that
+    already carries the bucket column ``_b`` (see :func:`time_bucket`) and is
+    partitioned by (sensor, bucket) is windowed without another shuffle.
     """
     gap_us = F.lit(int(gap_seconds) * 1_000_000)
     t = F.col(ts)
-    d = df.withColumn("_b", F.floor(F.unix_seconds(t) / bucket_seconds))
+    d = df if BUCKET in df.columns else df.withColumn(BUCKET, time_bucket(ts, bucket_seconds))
     w_in = Window.partitionBy(key, "_b").orderBy(ts)
     d = d.withColumn("_prev", F.lag(ts).over(w_in))
     d = d.withColumn("_istart", F.col("_prev").isNotNull()
@@ -151,7 +161,8 @@ def storm_metrics(bursts: DataFrame, key: str, ts: str = "dtime", value: str = "
 def detect_storms(samples: DataFrame, key: str, ts: str = "dtime", value: str = "rainfall_in",
                   gap_hours: int = 6, interval_minutes: int = 15, min_depth: str = "0.10") -> DataFrame:
     """Storms of a rain series: positive samples, cut at gaps over ``gap_hours``."""
-    positive = samples.where(F.col(value) > 0).select(key, ts, value)
+    keep = [BUCKET] if BUCKET in samples.columns else []
+    positive = samples.where(F.col(value) > 0).select(key, ts, value, *keep)
     bursts = sessionize(positive, key, ts, gap_hours * 3600)
     return storm_metrics(bursts, key, ts, value, interval_minutes=interval_minutes, min_depth=min_depth)
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from stormlake.functions.rules import depth_bin
 from stormlake.functions.time import civil_date, floor_instant, labelled_to_instant
 from stormlake.operators.quality import promote_if_valid
-from stormlake.operators.timeseries import (after_marks, detect_storms, high_water_marks, keep_first,
-                                            tag_intervals, withhold_latest)
+from stormlake.operators.timeseries import (BUCKET, after_marks, detect_storms, high_water_marks, keep_first,
+                                            tag_intervals, time_bucket, withhold_latest)
 from stormlake.sources.sinks import append_table, log_run, month_of, read_stored, update_marks
 from stormlake.sources.tables import table
 
@@ -40,14 +40,20 @@ STORM_SCHEMA = ("gage_uid bigint, eventdatastart timestamp, eventdataend timesta
 
 # ---------------------------------------------------------------- operators
 
-def gauge_samples(raw: DataFrame) -> DataFrame:
+def gauge_samples(raw: DataFrame, bucketed: bool = False) -> DataFrame:
     """First arrival per gauge and instant; rows without a value are dropped.
 
     A later row for the same gauge and instant (a re-send or a correction)
-    never replaces the first one, which is the one already stored.
+    never replaces the first one, which is the one already stored.  With
+    ``bucketed`` the rows are shuffled once by gauge and day and keep the
+    day bucket ``_b``: the dedupe and the storm windows that follow then
+    share that one shuffle.
     """
     valid = raw.where(F.col("rainfall_in").isNotNull()).select(GAGE, "dtime", "rainfall_in", "reading_id")
-    return keep_first(valid, [GAGE, "dtime"], ["reading_id"]).select(GAGE, "dtime", "rainfall_in")
+    if not bucketed:
+        return keep_first(valid, [GAGE, "dtime"], ["reading_id"]).select(GAGE, "dtime", "rainfall_in")
+    b = valid.withColumn(BUCKET, time_bucket("dtime")).repartition(GAGE, BUCKET)
+    return keep_first(b, [GAGE, BUCKET, "dtime"], ["reading_id"]).select(GAGE, BUCKET, "dtime", "rainfall_in")
 
 
 def new_gauge_samples(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -172,12 +178,12 @@ def load_gauge_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def storm_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All storms of every gauge with their metrics."""
-    return gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain")))
+    return gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True))
 
 
 def load_closed_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storms of each gauge except its newest, which may still continue."""
-    return closed_storms(gauge_samples(table(spark, tables_dir, "gauge_rain")))
+    return closed_storms(gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True))
 
 
 def load_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,15 +193,15 @@ def load_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_storm_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every gauge sample with the storm that holds it."""
-    samples = gauge_samples(table(spark, tables_dir, "gauge_rain"))
-    return tag_samples(samples, gauge_storms(samples))
+    samples = gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True)
+    return tag_samples(samples.drop(BUCKET), gauge_storms(samples))
 
 
 def rain_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per gauge, rain inside storms against the sum of storm depths."""
-    samples = gauge_samples(table(spark, tables_dir, "gauge_rain"))
+    samples = gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True)
     storms = gauge_storms(samples)
-    return rain_balance_of(tag_samples(samples, storms), storms)
+    return rain_balance_of(tag_samples(samples.drop(BUCKET), storms), storms)
 
 
 def storm_depth_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
