@@ -1,8 +1,10 @@
 """Geometry jobs against brute-force nested loops over all pairs, and hand-made shapes."""
 
+import datetime as dt
 import math
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 import brute_geometry as bg
@@ -197,3 +199,47 @@ def test_gauge_radar_storm_depths_by_brute_force(spark, dataset):
     assert set(got) == set(want)
     for k, (cell, depth) in want.items():
         assert got[k][0] == cell and got[k][1] == pytest.approx(depth, abs=1e-9)
+
+
+def _rect(x0, y0, x1, y1):
+    ring = [{"x": x0, "y": y0}, {"x": x1, "y": y0}, {"x": x1, "y": y1}, {"x": x0, "y": y1}, {"x": x0, "y": y0}]
+    return [[ring]]
+
+
+def test_shape_distance_crossing_hole_and_exact_limit(spark):
+    plus_a = _rect(0.0, 4.0, 10.0, 6.0)
+    plus_b = _rect(4.0, 0.0, 6.0, 10.0)
+    donut = [[_rect(0.0, 0.0, 100.0, 100.0)[0][0], _rect(20.0, 20.0, 80.0, 80.0)[0][0]]]
+    inside_hole = _rect(40.0, 40.0, 60.0, 60.0)
+    far = _rect(200.0, 0.0, 210.0, 10.0)
+    shape_t = "array<array<array<struct<x:double,y:double>>>>"
+    df = spark.createDataFrame([(1, plus_a, plus_b), (2, inside_hole, donut), (3, _rect(0.0, 0.0, 100.0, 100.0), far)],
+                               f"id int, a {shape_t}, b {shape_t}")
+    got = {r.id: r.d for r in df.select("id", F.expr(spatial.shape_distance_sql("a", "b")).alias("d")).collect()}
+    assert got == {1: 0.0, 2: 20.0, 3: 100.0}
+    pairs = spatial.within_distance(df.select("id", "a"), "a", df.select(F.col("id").alias("j"), "b"), "b", 100.0, 50.0)
+    assert sorted((r.id, r.j) for r in pairs.collect() if r.id == r.j) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_nearest_ties_go_to_the_lowest_id(spark):
+    pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 5.0, 5.0)], "p int, x double, y double")
+    targets = spark.createDataFrame([(30, 1.0, 0.0), (20, -1.0, 0.0), (10, 0.0, 1.5), (40, 500.0, 500.0)],
+                                    "t int, x double, y double")
+    got = {r.p: r.best for r in spatial.nearest(pts, "p", "x", "y", targets, "t", "x", "y", "best").collect()}
+    assert got == {1: 20, 2: 10}
+
+
+def test_storm_threshold_and_single_sample(spark):
+    from decimal import Decimal
+
+    from stormlake.plans import rainfall
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up samples: a 0.09 in burst, a 0.10 in burst split by exactly six hours, and one lone sample.
+    rows = [(1, t0, Decimal("0.05")), (1, t0 + dt.timedelta(minutes=15), Decimal("0.04")),
+            (1, t0 + dt.timedelta(hours=10), Decimal("0.05")), (1, t0 + dt.timedelta(hours=16), Decimal("0.05")),
+            (2, t0, Decimal("0.25"))]
+    df = spark.createDataFrame(rows, "gage_uid long, dtime timestamp, rainfall_in decimal(8,4)")
+    got = sorted((r.gage_uid, r.eventdatastart, float(r.eventdepth_in), float(r.eventduration_hr))
+                 for r in rainfall.gauge_storms(df).collect())
+    assert got == [(1, t0 + dt.timedelta(hours=10), 0.1, 6.25), (2, t0, 0.25, 0.25)]
