@@ -26,7 +26,7 @@ from stormlake.operators.quality import promote_if_valid
 from stormlake.operators.timeseries import (BUCKET, after_marks, detect_storms, high_water_marks, keep_first,
                                             tag_intervals, time_bucket, withhold_latest)
 from stormlake.sources.sinks import append_table, log_run, month_of, read_stored, update_marks
-from stormlake.sources.tables import table
+from stormlake.sources.tables import fact_table, table
 
 GAGE = "gage_uid"
 RADAR = "radar_uid"
@@ -173,17 +173,17 @@ def radar_samples(raw: DataFrame) -> DataFrame:
 
 def load_gauge_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New gauge samples, first arrival per gauge and instant, after each gauge's mark."""
-    return new_gauge_samples(table(spark, tables_dir, "gauge_rain"))
+    return new_gauge_samples(fact_table(spark, tables_dir, "gauge_rain"))
 
 
 def storm_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All storms of every gauge with their metrics."""
-    return gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True))
+    return gauge_storms(gauge_samples(fact_table(spark, tables_dir, "gauge_rain"), bucketed=True))
 
 
 def load_closed_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storms of each gauge except its newest, which may still continue."""
-    return closed_storms(gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True))
+    return closed_storms(gauge_samples(fact_table(spark, tables_dir, "gauge_rain"), bucketed=True))
 
 
 def load_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,13 +193,13 @@ def load_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_storm_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every gauge sample with the storm that holds it."""
-    samples = gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True)
+    samples = gauge_samples(fact_table(spark, tables_dir, "gauge_rain"), bucketed=True)
     return tag_samples(samples.drop(BUCKET), gauge_storms(samples))
 
 
 def rain_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per gauge, rain inside storms against the sum of storm depths."""
-    samples = gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True)
+    samples = gauge_samples(fact_table(spark, tables_dir, "gauge_rain"), bucketed=True)
     storms = gauge_storms(samples)
     return rain_balance_of(tag_samples(samples.drop(BUCKET), storms), storms)
 
@@ -212,7 +212,7 @@ def storm_depth_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_radar_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Radar rows as unique instants with positive rainfall."""
-    return radar_samples(table(spark, tables_dir, "radar_rain_raw"))
+    return radar_samples(fact_table(spark, tables_dir, "radar_rain_raw"))
 
 
 def radar_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,13 +222,13 @@ def radar_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_rain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and sums per gauge, raw feed against loaded samples."""
-    raw = table(spark, tables_dir, "gauge_rain")
+    raw = fact_table(spark, tables_dir, "gauge_rain")
     return reconcile_totals(raw, new_gauge_samples(raw), GAGE, "rainfall_in")
 
 
 def reading_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of rain-table rule violations in the raw gauge feed."""
-    return feed_constraint_violations(table(spark, tables_dir, "gauge_rain"))
+    return feed_constraint_violations(fact_table(spark, tables_dir, "gauge_rain"))
 
 
 def gauge_day_gaps(samples: DataFrame, key: str = GAGE) -> DataFrame:
@@ -266,7 +266,7 @@ def storm_radar_depths(storms: DataFrame, radar: DataFrame, gauge_cell: DataFram
 
 def gauge_data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days without any sample per gauge, between its first and last sample."""
-    return gauge_day_gaps(gauge_samples(table(spark, tables_dir, "gauge_rain")))
+    return gauge_day_gaps(gauge_samples(fact_table(spark, tables_dir, "gauge_rain")))
 
 
 def gauge_radar_storm_depths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from stormlake.operators.timeseries import tag_intervals
 from stormlake.plans.rainfall import gauge_samples, gauge_storms
 from stormlake.plans.sites import site_locations
 from stormlake.plans.wells import well_readings
-from stormlake.sources.tables import table
+from stormlake.sources.tables import fact_table, table
 
 DEFAULT_SUMP_FT = "1.0"
 HOLD_DAYS = 14
@@ -65,11 +65,11 @@ def storage_use_of(levels: DataFrame, wells: DataFrame, well_gauge: DataFrame, s
 def storage_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation well and storm of its nearest gauge, peak percent of storage used."""
     wells = table(spark, tables_dir, "wells")
-    levels = (well_readings(table(spark, tables_dir, "level_lines"), wells)
+    levels = (well_readings(fact_table(spark, tables_dir, "level_lines"), wells)
               .where((F.col("series") == "level")).select("ow_uid", "dtime", "value_ft"))
     ow = wells.where(F.col("ow_suffix").startswith("OW"))
     located = site_locations(table(spark, tables_dir, "site_shapes"), table(spark, tables_dir, "stations"))
     well_gauge = (ow.select("ow_uid", F.col("smp_id").alias("site_id")).join(located, "site_id")
                   .select("ow_uid", F.col("nearest_gage_uid").alias("gage_uid")).where(F.col("gage_uid").isNotNull()))
-    storms = gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain")))
+    storms = gauge_storms(gauge_samples(fact_table(spark, tables_dir, "gauge_rain")))
     return storage_use_of(levels, ow, well_gauge, storms)

@@ -25,7 +25,7 @@ from stormlake.session import cut_lineage, scratch_path
 from stormlake.sources.exports import export_file_ids, parse_well_lines
 from stormlake.sources.sinks import (append_table, export_csv, log_run, month_of, read_stored, refresh_table,
                                     update_marks)
-from stormlake.sources.tables import table
+from stormlake.sources.tables import fact_table, table
 
 WELL = "ow_uid"
 READING_SCHEMA = "ow_uid bigint, dtime timestamp, value_ft decimal(8,4), series string"
@@ -182,7 +182,7 @@ def sump_correct(levels: DataFrame, wells: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _readings(spark: SparkSession, tables_dir: str, snap: str = "round") -> DataFrame:
-    return well_readings(table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells"), snap)
+    return well_readings(fact_table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells"), snap)
 
 
 def load_well_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ def load_well_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def well_file_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each export file with the well its path names and its status."""
-    return file_registry(table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells"))
+    return file_registry(fact_table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells"))
 
 
 def well_high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def verify_level_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     fixed and deduplicated the same way, equal the new rows as sets.
     One row: n_old, n_collisions, n_new, count_ok, n_differ, rows_match.
     """
-    lines, wells = table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells")
+    lines, wells = fact_table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells")
     m = matched_lines(lines, wells, snap="none").select(WELL, "dtime", "value_ft", "line_order")
     fix = F.when(F.second("dtime") == 59, F.col("dtime") + F.expr("INTERVAL 1 SECOND")).otherwise(F.col("dtime"))
     old = keep_first(m, [WELL, "dtime"], ["line_order"])

@@ -5,32 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# A table larger than this, read in fewer splits than the cluster has cores,
-# is spread over all cores before the work starts.
-SPREAD_MIN_BYTES = 1 << 20
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+def fact_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a large table and make sure its first stage runs on every core.
 
-    Parquet splits by row group, so a large table written as one row group
-    reads in a single task.  When such a table arrives in fewer splits than
-    there are cores, it is spread round-robin over the cores once, so the
-    parsing and hashing that follow run in parallel.  Tables read in many
-    splits (the normal case at scale) are left as they are.
+    Parquet splits a file by row group, so a large table written as a few
+    row groups reads in a few tasks.  When a fact table arrives in fewer
+    splits than half the cores, it is spread round-robin once, so the
+    parsing, hashing and partial aggregation that follow run in parallel.
+    Tables read in many splits (the normal case at scale) are left as they
+    are.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df)
+    return spread(table(spark, tables_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition of a large frame read in fewer splits than there are cores."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= cores:
+    """Round-robin repartition over the cores of a frame read in too few splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
         return df
-    return df.repartition(min(cores * 2, max(2, size // (256 << 10))))
+    return df.repartition(cores * 2)
 
 
 def read_table(spark: SparkSession, source: str, table_or_query: str, fmt: str = "parquet",
