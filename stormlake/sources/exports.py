@@ -65,8 +65,11 @@ def logger_file_listing(files: DataFrame) -> DataFrame:
     A file qualifies when its normalized path (slashes, lower case) ends in
     ``.csv`` and no folder on the way is named ``old``.  The owner is the
     folder after the first one.  The listing carries no file content beyond
-    what parsing needs.
+    what parsing needs.  Both the stored listing and Spark's ``binaryFile``
+    source (``modificationTime``) are accepted.
     """
+    if "modificationTime" in files.columns:
+        files = files.withColumnRenamed("modificationTime", "modification_time")
     path = normalize_path("path")
     folders = F.split(path, "/")
     in_old = F.array_contains(F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(1))), "old") & \
