@@ -99,6 +99,45 @@ def check_unique(df: DataFrame, keys, rule: str | None = None) -> DataFrame:
             .select(F.lit(rule or "unique_" + "_".join(keys)).alias("rule"), "n_violations"))
 
 
+def check_range(df: DataFrame, col: str, low=None, high=None, rule: str | None = None) -> DataFrame:
+    """Rows whose non-NULL ``col`` lies outside ``[low, high]``: one row ``rule, n_violations``."""
+    bad = F.lit(False)
+    if low is not None:
+        bad = bad | (F.col(col) < F.lit(low))
+    if high is not None:
+        bad = bad | (F.col(col) > F.lit(high))
+    return df.agg(F.count_if(F.col(col).isNotNull() & bad).cast("long").alias("n_violations")).select(
+        F.lit(rule or f"range_{col}").alias("rule"), "n_violations")
+
+
+def check_any_of(df: DataFrame, cols, rule: str | None = None) -> DataFrame:
+    """Rows where every one of ``cols`` is NULL (an "at least one of" rule)."""
+    cols = _cols(cols)
+    none = F.lit(True)
+    for c in cols:
+        none = none & F.col(c).isNull()
+    return df.agg(F.count_if(none).cast("long").alias("n_violations")).select(
+        F.lit(rule or "any_of_" + "_".join(cols)).alias("rule"), "n_violations")
+
+
+def check_constraints(df: DataFrame, not_null=(), unique=(), ranges=(), any_of=()) -> DataFrame:
+    """All rule checks of a table stacked into ``rule, n_violations`` rows, zero counts included.
+
+    ``unique`` is a list of key lists, ``ranges`` of ``(col, low, high)`` and
+    ``any_of`` of column lists.
+    """
+    parts = []
+    if not_null:
+        parts.append(check_not_null(df, list(not_null)))
+    parts += [check_unique(df, list(k)) for k in unique]
+    parts += [check_range(df, c, lo, hi) for c, lo, hi in ranges]
+    parts += [check_any_of(df, list(c)) for c in any_of]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def check_foreign_keys(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
     pk = parent_key or key
