@@ -131,6 +131,26 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, out: str = "b
         "_b", "_prev", "_istart", "_fstart", "_carry", "_local")
 
 
+def prior_max(df: DataFrame, key: str, order: str, value: str, out: str, bucket_size: int = 1 << 16) -> DataFrame:
+    """Adds ``out``: the largest ``value`` among earlier rows (smaller ``order``) of the same key.
+
+    ``order`` is a whole number (an arrival sequence).  Rows are windowed per
+    key and block of ``bucket_size`` consecutive order values, and the
+    maximum of earlier blocks comes from a one-row-per-block summary, so a
+    key with very many rows is still spread over many tasks.  NULL when no
+    earlier row exists.
+    """
+    d = df.withColumn("_ob", F.floor(F.col(order) / bucket_size))
+    w_in = Window.partitionBy(key, "_ob").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_in", F.max(value).over(w_in))
+    blocks = (d.groupBy(key, "_ob").agg(F.max(value).alias("_bm"))
+              .withColumn("_carry", F.max("_bm").over(
+                  Window.partitionBy(key).orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)))
+              .select(key, "_ob", "_carry"))
+    return (d.join(blocks, [key, "_ob"]).withColumn(out, F.greatest(F.col("_in"), F.col("_carry")))
+            .drop("_ob", "_in", "_carry"))
+
+
 def storm_metrics(bursts: DataFrame, key: str, ts: str = "dtime", value: str = "rainfall_in",
                   start: str = "burst_start", interval_minutes: int = 15,
                   min_depth: str = "0.10", aggregated: bool = False) -> DataFrame:

@@ -61,3 +61,18 @@ def test_keep_first_with_one_or_several_order_columns(spark):
     two = {r.k: (r.o, r.v) for r in keep_first(df, "k", ["p", "o"]).collect()}
     assert two == {1: (11, 6.0), 2: (12, 7.0)}
     assert keep_first(df, "k", "o").select(F.count(F.lit(1))).first()[0] == 2
+
+
+def test_prior_max_matches_a_sequential_scan(spark):
+    from stormlake.operators.timeseries import prior_max
+
+    rnd = random.Random(3)
+    rows = [(rnd.choice([1, 1, 1, 2, 3]), i, rnd.randint(0, 1000)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    got = {r.o: r.m for r in prior_max(df, "k", "o", "v", "m", bucket_size=64).collect()}
+    best = {}
+    want = {}
+    for k, o, v in rows:
+        want[o] = best.get(k)
+        best[k] = v if k not in best else max(best[k], v)
+    assert got == want
