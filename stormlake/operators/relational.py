@@ -92,9 +92,7 @@ def conform(df: DataFrame, mapping: dict | list, schema: str | None = None) -> D
         cols.append(c.alias(target))
     out = df.select(*cols)
     if schema:
-        from pyspark.sql.types import _parse_datatype_string
-
-        types = {f.name: f.dataType for f in _parse_datatype_string(schema).fields}
+        types = {f.name: f.dataType for f in df.sparkSession.createDataFrame([], schema).schema.fields}
         out = out.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in out.columns])
     return out
 
