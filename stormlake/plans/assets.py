@@ -148,6 +148,23 @@ def run_asset_sync(spark: SparkSession, source: DataFrame, mirror_path: str, sto
     return counts
 
 
+def run_mirror_specs(spark: SparkSession, specs: list[dict], store_dir: str, run_id: str,
+                     as_of: _dt.date | None = None) -> dict[str, DataFrame]:
+    """Mirror several upstream tables, one spec each.
+
+    A spec names ``job``, the ``source`` DataFrame, ``mirror_path``,
+    ``key``, ``payload`` and ``uid``, and optionally ``lower_key``.  Tables
+    run one after another; each is its own staged upsert.  Returns the change
+    counts per job.
+    """
+    out = {}
+    for spec in specs:
+        out[spec["job"]] = run_mirror_table(spark, spec["source"], spec["mirror_path"], spec["key"], spec["payload"],
+                                            spec["uid"], store_dir, run_id, spec["job"],
+                                            lower_key=spec.get("lower_key", False), as_of=as_of)
+    return out
+
+
 def run_mirror_assets(spark: SparkSession, source: DataFrame, mirror_path: str, store_dir: str, run_id: str,
                       as_of: _dt.date | None = None) -> DataFrame:
     """Upsert the stored asset mirror at ``mirror_path`` from the upstream register."""

@@ -139,6 +139,17 @@ def complaints_near_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_systems(lots, found, systems)
 
 
+def run_complaints_near_systems(spark: SparkSession, work_orders: DataFrame, parcels: DataFrame,
+                                shapes: DataFrame, target: str, projects: DataFrame | None = None) -> DataFrame | None:
+    """Store complaint-system pairs that are new or changed (NULL-safe row comparison); returns counts."""
+    found = complaints_of(work_orders)
+    fresh = near_systems(match_parcels(found, parcels), found, system_parcel_pairs(shapes, parcels), projects)
+    stored = read_stored(spark, target, "workorder_id bigint, system_id string, parcel_id bigint, wo_date date, "
+                         "parcel_ft bigint, building_ft bigint, phase int, status int")
+    new = fresh.join(stored, null_safe_equal(fresh, stored, fresh.columns), "left_anti")
+    return append_table(new, target, count_by=["status"])
+
+
 def run_extract_complaints(spark: SparkSession, work_orders: DataFrame, target: str) -> DataFrame | None:
     """Store complaints that are new or changed against the stored ones (NULL-safe row comparison)."""
     stored = read_stored(spark, target, "workorder_id bigint, wo_date date, address string, facility_id string, "

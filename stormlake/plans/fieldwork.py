@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormlake.functions.ids import PUBLIC_SITE, system_of_site
 from stormlake.functions.rules import construction_phase, display_name
 from stormlake.functions.time import turnaround_days
+from stormlake.operators.changes import insert_missing
 from stormlake.operators.relational import stack
+from stormlake.sources.sinks import append_table, read_stored
 
 POST_CONSTRUCTION = 2
 PRE_CONSTRUCTION = 3
@@ -56,6 +58,18 @@ def phases(deployments: DataFrame, wells: DataFrame, system_tests: DataFrame, pr
                     phase.cast("int").alias("con_phase_lookup_uid"), rule.alias("rule"))
 
 
+def run_deployment_phases(spark: SparkSession, deployments: DataFrame, wells: DataFrame, system_tests: DataFrame,
+                          projects: DataFrame, target: str) -> DataFrame | None:
+    """Store the phase of deployments not stored yet; stored phases are never revised.
+
+    Returns the rows written per phase.  A second run writes nothing.
+    """
+    stored = read_stored(spark, target, "deployment_uid bigint, ow_uid bigint, smp_id string, system_id string, "
+                         "deployment_dtime timestamp_ntz, con_phase_lookup_uid int, rule string")
+    fresh = insert_missing(stored, phases(deployments, wells, system_tests, projects), "deployment_uid")
+    return append_table(fresh, target, count_by=["con_phase_lookup_uid"])
+
+
 def post_construction(deployments: DataFrame, wells: DataFrame, system_tests: DataFrame) -> DataFrame:
     """Sites of level deployments, leaving out deployments dated on a non-post-construction test of their system."""
     d = _level_at_sites(deployments, wells)

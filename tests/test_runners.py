@@ -130,3 +130,34 @@ def test_deployment_migration_and_well_load_notes(spark, scratch):
     notes = _read(spark, f"{scratch}/log/run_log").where("milestone = 3").collect()
     orphaned = wells.file_registry(lines, w).where("status = 'orphaned'").count()
     assert len(notes) == (1 if orphaned else 0)
+
+
+def test_phase_complaint_and_spec_runners_write_once(spark, scratch):
+    from stormlake.plans import fieldwork
+
+    d = data_dir("odd")
+    deps, w = spark.read.parquet(f"{d}/deployments.parquet"), spark.read.parquet(f"{d}/wells.parquet")
+    # Made-up tests and projects: one same-day test and one project for every system.
+    tests = deps.join(w, "ow_uid").select(F.regexp_extract("smp_id", r"^(\d+-\d+)-\d+$", 1).alias("system_id"),
+                                          F.col("deployment_dtime").alias("test_date"),
+                                          F.lit(1).alias("con_phase_lookup_uid")).limit(3)
+    projects = tests.select("system_id").distinct().select(
+        "system_id", F.lit(dt.date(2023, 1, 1)).alias("construction_start_date"),
+        F.lit(None).cast("date").alias("pc_ntp_date"), F.lit(dt.date(2023, 12, 31)).alias("construction_complete_date"),
+        F.lit(None).cast("date").alias("contract_closed_date"))
+    fieldwork.run_deployment_phases(spark, deps, w, tests, projects, f"{scratch}/phases")
+    n = _read(spark, f"{scratch}/phases").count()
+    fieldwork.run_deployment_phases(spark, deps, w, tests, projects, f"{scratch}/phases")
+    assert _read(spark, f"{scratch}/phases").count() == n == fieldwork.phases(deps, w, tests, projects).count()
+    orders, parcels = spark.read.parquet(f"{d}/work_orders.parquet"), spark.read.parquet(f"{d}/parcels.parquet")
+    shapes = spark.read.parquet(f"{d}/site_shapes.parquet")
+    complaints.run_complaints_near_systems(spark, orders, parcels, shapes, f"{scratch}/near")
+    m = _read(spark, f"{scratch}/near").count()
+    complaints.run_complaints_near_systems(spark, orders, parcels, shapes, f"{scratch}/near")
+    assert _read(spark, f"{scratch}/near").count() == m > 0
+    mirror_path = f"{scratch}/m"
+    spark.read.parquet(f"{d}/asset_mirror.parquet").write.parquet(mirror_path)
+    spec = {"job": "asset", "source": spark.read.parquet(f"{d}/asset_source.parquet"), "mirror_path": mirror_path,
+            "key": "facility_id", "payload": assets.PAYLOAD, "uid": "asset_uid", "lower_key": True}
+    first = assets.run_mirror_specs(spark, [spec], scratch, "s1", DAY)["asset"].count()
+    assert first > 0 and assets.run_mirror_specs(spark, [spec], scratch, "s2", DAY)["asset"].count() == 0
