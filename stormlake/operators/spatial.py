@@ -217,7 +217,6 @@ def nearest(points: DataFrame, keys, x: str, y: str, targets: DataFrame, target_
         if last:
             found.append(best.select(*keys, F.col("_b._t").alias(out)))
             break
-        best = cut_lineage(best)
         found.append(best.where(F.col("_b._d") <= F.lit(cell)).select(*keys, F.col("_b._t").alias(out)))
         todo = cut_lineage(todo.join(best.where(F.col("_b._d") <= F.lit(cell)).select(*keys), keys, "left_anti"))
     out_df = found[0]
