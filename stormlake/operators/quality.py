@@ -165,7 +165,7 @@ def promote_if_valid(staged_rows: DataFrame, target: str, key: str, value: str,
     """
     spark = staged_rows.sparkSession
     stage = scratch_path(spark, "promote")
-    staged_rows.write.mode("overwrite").parquet(stage)
+    staged_rows.write.mode("errorifexists").parquet(stage)
     copy = spark.read.parquet(stage)
     fresh = staged_rows
     recon = reconcile_counts_and_sums(fresh, copy, key, value).agg(

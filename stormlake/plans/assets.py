@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stormlake.functions.hashing import row_hash
 from stormlake.operators.changes import detect_rekeyed, diff_by_hash, split_repeated_keys, sync_plan, upsert
 from stormlake.operators.quality import combine_scalars
-from stormlake.sources.sinks import append_table, log_run, refresh_table
+from stormlake.sources.sinks import append_table, log_run, read_current, refresh_table
 from stormlake.sources.tables import table
 
 KEY = "facility_id"
@@ -106,7 +106,7 @@ def run_mirror_table(spark: SparkSession, source: DataFrame, mirror_path: str, k
     store = store_dir.rstrip("/")
     k = F.lower(F.col(key)) if lower_key else F.col(key)
     src = source.select(k.alias(key), *payload)
-    mirror = spark.read.parquet(mirror_path)
+    mirror = read_current(spark, mirror_path)
     m = mirror.select(uid, k.alias(key), *payload)
     unique, repeated = split_repeated_keys(src, key)
     append_table(repeated, f"{store}/{job}_quarantine")
@@ -129,7 +129,7 @@ def run_asset_sync(spark: SparkSession, source: DataFrame, mirror_path: str, sto
     new mirror is written aside and swapped in.  Returns the counts.
     """
     store = store_dir.rstrip("/")
-    mirror = spark.read.parquet(mirror_path)
+    mirror = read_current(spark, mirror_path)
     src = upstream(source)
     unique, _ = split_repeated_keys(src, KEY)
     repeated = src.groupBy(KEY).count().where("count > 1").select(KEY)

@@ -145,9 +145,9 @@ def measurements(wells: DataFrame) -> DataFrame:
 
 
 def run_migrate_deployments(deployments: DataFrame, wells: DataFrame, target: str) -> DataFrame:
-    """Write the distinct deployments whose well exists to ``target``; return the orphans left behind."""
+    """Write the distinct deployments whose well exists to the new table ``target``; return the orphans."""
     kept, lost = migrate_children(deployments, wells, WELL)
-    kept.write.mode("overwrite").parquet(target)
+    kept.write.mode("errorifexists").parquet(target)
     return lost.select("deployment_uid", WELL)
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from oracle import data_dir
 from stormlake.plans import assets, baro, complaints, rainfall, sites, wells
+from stormlake.sources.sinks import read_current
 
 DAY = dt.date(2024, 7, 1)
 
 
 def _read(spark, path):
-    return spark.read.parquet(path)
+    return read_current(spark, path)
 
 
 def test_rainfall_load_is_incremental(spark, scratch):
@@ -83,7 +84,7 @@ def test_sites_and_complaints_store_only_new_rows(spark, scratch):
     sites.run_insert_missing_sites(spark, shapes, f"{scratch}/sites")
     sites.run_insert_missing_sites(spark, shapes, f"{scratch}/sites")
     if os.path.exists(f"{scratch}/sites"):
-        stored = spark.read.parquet(f"{scratch}/sites")
+        stored = read_current(spark, f"{scratch}/sites")
         assert stored.count() == stored.select("site_id").distinct().count()
     orders = spark.read.parquet(f"{d}/work_orders.parquet")
     complaints.run_extract_complaints(spark, orders, f"{scratch}/complaints")
