@@ -14,7 +14,7 @@ executors.  Packages:
 * ``operators``  table operators: relational helpers, time series (storms,
   repairs, gaps), change capture, spatial joins and data-quality checks.
 * ``sources``    readers for raw exports and file listings, and sinks
-  (append, staged replace, CSV export, run logs).
+  (append, versioned replace, CSV export, run logs).
 * ``plans``      the end-to-end jobs and reporting views, each a function of
   ``(spark, tables_dir)``.
 * ``streaming``  Structured Streaming versions of the recurring loads.
