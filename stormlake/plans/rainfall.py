@@ -281,6 +281,26 @@ def gauge_radar_storm_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- runners that write to a store
 
+def stored_samples_to_recut(spark: SparkSession, store_dir: str, stored_storms: DataFrame | None = None) -> DataFrame:
+    """Stored gauge samples from the month of the earliest resume point on.
+
+    A gauge resumes after the end of its last stored storm, or at the floor
+    date without one.  The month bound is a partition filter, so older
+    months are never read; the per-gauge bound is applied afterwards.
+    """
+    store = store_dir.rstrip("/")
+    if stored_storms is None:
+        stored_storms = read_stored(spark, f"{store}/gage_event", STORM_SCHEMA)
+    resume = stored_storms.groupBy(GAGE).agg(F.max("eventdataend").alias("last_dtime"))
+    gauges = read_stored(spark, f"{store}/gage_marks", f"{GAGE} bigint, last_dtime timestamp").select(GAGE)
+    earliest = (gauges.join(resume, GAGE, "left")
+                .agg(month_of(F.min(F.coalesce(F.col("last_dtime"), floor_instant()))).alias("m")).first()["m"])
+    samples = read_stored(spark, f"{store}/gage_rain", SAMPLE_SCHEMA + ", month string")
+    if earliest is not None:
+        samples = samples.where(F.col("month") >= F.lit(earliest))
+    return samples.drop("month")
+
+
 def run_rainfall_load(spark: SparkSession, feed: DataFrame, store_dir: str, run_id: str,
                       as_of: _dt.date | None = None) -> dict[str, DataFrame | None]:
     """Recurring gauge load: append new samples, then new closed storms.
@@ -305,14 +325,8 @@ def run_rainfall_load(spark: SparkSession, feed: DataFrame, store_dir: str, run_
             writes=sample_counts.withColumn("type", F.lit("gage_rain")), write_type_col="type", as_of=as_of)
 
     stored_storms = read_stored(spark, f"{store}/gage_event", STORM_SCHEMA)
-    resume = stored_storms.groupBy(GAGE).agg(F.max("eventdataend").alias("last_dtime"))
-    gauges = read_stored(spark, f"{store}/gage_marks", f"{GAGE} bigint, last_dtime timestamp").select(GAGE)
-    earliest = (gauges.join(resume, GAGE, "left")
-                .agg(month_of(F.min(F.coalesce(F.col("last_dtime"), floor_instant()))).alias("m")).first()["m"])
-    samples = read_stored(spark, f"{store}/gage_rain", SAMPLE_SCHEMA + ", month string")
-    if earliest is not None:
-        samples = samples.where(F.col("month") >= F.lit(earliest))
-    storms = closed_storms(samples.drop("month"), stored_storms)
+    samples = stored_samples_to_recut(spark, store, stored_storms)
+    storms = closed_storms(samples, stored_storms)
     storm_counts = append_table(storms, f"{store}/gage_event", count_by=[GAGE])
     log_run(spark, f"{store}/log", run_id, "rainfall", milestones=[(2, 0, "storms appended")],
             writes=storm_counts.withColumn("type", F.lit("gage_event")), write_type_col="type", as_of=as_of)

@@ -162,3 +162,14 @@ def test_phase_complaint_and_spec_runners_write_once(spark, scratch):
             "key": "facility_id", "payload": assets.PAYLOAD, "uid": "asset_uid", "lower_key": True}
     first = assets.run_mirror_specs(spark, [spec], scratch, "s1", DAY)["asset"].count()
     assert first > 0 and assets.run_mirror_specs(spark, [spec], scratch, "s2", DAY)["asset"].count() == 0
+
+
+def test_storm_recut_reads_only_recent_months(spark, scratch):
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/gauge_rain.parquet")
+    rainfall.run_rainfall_load(spark, feed, scratch, "run1", DAY)
+    recut = rainfall.stored_samples_to_recut(spark, scratch)
+    plan = recut._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and ">= 20" in plan
+    months = {r.month for r in spark.read.parquet(f"{scratch}/gage_rain").select("month").distinct().collect()}
+    read = {r.m for r in recut.select(F.date_format("dtime", "yyyy-MM").alias("m")).distinct().collect()}
+    assert len(months) > 1 and read < months
