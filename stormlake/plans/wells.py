@@ -295,7 +295,8 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
     Registers new export files with their well, quarantines the lines of
     files whose well does not exist, appends readings after each well's stored
     mark to the level or groundwater table (partitioned by month; marks are
-    kept per well in a small table), adds the new well days to the coverage
+    kept per well in a small table; the exports are parsed once for both
+    series and only the new rows are materialized), adds the new well days to the coverage
     table and logs milestones and rows written per well.  A second run with
     the same exports appends nothing.  Orphaned files are listed in a run-log
     note; with ``deployments`` the gap table is refreshed by overwrite.
@@ -315,16 +316,17 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
                  F.lit(3).alias("milestone"), F.lit(1).alias("exit_code"),
                  F.concat(F.lit("orphaned files: "), F.col("file_paths")).alias("note"))
      .write.mode("append").parquet(f"{store}/log/run_log"))
-    readings = well_readings(lines, wells)
+    marks = read_stored(spark, f"{store}/level_marks", f"{WELL} bigint, last_dtime timestamp").unionByName(
+        read_stored(spark, f"{store}/groundwater_marks", f"{WELL} bigint, last_dtime timestamp"))
+    fresh = cut_lineage(after_marks(well_readings(lines, wells), marks, WELL, "dtime"))
     counts, new_days = {}, []
     for series in ("level", "groundwater"):
-        marks = read_stored(spark, f"{store}/{series}_marks", f"{WELL} bigint, last_dtime timestamp")
-        fresh = cut_lineage(after_marks(readings.where(F.col("series") == series), marks, WELL, "dtime"))
-        written = append_table(fresh.withColumn("month", month_of("dtime")), f"{store}/{series}",
+        rows = fresh.where(F.col("series") == series)
+        written = append_table(rows.withColumn("month", month_of("dtime")), f"{store}/{series}",
                                count_by=[WELL], partition_by=["month"], latest="dtime")
         update_marks(spark, f"{store}/{series}_marks", written, WELL)
         counts[series] = written.select(WELL, "records")
-        new_days.append(coverage(fresh))
+        new_days.append(coverage(rows))
         log_run(spark, f"{store}/log", run_id, "wells", milestones=[(1, 0, f"{series} appended")],
                 writes=counts[series].withColumn("type", F.lit(series)), write_type_col="type", as_of=as_of)
     stored_days = read_stored(spark, f"{store}/coverage", f"{WELL} bigint, day date, fiscal_quarter string")
