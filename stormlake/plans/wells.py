@@ -293,13 +293,14 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
     """Recurring well load into ``store_dir``.
 
     Registers new export files with their well, quarantines the lines of
-    files whose well does not exist, appends readings after each well's stored
-    mark to the level or groundwater table (partitioned by month; marks are
-    kept per well in a small table; the exports are parsed once for both
-    series and only the new rows are materialized), adds the new well days to the coverage
-    table and logs milestones and rows written per well.  A second run with
-    the same exports appends nothing.  Orphaned files are listed in a run-log
-    note; with ``deployments`` the gap table is refreshed by overwrite.
+    files whose well does not exist, and appends readings after each well's
+    stored mark to the level or groundwater table.  Those tables are
+    partitioned by month; marks are kept per well in a small table.  The
+    exports are parsed once for both series and only the new rows are
+    materialized.  The new well days are added to the coverage table, and
+    milestones and rows written per well are logged.  A second run with the
+    same exports appends nothing.  Orphaned files are listed in a run-log
+    note; with ``deployments`` a new version of the gap table is published.
     """
     store = store_dir.rstrip("/")
     day = as_of or _dt.date.today()
