@@ -76,3 +76,19 @@ def test_prior_max_matches_a_sequential_scan(spark):
         want[o] = best.get(k)
         best[k] = v if k not in best else max(best[k], v)
     assert got == want
+
+
+def test_fill_down_relative_to_first_previous_value_and_duplicate_flags(spark):
+    from stormlake.operators.timeseries import fill_down, flag_duplicates, previous_value, relative_to_first
+
+    df = spark.createDataFrame([(1, 1, "s1", 2.0), (1, 2, None, 3.5), (1, 3, "s2", 1.0), (2, 1, None, 4.0),
+                                (2, 2, "s3", 6.0)], "k long, o long, storm string, level double")
+    rows = fill_down(df, "k", "o", "storm", "owner")
+    rows = relative_to_first(rows, "k", "o", "level", "rise")
+    rows = previous_value(rows, "k", "o", "level", "prev")
+    got = sorted((r.k, r.o, r.owner, r.rise, r.prev) for r in rows.collect())
+    assert got == [(1, 1, "s1", 0.0, None), (1, 2, "s1", 1.5, 2.0), (1, 3, "s2", -1.0, 3.5),
+                   (2, 1, None, 0.0, None), (2, 2, "s3", 2.0, 4.0)]
+    dup = spark.createDataFrame([(1, 5), (1, 3), (2, 1)], "k long, o long")
+    flags = sorted((r.k, r.o, r.is_duplicate) for r in flag_duplicates(dup, "k", "o").collect())
+    assert flags == [(1, 3, False), (1, 5, True), (2, 1, False)]
