@@ -58,3 +58,19 @@ def test_snapshot_history_first_change_correction_and_two_in_one_batch(spark):
     ]
     again = snapshot_history(h2, s2, "ow_uid", ["depth"], dt.date(2024, 5, 1))
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in h2.collect())
+
+
+def test_diff_by_columns_and_rekeyed_pairs(spark):
+    from stormlake.operators.changes import detect_rekeyed, diff_by_columns, insert_missing
+
+    target = spark.createDataFrame([(1, "a", None, "x"), (2, "b", "NA", "y"), (3, "c", "", "z")],
+                                   "uid long, k string, v string, w string")
+    source = spark.createDataFrame([("a", None, "x"), ("b", None, "y"), ("c", "", "z"), ("d", "q", "r")],
+                                   "k string, v string, w string")
+    got = {r.k: r.change_type for r in diff_by_columns(source, target, "k", ["v", "w"]).collect()}
+    assert got == {"b": "changed", "d": "new"}
+    moved = spark.createDataFrame([("e", None, "x"), ("c", "", "z")], "k string, v string, w string")
+    pairs = sorted(tuple(r) for r in detect_rekeyed(target, moved, "k", ["v", "w"], "uid").collect())
+    assert pairs == [(1, "a", "e")]
+    extra = insert_missing(target.select("k"), spark.createDataFrame([("a",), ("z",), ("z",)], "k string"), "k")
+    assert [r.k for r in extra.collect()] == ["z"]
