@@ -41,3 +41,17 @@ def test_storage_use_matches_a_python_pass(spark):
                 Decimal("0.01"), rounding=ROUND_HALF_UP)
             want[(uid, s.eventdatastart)] = (inside[0][1], peak, pct)
     assert got == want
+
+
+def test_complaints_near_systems_is_the_parcel_composition(spark):
+    from stormlake.plans import complaints
+
+    d = data_dir("odd")
+    got = {(r.workorder_id, r.system_id, r.parcel_id): (r.parcel_ft, r.building_ft, r.phase, r.status)
+           for r in complaints.complaints_near_systems(spark, d).collect()}
+    lots = {(r.workorder_id, r.parcel_id) for r in complaints.complaint_parcels(spark, d).collect()}
+    near = {(r.system_id, r.parcel_id): (r.parcel_ft, r.building_ft)
+            for r in sites.system_parcel_distances(spark, d).collect()}
+    want = {(wo, sys_id, pid): (*near[(sys_id, pid)], 4, 3)
+            for wo, pid in lots for (sys_id, p2) in near if p2 == pid}
+    assert got == want and got
