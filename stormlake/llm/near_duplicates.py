@@ -226,7 +226,8 @@ def near_duplicate_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> Da
         F.col("node").alias("doc_id"), "component", "n_blocks", F.pmod(F.xxhash64("node"), "n_blocks").alias("own"))
     pairs = dealt.select("doc_id", "component", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other")) \
         .select("doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    texts = docs.select("doc_id", "text").join(pairs, "doc_id")
+    # Candidates grow with the corpus, so they are not broadcast at any size.
+    texts = docs.select("doc_id", "text").join(pairs.hint("merge"), "doc_id")
     links = texts.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j") \
         .mapInArrow(lambda batches: _links(batches, min_percent), "a long, b long")
 
