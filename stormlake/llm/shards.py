@@ -41,7 +41,7 @@ def shuffle_into_shards(records: DataFrame, n_shards: int = SHARDS, seed: int =
     starts = counts.select("bucket", F.coalesce(F.sum("n").over(whole), F.lit(0)).alias("start"),
                            F.sum("n").over(Window.partitionBy()).alias("total"))
     number = F.col("start") + F.col("place")
-    placed = written.join(F.broadcast(starts), "bucket").withColumn("number", number) \
+    placed = written.join(starts, "bucket").withColumn("number", number) \
         .withColumn("shard", F.expr(f"int((number * {n_shards}) div total)"))
     first = F.expr(f"(shard * total + {n_shards - 1}) div {n_shards}")
     return placed.select("record.*", "shard", (F.col("number") - first).alias("slot"))
