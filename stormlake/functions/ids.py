@@ -71,7 +71,7 @@ def id_hierarchy(raw) -> dict[str, Column]:
     ``n-n-n`` of a public id, the id itself for other valid ids, else NULL) and
     ``system_id`` (site without its last ``-n`` for public ids).
     """
-    clean = F.trim(_c(raw))
+    clean = F.regexp_replace(_c(raw), r"^\s+|\s+$", "")
     valid = F.coalesce(clean.isNotNull() & (clean != "") & ~clean.rlike("[A-Za-z]"), F.lit(False))
     public = F.coalesce(valid & clean.rlike(PUBLIC_ID), F.lit(False))
     site = (F.when(public, F.regexp_extract(clean, r"^(\d+-\d+-\d+)", 1))
@@ -91,14 +91,14 @@ def normalize_path(path, from_root: str | None = None, to_root: str | None = Non
 
 
 def path_folder(path, index: int) -> Column:
-    """The ``index``-th folder (1-based) of a normalized path."""
-    return F.element_at(F.split(normalize_path(path), "/"), index)
+    """The ``index``-th part (1-based) of a normalized path; NULL where the path is shorter."""
+    return F.try_element_at(F.split(normalize_path(path), "/"), F.lit(index))
 
 
 def parent_and_file(path) -> Column:
     """A ``parent/file`` label for a path."""
     parts = F.split(normalize_path(path), "/")
-    return F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1))
+    return F.concat_ws("/", F.try_element_at(parts, F.lit(-2)), F.try_element_at(parts, F.lit(-1)))
 
 
 def year_month_of_name(name) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormlake.session import write_aside
+
 from stormlake.operators.timeseries import keep_first
 
 __all__ = ["keep_first", "stack", "union_distinct", "symmetric_difference", "null_safe_equal", "assign_keys",
@@ -55,12 +57,14 @@ def assign_keys(df: DataFrame, order, out: str, start: Column | int = 0,
     Rows are range-partitioned on ``order``; one small aggregate gives each
     partition its row count, a window over those counts (one row per
     partition) gives the offsets, and a ``row_number`` inside each partition
-    finishes the numbering.  ``order`` must be a total ordering.
+    finishes the numbering.  ``order`` must be a total ordering.  The rows are
+    written once with their partition number: range bounds are sampled, so two
+    evaluations could deal the rows differently and repeat or skip numbers.
     """
     order = _cols(order)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    d = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    d = write_aside(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "numbered")
     counts = d.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

@@ -25,11 +25,16 @@ from stormlake.session import cut_lineage
 # ---------------------------------------------------------------- expression builders
 
 
-def _edges(shape: str) -> str:
-    """All edges of a shape as ``array<struct<ax, ay, bx, by>>``."""
-    return (f"flatten(flatten(transform({shape}, p -> transform(p, r -> zip_with("
+def _part_edges(shape: str) -> str:
+    """The edges of each part of a shape as ``array<array<struct<ax, ay, bx, by>>>``."""
+    return (f"transform({shape}, p -> flatten(transform(p, r -> zip_with("
             f"slice(r, 1, greatest(size(r) - 1, 0)), slice(r, 2, greatest(size(r) - 1, 0)), "
-            f"(a, b) -> named_struct('ax', a.x, 'ay', a.y, 'bx', b.x, 'by', b.y))))))")
+            f"(a, b) -> named_struct('ax', a.x, 'ay', a.y, 'bx', b.x, 'by', b.y)))))")
+
+
+def _edges(shape: str) -> str:
+    """All edges of a shape as one array."""
+    return f"flatten({_part_edges(shape)})"
 
 
 def _vertices(shape: str) -> str:
@@ -47,10 +52,10 @@ def _crosses_ray(px: str, py: str, e: str) -> str:
             f"{px} < ({e}.bx - {e}.ax) * ({py} - {e}.ay) / ({e}.by - {e}.ay) + {e}.ax)")
 
 
-def point_in_shape_sql(px: str, py: str, edges: str) -> str:
-    """True when the point lies inside (even-odd over all rings) or on the boundary."""
-    return (f"(exists({edges}, e -> {_point_on_edge(px, py, 'e')}) OR "
-            f"size(filter({edges}, e -> {_crosses_ray(px, py, 'e')})) % 2 = 1)")
+def point_in_shape_sql(px: str, py: str, part_edges: str) -> str:
+    """True when the point lies inside a part (even-odd over its rings) or on its boundary; parts may overlap."""
+    return (f"exists({part_edges}, q -> exists(q, e -> {_point_on_edge(px, py, 'e')}) OR "
+            f"size(filter(q, e -> {_crosses_ray(px, py, 'e')})) % 2 = 1)")
 
 
 def _point_segment_distance(px: str, py: str, e: str) -> str:
@@ -82,8 +87,8 @@ def shape_distance_sql(a: str, b: str) -> str:
     ea, eb = _edges(a), _edges(b)
     va, vb = _vertices(a), _vertices(b)
     crossing = f"exists({ea}, e -> exists({eb}, f -> {_proper_cross('e', 'f')}))"
-    a_in_b = f"exists({va}, v -> {point_in_shape_sql('v.x', 'v.y', eb)})"
-    b_in_a = f"exists({vb}, v -> {point_in_shape_sql('v.x', 'v.y', ea)})"
+    a_in_b = f"exists({va}, v -> {point_in_shape_sql('v.x', 'v.y', _part_edges(b))})"
+    b_in_a = f"exists({vb}, v -> {point_in_shape_sql('v.x', 'v.y', _part_edges(a))})"
     d_ab = f"array_min(transform({va}, v -> array_min(transform({eb}, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
     d_ba = f"array_min(transform({vb}, v -> array_min(transform({ea}, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
     return f"(CASE WHEN {crossing} OR {a_in_b} OR {b_in_a} THEN 0D ELSE least({d_ab}, {d_ba}) END)"
@@ -180,7 +185,7 @@ def points_in_shapes(points: DataFrame, x: str, y: str, shapes: DataFrame, shape
          .withColumn("_cx", F.floor(F.col(x) / cell)).withColumn("_cy", F.floor(F.col(y) / cell)))
     s = grid_cells(shapes, bbox(shape), cell).drop("_box")
     j = p.join(s, ["_cx", "_cy"]).drop("_cx", "_cy")
-    return j.where(F.expr(point_in_shape_sql(x, y, _edges(shape))))
+    return j.where(F.expr(point_in_shape_sql(x, y, _part_edges(shape))))
 
 
 def nearest(points: DataFrame, keys, x: str, y: str, targets: DataFrame, target_key: str,

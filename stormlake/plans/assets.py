@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stormlake.functions.hashing import row_hash
 from stormlake.operators.changes import detect_rekeyed, diff_by_hash, split_repeated_keys, sync_plan, upsert
 from stormlake.operators.quality import combine_scalars
-from stormlake.sources.sinks import append_table, log_run, read_current, refresh_table
+from stormlake.sources.sinks import append_table, log_run, read_current, read_stored, refresh_table
 from stormlake.sources.tables import table
 
 KEY = "facility_id"
@@ -109,7 +109,8 @@ def run_mirror_table(spark: SparkSession, source: DataFrame, mirror_path: str, k
     mirror = read_current(spark, mirror_path)
     m = mirror.select(uid, k.alias(key), *payload)
     unique, repeated = split_repeated_keys(src, key)
-    append_table(repeated, f"{store}/{job}_quarantine")
+    held = read_stored(spark, f"{store}/{job}_quarantine", repeated.schema)
+    append_table(repeated.exceptAll(held.select(repeated.columns)), f"{store}/{job}_quarantine")
     diff = diff_by_hash(unique, m, key, payload, uid)
     counts = diff.groupBy("change_type").agg(F.count(F.lit(1)).alias("records"))
     counts = spark.createDataFrame(counts.collect(), counts.schema)

@@ -2,7 +2,7 @@
 
 Each site's wells are tied to the rain gauge nearest the site.  A gauge
 storm owns the well readings from its start until the next storm of the
-gauge starts (at most ``hold_days`` after the storm's end).  Per well and
+gauge starts, however long that takes.  Per well and
 storm: the level at the start of the span, the peak level, and the peak as a
 percent of the well's storage depth, absolute and relative to the starting
 level.  Levels are the well readings less the sump depth (the well's
@@ -19,17 +19,15 @@ from stormlake.operators.timeseries import tag_intervals
 from stormlake.plans.rainfall import gauge_samples, gauge_storms
 from stormlake.plans.sites import site_locations
 from stormlake.plans.wells import well_readings
-from stormlake.sources.tables import fact_table, table
+from stormlake.sources.tables import table
 
 DEFAULT_SUMP_FT = "1.0"
-HOLD_DAYS = 14
 
 
-def storm_spans(storms: DataFrame, hold_days: int = HOLD_DAYS) -> DataFrame:
-    """Per gauge storm, the span of readings it owns: start until the next storm, capped."""
+def storm_spans(storms: DataFrame) -> DataFrame:
+    """Per gauge storm, the span of readings it owns: start until the next storm; NULL end for the latest storm."""
     nxt = F.lead("eventdatastart").over(Window.partitionBy("gage_uid").orderBy("eventdatastart"))
-    cap = F.col("eventdataend") + F.make_dt_interval(F.lit(hold_days))
-    until = F.when(nxt.isNull(), cap).otherwise(F.least(cap, nxt - F.expr("INTERVAL 1 MICROSECOND")))
+    until = nxt - F.expr("INTERVAL 1 MICROSECOND")
     return storms.select("gage_uid", "eventdatastart", "eventdataend", "eventdepth_in", until.alias("span_end"))
 
 
@@ -48,8 +46,12 @@ def storage_use_of(levels: DataFrame, wells: DataFrame, well_gauge: DataFrame, s
         "ow_uid", "dtime", F.greatest(F.col("value_ft") - F.col("_sump"), F.lit(0).cast("decimal(9,4)"))
         .cast("decimal(8,4)").alias("level_ft"))
     spans = storm_spans(storms).join(well_gauge, "gage_uid")
-    tagged = tag_intervals(lv, spans, "ow_uid", "dtime", "eventdatastart", "span_end",
-                           keep=["eventdatastart"]).where(F.col("eventdatastart").isNotNull())
+    tagged = tag_intervals(lv, spans.where("span_end IS NOT NULL"), "ow_uid", "dtime", "eventdatastart", "span_end",
+                           keep=["eventdatastart"])
+    latest = spans.where("span_end IS NULL").select("ow_uid", F.col("eventdatastart").alias("_latest"))
+    tagged = (tagged.join(latest, "ow_uid", "left")
+              .withColumn("eventdatastart", F.coalesce("eventdatastart", F.when(F.col("dtime") >= F.col("_latest"), F.col("_latest"))))
+              .where(F.col("eventdatastart").isNotNull()))
     per = tagged.groupBy("ow_uid", "eventdatastart").agg(
         F.min_by("level_ft", "dtime").alias("start_level_ft"), F.max("level_ft").alias("peak_level_ft"))
     out = (per.join(spans.select("ow_uid", "gage_uid", "eventdatastart", "eventdepth_in"), ["ow_uid", "eventdatastart"])
@@ -65,11 +67,11 @@ def storage_use_of(levels: DataFrame, wells: DataFrame, well_gauge: DataFrame, s
 def storage_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation well and storm of its nearest gauge, peak percent of storage used."""
     wells = table(spark, tables_dir, "wells")
-    levels = (well_readings(fact_table(spark, tables_dir, "level_lines"), wells)
+    levels = (well_readings(table(spark, tables_dir, "level_lines"), wells)
               .where((F.col("series") == "level")).select("ow_uid", "dtime", "value_ft"))
     ow = wells.where(F.col("ow_suffix").startswith("OW"))
     located = site_locations(table(spark, tables_dir, "site_shapes"), table(spark, tables_dir, "stations"))
     well_gauge = (ow.select("ow_uid", F.col("smp_id").alias("site_id")).join(located, "site_id")
                   .select("ow_uid", F.col("nearest_gage_uid").alias("gage_uid")).where(F.col("gage_uid").isNotNull()))
-    storms = gauge_storms(gauge_samples(fact_table(spark, tables_dir, "gauge_rain")))
+    storms = gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain")))
     return storage_use_of(levels, ow, well_gauge, storms)

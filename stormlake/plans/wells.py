@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from stormlake.functions.ids import series_of_suffix, system_of_site
 from stormlake.functions.time import civil_date, civil_to_instant, fiscal_quarter, floor_instant
 from stormlake.operators.quality import combine_scalars
-from stormlake.operators.relational import assign_keys, list_offenders, symmetric_difference
+from stormlake.operators.relational import assign_keys, symmetric_difference
 from stormlake.operators.timeseries import after_marks, high_water_marks, keep_first
 from stormlake.session import cut_lineage, scratch_path
 from stormlake.sources.exports import export_file_ids, parse_well_lines
 from stormlake.sources.sinks import (append_table, export_csv, log_run, month_of, read_stored, refresh_table,
                                     update_marks)
-from stormlake.sources.tables import fact_table, table
+from stormlake.sources.tables import table
 
 WELL = "ow_uid"
 READING_SCHEMA = "ow_uid bigint, dtime timestamp, value_ft decimal(8,4), series string"
@@ -61,15 +61,18 @@ def matched_lines(lines: DataFrame, wells: DataFrame, snap: str = "round") -> Da
     return m.withColumn("line_order", F.col("file_rank") * F.lit(1 << 31) + F.col("line_no"))
 
 
-def well_readings(lines: DataFrame, wells: DataFrame, snap: str = "round") -> DataFrame:
+def well_readings(lines: DataFrame, wells: DataFrame, snap: str = "round", marks: DataFrame | None = None) -> DataFrame:
     """One reading per well and instant; the line with the smallest (file_path, line_no) wins.
 
+    With ``marks``, lines at or before their well's mark are dropped before the choice.
+
     The export order is a single long and the payload is fixed-width, so the
     choice is a hash aggregate combined map-side, and only numbers cross the
     shuffle.
     """
     gw = series_of_suffix("ow_suffix") == "groundwater"
     m = matched_lines(lines, wells, snap).select(WELL, "dtime", "value_ft", gw.alias("_gw"), "line_order")
+    m = m if marks is None else after_marks(m, marks, WELL, "dtime")
     first = keep_first(m, [WELL, "dtime"], ["line_order"])
     series = F.when(F.col("_gw"), F.lit("groundwater")).otherwise(F.lit("level"))
     return first.select(WELL, "dtime", "value_ft", series.alias("series"))
@@ -182,7 +185,7 @@ def sump_correct(levels: DataFrame, wells: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def _readings(spark: SparkSession, tables_dir: str, snap: str = "round") -> DataFrame:
-    return well_readings(fact_table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells"), snap)
+    return well_readings(table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells"), snap)
 
 
 def load_well_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +195,7 @@ def load_well_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def well_file_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each export file with the well its path names and its status."""
-    return file_registry(fact_table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells"))
+    return file_registry(table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells"))
 
 
 def well_high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,36 +259,34 @@ def deployments_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("deployment_uid", WELL, "batch_first", "batch_last"))
 
 
-def verify_level_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the one-second-fix migration of the level readings.
+def migration_report(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare a migrated level table with the old one it came from.
 
-    The old table holds the readings at their parsed times (one per well and
-    time, first line wins); the new one is the repaired series.  Collisions
-    are old rows whose fixed time another row already holds.  The migration
-    holds when the new count equals old minus collisions and the old rows,
-    fixed and deduplicated the same way, equal the new rows as sets.
+    ``old`` has ``ow_uid, recorded_at, level_ft`` on the fixed UTC-5 clock, ``new`` the same in
+    UTC.  Readings at second 59 belong to the next second; where another old reading
+    already holds that time, the earlier one wins and the other is a collision.
     One row: n_old, n_collisions, n_new, count_ok, n_differ, rows_match.
     """
-    lines, wells = fact_table(spark, tables_dir, "level_lines"), table(spark, tables_dir, "wells")
-    m = matched_lines(lines, wells, snap="none").select(WELL, "dtime", "value_ft", "line_order")
-    fix = F.when(F.second("dtime") == 59, F.col("dtime") + F.expr("INTERVAL 1 SECOND")).otherwise(F.col("dtime"))
-    old = keep_first(m, [WELL, "dtime"], ["line_order"])
-    normalized = keep_first(old.withColumn("dtime", fix), [WELL, "dtime"], ["line_order"]) \
-        .select(WELL, "dtime", "value_ft")
-    new = keep_first(m.withColumn("dtime", fix), [WELL, "dtime"], ["line_order"]) \
-        .select(WELL, "dtime", "value_ft")
+    shift = F.expr("INTERVAL 5 HOURS") + F.when(F.second("recorded_at") == 59, F.expr("INTERVAL 1 SECOND")).otherwise(F.expr("INTERVAL 0 SECOND"))
+    moved = old.select(WELL, (F.col("recorded_at") + shift).alias("dtime"), "recorded_at", "level_ft")
+    expected = keep_first(moved, [WELL, "dtime"], ["recorded_at", "level_ft"]).select(WELL, "dtime", "level_ft")
+    held = new.select(WELL, F.col("recorded_at").alias("dtime"), "level_ft")
 
     def n(df):
         return df.agg(F.count(F.lit(1)))
 
-    summary = combine_scalars(n_old=n(old), n_normalized=n(normalized), n_new=n(new),
-                              n_differ=n(symmetric_difference(normalized, new)))
-    n_coll = F.col("n_old") - F.col("n_normalized")
-    return summary.select("n_old", n_coll.alias("n_collisions"), "n_new",
-                          (F.col("n_new") == F.col("n_old") - n_coll).alias("count_ok"), "n_differ",
+    summary = combine_scalars(n_old=n(old), n_expected=n(expected), n_new=n(new), n_differ=n(symmetric_difference(expected, held)))
+    return summary.select("n_old", (F.col("n_old") - F.col("n_expected")).alias("n_collisions"), "n_new",
+                          (F.col("n_new") == F.col("n_expected")).alias("count_ok"), "n_differ",
                           (F.col("n_differ") == 0).alias("rows_match"))
 
 
+def verify_level_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the stored levels after their migration to UTC against those before it."""
+    records = table(spark, tables_dir, "well_records")
+    return migration_report(records.where("record_kind = 'old level'"), records.where("record_kind = 'new level'"))
+
+
 # ---------------------------------------------------------------- runner that writes to a store
 
 def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store_dir: str, run_id: str,
@@ -299,7 +300,7 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
     exports are parsed once for both series and only the new rows are
     materialized.  The new well days are added to the coverage table, and
     milestones and rows written per well are logged.  A second run with the
-    same exports appends nothing.  Orphaned files are listed in a run-log
+    same exports appends nothing.  Each newly orphaned file gets a run-log
     note; with ``deployments`` a new version of the gap table is published.
     """
     store = store_dir.rstrip("/")
@@ -310,16 +311,17 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
     orphans = reg.where(F.col("status") == "orphaned")
     append_table(reg.where(F.col("status") == "new").withColumn("status", F.lit("registered")),
                  f"{store}/file_registry")
-    quarantined = append_table(lines.join(orphans.select("file_path"), "file_path", "left_semi"),
+    kept = read_stored(spark, f"{store}/quarantine", "file_path string, line_no int, line string").select("file_path").distinct()
+    fresh_orphans = cut_lineage(orphans.join(kept, "file_path", "left_anti"))
+    quarantined = append_table(lines.join(fresh_orphans.select("file_path"), "file_path", "left_semi"),
                                f"{store}/quarantine", count_by=["file_path"])
-    note = list_offenders(orphans.withColumn("_run", F.lit(run_id)), "_run", "file_path")
-    (note.select(F.lit(run_id).alias("run_id"), F.lit("wells").alias("job"), F.lit(day).alias("date"),
-                 F.lit(3).alias("milestone"), F.lit(1).alias("exit_code"),
-                 F.concat(F.lit("orphaned files: "), F.col("file_paths")).alias("note"))
+    (fresh_orphans.select(F.lit(run_id).alias("run_id"), F.lit("wells").alias("job"), F.lit(day).alias("date"),
+                          F.lit(3).alias("milestone"), F.lit(1).alias("exit_code"),
+                          F.concat(F.lit("orphaned file: "), F.col("file_path")).alias("note"))
      .write.mode("append").parquet(f"{store}/log/run_log"))
     marks = read_stored(spark, f"{store}/level_marks", f"{WELL} bigint, last_dtime timestamp").unionByName(
         read_stored(spark, f"{store}/groundwater_marks", f"{WELL} bigint, last_dtime timestamp"))
-    fresh = cut_lineage(after_marks(well_readings(lines, wells), marks, WELL, "dtime"))
+    fresh = cut_lineage(well_readings(lines, wells, marks=marks))
     counts, new_days = {}, []
     for series in ("level", "groundwater"):
         rows = fresh.where(F.col("series") == series)

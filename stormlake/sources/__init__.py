@@ -1,6 +1,6 @@
 """Readers for raw inputs and sinks for stored tables."""
 
 from stormlake.sources.sinks import append_table, read_current, read_stored, refresh_table
-from stormlake.sources.tables import fact_table, read_table, table
+from stormlake.sources.tables import table, read_table, table
 
 __all__ = ["append_table", "fact_table", "read_current", "read_stored", "read_table", "refresh_table", "table"]

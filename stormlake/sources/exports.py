@@ -64,7 +64,7 @@ def logger_file_listing(files: DataFrame) -> DataFrame:
 
     A file qualifies when its normalized path (slashes, lower case) ends in
     ``.csv`` and no folder on the way is named ``old``.  The owner is the
-    folder after the first one.  The listing carries no file content beyond
+    ``owner`` column where the files carry one, else the folder after the first one.  The listing carries no file content beyond
     what parsing needs.  Both the stored listing and Spark's ``binaryFile``
     source (``modificationTime``) are accepted.
     """
@@ -74,7 +74,8 @@ def logger_file_listing(files: DataFrame) -> DataFrame:
     folders = F.split(path, "/")
     in_old = F.array_contains(F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(1))), "old") & \
         (F.size(folders) > 1)
-    return (files.select(path.alias("file_path"), path_folder("path", 2).alias("owner"),
+    owner = F.col("owner") if "owner" in files.columns else path_folder("path", 2)
+    return (files.select(path.alias("file_path"), owner.alias("owner"),
                          F.md5(F.col("content")).alias("md5"), F.col("length"), F.col("content"),
                          F.col("modification_time"))
             .where(F.col("file_path").endswith(".csv") & ~in_old))

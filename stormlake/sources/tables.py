@@ -10,27 +10,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def fact_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a large table and make sure its first stage runs on every core.
-
-    Parquet splits a file by row group, so a large table written as a few
-    row groups reads in a few tasks.  When a fact table arrives in fewer
-    splits than half the cores, it is spread round-robin once, so the
-    parsing, hashing and partial aggregation that follow run in parallel.
-    Tables read in many splits (the normal case at scale) are left as they
-    are.
-    """
-    return spread(table(spark, tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition over the cores of a frame read in too few splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
-        return df
-    return df.repartition(cores * 2)
-
-
 def read_table(spark: SparkSession, source: str, table_or_query: str, fmt: str = "parquet",
                options: dict | None = None, partition_column: str | None = None,
                lower_bound: int | None = None, upper_bound: int | None = None,

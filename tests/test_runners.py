@@ -130,7 +130,10 @@ def test_deployment_migration_and_well_load_notes(spark, scratch):
     assert _read(spark, f"{scratch}/gaps").count() == wells.gap_report(deps, _read(spark, f"{scratch}/coverage")).count()
     notes = _read(spark, f"{scratch}/log/run_log").where("milestone = 3").collect()
     orphaned = wells.file_registry(lines, w).where("status = 'orphaned'").count()
-    assert len(notes) == (1 if orphaned else 0)
+    assert len(notes) == orphaned
+    held = _read(spark, f"{scratch}/quarantine").count()
+    wells.run_well_load(spark, lines, w, scratch, "run2", DAY)
+    assert _read(spark, f"{scratch}/quarantine").count() == held
 
 
 def test_phase_complaint_and_spec_runners_write_once(spark, scratch):

@@ -29,9 +29,9 @@ def test_storage_use_matches_a_python_pass(spark):
         sump = well.sump_depth_ft if well.sump_depth_ft is not None else (Decimal(0) if well.lined else Decimal("1.0"))
         ordered = sorted(storms.get(gauge, []), key=lambda s: s.eventdatastart)
         for i, s in enumerate(ordered):
-            end = s.eventdataend + dt.timedelta(days=storage.HOLD_DAYS)
+            end = dt.datetime.max
             if i + 1 < len(ordered):
-                end = min(end, ordered[i + 1].eventdatastart - dt.timedelta(microseconds=1))
+                end = ordered[i + 1].eventdatastart - dt.timedelta(microseconds=1)
             inside = sorted((t, max(v - sump, Decimal(0))) for t, v in readings[uid] if s.eventdatastart <= t <= end)
             if not inside:
                 continue
