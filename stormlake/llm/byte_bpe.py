@@ -12,15 +12,20 @@ import base64
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlake.llm.words import blocks, row_runs
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 500
+BLOCK_IDS = 1 << 20  # token ids that are decoded at a time
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -59,29 +64,49 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
         for batch in batches:
-            ids = []
-            for text in batch.column("text").to_pylist():
-                if text and len(text) > CHUNK_CHARS:
-                    ids.append([i for part in coder.encode_ordinary_batch(pieces(text), num_threads=2) for i in part])
-                else:
-                    ids.append(coder.encode_ordinary(text or ""))
             column = batch.schema.get_field_index("ids")
-            yield batch.set_column(column, batch.schema.field("ids"), pa.array(ids, pa.list_(pa.int32())).cast(batch.schema.field("ids").type))
+            # Token ids take many times the memory of their text while they are Python numbers.
+            for row, stop, _, _ in blocks(batch.column("text")):
+                part, ids = batch.slice(row, stop - row), [np.zeros(0, np.int32)]
+                for text in part.column("text").to_pylist():
+                    if text and len(text) > CHUNK_CHARS:
+                        coded = coder.encode_ordinary_batch(pieces(text), num_threads=2)
+                        ids.append(np.concatenate([np.array(piece, np.int32) for piece in coded]))
+                    else:
+                        ids.append(np.array(coder.encode_ordinary(text or ""), np.int32))
+                lists = pa.ListArray.from_arrays(np.cumsum([len(i) for i in ids], dtype=np.int32), np.concatenate(ids))
+                yield part.set_column(column, batch.schema.field("ids"), lists.cast(batch.schema.field("ids").type))
 
     return docs.mapInArrow(run, docs.schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes of ``ids``, to all columns; null ids give null.  An input column ``decoded`` is replaced."""
+    """Add ``decoded``, the bytes of ``ids``, to all columns; null ids give null.  An input column ``decoded`` is replaced.
+
+    An id outside the vocabulary stops the job.
+    """
     encoded = encoded.withColumn("decoded", F.lit(None).cast("binary"))
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        by_rank = {rank: token for token, rank in shared.value.items()}
+        tokens = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.large_binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join([tokens[i] for i in ids]) for ids in batch.column("ids").to_pylist()]
             column = batch.schema.get_field_index("decoded")
-            yield batch.set_column(column, batch.schema.field("decoded"), pa.array(texts, batch.schema.field("decoded").type))
+            lengths = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+            for row, stop in row_runs(ends, BLOCK_IDS):
+                part = batch.slice(row, stop - row)
+                ids = part.column("ids")
+                joined = tokens.take(ids.flatten())
+                if joined.null_count:
+                    raise ValueError("a token id is not in the vocabulary")
+                # The bytes of all tokens already lie in a row: only the bounds of the texts are needed.
+                _, bounds, data = joined.buffers()
+                bounds = np.frombuffer(bounds, np.int64)[ends[row:stop + 1] - ends[row]] if len(joined) else np.zeros(stop - row + 1, np.int64)
+                texts = pa.Array.from_buffers(pa.large_binary(), stop - row, [None, pa.py_buffer(bounds), data or pa.py_buffer(b"")])
+                texts = pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.large_binary()))
+                yield part.set_column(column, batch.schema.field("decoded"), texts.cast(batch.schema.field("decoded").type))
 
     return encoded.mapInArrow(run, encoded.schema)
 

@@ -56,6 +56,15 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def row_runs(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs of ``limit`` units at most, or one row; row i spans ``offsets[i]:offsets[i + 1]``."""
+    row, rows = 0, len(offsets) - 1
+    while row < rows:
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        yield row, min(stop, rows)
+        row = stop
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of whole texts; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -66,12 +75,8 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[in
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + block_bytes, "right")) - 1)
-        stop = min(stop, len(texts))
+    for row, stop in row_runs(offsets, block_bytes):
         yield row, stop, data[offsets[row]:offsets[stop]], offsets[row:stop + 1] - offsets[row]
-        row = stop
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE, fold: bool = True) -> Words:
