@@ -75,8 +75,8 @@ def well_offsets(depth="well_depth_ft", cap_to_hook="cap_to_hook_ft", hook_to_se
 
 
 def responded(pct, depth) -> Column:
-    """For storms of 1 inch or more, whether relative storage use reached 15 %; else NULL."""
-    return F.when(_c(depth) >= 1, _c(pct) >= 15)
+    """For storms of 1 inch or more, whether relative storage use is known to have reached 15 %; else NULL."""
+    return F.when(_c(depth) >= 1, F.coalesce(_c(pct) >= 15, F.lit(False)))
 
 
 def drained(hours, pct, depth) -> Column:
@@ -123,7 +123,7 @@ def register_sql_functions(spark: SparkSession) -> None:
           WHEN d - design >= 0.25 AND d - design < 0.75 THEN 4
           WHEN d - design >= 0.75 AND d - design < 1.25 THEN 5 ELSE 6 END""")
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION responded(pct DOUBLE, depth DOUBLE) RETURNS BOOLEAN
-        RETURN CASE WHEN depth >= 1 THEN pct >= 15 END""")
+        RETURN CASE WHEN depth >= 1 THEN coalesce(pct >= 15, false) END""")
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION drained(hours DOUBLE, pct DOUBLE, depth DOUBLE)
         RETURNS BOOLEAN RETURN CASE WHEN depth >= 1 AND pct >= 15 THEN hours <= 72 END""")
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION construction_phase(d DATE, s DATE, n DATE, c DATE, x DATE)

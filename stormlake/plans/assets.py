@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stormlake.functions.hashing import row_hash
 from stormlake.operators.changes import detect_rekeyed, diff_by_hash, split_repeated_keys, sync_plan, upsert
 from stormlake.operators.quality import combine_scalars
-from stormlake.sources.sinks import append_table, log_run, read_current, read_stored, refresh_table
+from stormlake.sources.sinks import append_table, current_path, log_run, read_current, read_stored, refresh_table
 from stormlake.sources.tables import table
 
 KEY = "facility_id"
@@ -100,13 +100,17 @@ def run_mirror_table(spark: SparkSession, source: DataFrame, mirror_path: str, k
     Repeated upstream keys go to ``<store>/<job>_quarantine``; new keys get
     uids above the mirror's maximum in key order; changed rows keep their uid;
     the new mirror is written aside and swapped in; counts of new and changed
-    rows are logged.  A second run finds nothing to change.  Returns the
+    rows are logged.  A mirror that does not exist yet counts as empty.
+    A second run finds nothing to change.  Returns the
     change counts.
     """
     store = store_dir.rstrip("/")
     k = F.lower(F.col(key)) if lower_key else F.col(key)
     src = source.select(k.alias(key), *payload)
-    mirror = read_current(spark, mirror_path)
+    if current_path(spark, mirror_path) is None:
+        mirror = src.select(F.lit(0).cast("long").alias(uid), "*").limit(0)
+    else:
+        mirror = read_current(spark, mirror_path)
     m = mirror.select(uid, k.alias(key), *payload)
     unique, repeated = split_repeated_keys(src, key)
     held = read_stored(spark, f"{store}/{job}_quarantine", repeated.schema)

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stormlake.functions.rules import responded
+from stormlake.functions.ids import system_of_site
+from stormlake.functions.rules import depth_bin, relative_depth_bin, responded
 from stormlake.operators.timeseries import tag_intervals
 from stormlake.plans.rainfall import gauge_samples, gauge_storms
 from stormlake.plans.sites import site_locations
@@ -75,3 +76,28 @@ def storage_use(spark: SparkSession, tables_dir: str) -> DataFrame:
                   .select("ow_uid", F.col("nearest_gage_uid").alias("gage_uid")).where(F.col("gage_uid").isNotNull()))
     storms = gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain")))
     return storage_use_of(levels, ow, well_gauge, storms)
+
+
+def response_of(use: DataFrame, wells: DataFrame, systems: DataFrame) -> DataFrame:
+    """How each well's system responded to each storm.
+
+    ``use`` is the result of :func:`storage_use_of`; ``systems`` holds
+    ``system_id, storm_size_in``, the design storm.  Storms are classed by
+    depth and by depth against the design storm; wells at private sites and
+    systems without a design storm get the last relative class.
+    """
+    design = (wells.select("ow_uid", system_of_site("smp_id").alias("system_id"))
+              .join(systems.select("system_id", "storm_size_in"), "system_id").select("ow_uid", "storm_size_in"))
+    return use.join(design, "ow_uid", "left").select(
+        "ow_uid", "eventdatastart", F.col("eventdepth_in").cast("decimal(8,4)").alias("eventdepth_in"),
+        depth_bin("eventdepth_in").alias("depth_bin"),
+        relative_depth_bin("eventdepth_in", "storm_size_in").alias("relative_bin"),
+        F.col("relative_peak_pct").cast("double").alias("relative_pct"),
+        responded("relative_peak_pct", "eventdepth_in").alias("responded"))
+
+
+def storm_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per well and storm, the storm's size classes and whether storage filled noticeably."""
+    systems = table(spark, tables_dir, "places").where(F.col("place_kind") == "system").select(
+        F.col("place_id").alias("system_id"), "storm_size_in")
+    return response_of(storage_use(spark, tables_dir), table(spark, tables_dir, "wells"), systems)

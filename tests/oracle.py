@@ -14,7 +14,7 @@ import os
 
 import duckdb
 
-TABLES = ["level_lines", "wells", "deployments", "gauge_rain", "radar_rain_raw", "logger_files", "stations",
+TABLES = ["level_lines", "wells", "deployments", "gauge_rain", "radar_rain_raw", "logger_files", "places", "stations",
           "asset_source", "asset_mirror", "work_orders", "parcels", "site_shapes", "events", "orders",
           "lineitem", "customer"]
 

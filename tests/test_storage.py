@@ -55,3 +55,16 @@ def test_complaints_near_systems_is_the_parcel_composition(spark):
     want = {(wo, sys_id, pid): (*near[(sys_id, pid)], 4, 3)
             for wo, pid in lots for (sys_id, p2) in near if p2 == pid}
     assert got == want and got
+
+
+def test_response_classes_storms_against_the_design_storm(spark):
+    start = dt.datetime(2024, 1, 1)
+    use = spark.createDataFrame(
+        [(1, start, Decimal("1.0000"), Decimal("15.00")), (2, start, Decimal("1.2500"), None),
+         (3, start, Decimal("0.9000"), Decimal("40.00")), (4, start, Decimal("3.0000"), Decimal("14.99"))],
+        "ow_uid long, eventdatastart timestamp, eventdepth_in decimal(8,4), relative_peak_pct decimal(9,2)")
+    sites = spark.createDataFrame([(1, "1-1-1"), (2, "1-1-2"), (3, "12345"), (4, "2-1-1")], "ow_uid long, smp_id string")
+    systems = spark.createDataFrame([("1-1", Decimal("1.5000")), ("2-1", None)], "system_id string, storm_size_in decimal(8,4)")
+    got = {r.ow_uid: (r.depth_bin, r.relative_bin, r.relative_pct, r.responded)
+           for r in storage.response_of(use, sites, systems).collect()}
+    assert got == {1: (3, 2, 15.0, True), 2: (3, 2, None, False), 3: (2, 6, 40.0, None), 4: (6, 6, 14.99, False)}
