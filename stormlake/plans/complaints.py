@@ -18,6 +18,7 @@ from stormlake.functions.rules import construction_phase
 from stormlake.functions.text import clean_text
 from stormlake.operators.relational import keep_first, null_safe_equal, stack
 from stormlake.operators.spatial import points_in_shapes
+from stormlake.plans.fieldwork import system_projects
 from stormlake.plans.sites import system_parcel_pairs
 from stormlake.sources.sinks import append_table, read_stored
 from stormlake.sources.tables import table
@@ -136,7 +137,8 @@ def complaints_near_systems(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = extract_complaints(spark, tables_dir)
     lots = match_parcels(found, parcels)
     systems = system_parcel_pairs(table(spark, tables_dir, "site_shapes"), parcels)
-    return near_systems(lots, found, systems)
+    projects = system_projects(table(spark, tables_dir, "places"), table(spark, tables_dir, "projects"))
+    return near_systems(lots, found, systems, projects)
 
 
 def run_complaints_near_systems(spark: SparkSession, work_orders: DataFrame, parcels: DataFrame,

@@ -19,11 +19,15 @@ from stormlake.functions.time import turnaround_days
 from stormlake.operators.changes import insert_missing
 from stormlake.operators.relational import stack
 from stormlake.sources.sinks import append_table, read_stored
+from stormlake.sources.tables import table
 
 POST_CONSTRUCTION = 2
 PRE_CONSTRUCTION = 3
 LONG_TERM = 2
 TEST_TERM = 3
+COMPLETED = ("Construction-Substantially Complete", "Closed")
+TREE = "Stormwater Tree"
+MILESTONES = ("construction_start_date", "pc_ntp_date", "construction_complete_date", "contract_closed_date")
 
 
 def _level_at_sites(deployments: DataFrame, wells: DataFrame) -> DataFrame:
@@ -79,68 +83,135 @@ def post_construction(deployments: DataFrame, wells: DataFrame, system_tests: Da
     return kept.groupBy("smp_id", "system_id").agg(F.count(F.lit(1)).alias("n_deployments"))
 
 
-def monitored_within(deployments: DataFrame, wells: DataFrame, as_of: _dt.date, years: int = 2) -> DataFrame:
-    """Sites with a level deployment active at some point in the ``years`` before ``as_of``."""
-    since = F.add_months(F.lit(as_of), -12 * years)
-    d = _level_at_sites(deployments, wells)
-    live = F.coalesce(F.to_date("collection_dtime"), F.lit(as_of)) >= since
-    return d.where(live & (F.col("day") <= F.lit(as_of))).select(F.col("smp_id").alias("site_id")).distinct()
+def _without(sites: DataFrame, key: str, *others: DataFrame) -> DataFrame:
+    for other in others:
+        sites = sites.join(other.select(key).distinct(), key, "left_anti")
+    return sites
 
 
-def unmonitored(sites: DataFrame, deployments: DataFrame, wells: DataFrame, system_tests: DataFrame,
-                as_of: _dt.date, deny_entry: DataFrame | None = None, pavement_tests: DataFrame | None = None,
-                tree_tests: DataFrame | None = None, planned: DataFrame | None = None,
-                postcon_only: bool = False, exclude_planned: bool = False) -> DataFrame:
-    """Built, maintained sites with no monitoring, system test, deny entry or pavement test in two years.
+def unmonitored(sites: DataFrame, deployments: DataFrame, wells: DataFrame, records: DataFrame, as_of: _dt.date,
+                postcon_only: bool = False, exclude_planned: bool = False, pavement_years: int = 2) -> DataFrame:
+    """Built, maintained sites that nobody has monitored or tested and that are not on the deny list.
 
-    ``sites`` holds ``site_id, system_id, built, maintained, depaving``.
-    Sites in a system with a capture-tested tree are left out.  With
-    ``postcon_only`` only post-construction system tests count; with
-    ``exclude_planned`` sites with planned work are left out too.  Each
-    exclusion is a ``left_anti`` join on the site or the system.
+    ``sites`` comes from :func:`site_register`, ``records`` are the field
+    records.  A level deployment or a test of the system counts whatever its
+    age, a pavement test only in the ``pavement_years`` before ``as_of``.
+    Systems with a tree and a capture test are left out.  With
+    ``postcon_only`` only monitoring and system tests after construction
+    count; with ``exclude_planned`` sites with planned work at the site or
+    its system are left out too.
     """
-    since = F.add_months(F.lit(as_of), -24)
-    s = sites.where((F.col("built") == F.lit(True)) & (F.col("maintained") == F.lit(True))
-                    & ~F.coalesce(F.col("depaving"), F.lit(False)))
-    s = s.join(monitored_within(deployments, wells, as_of), "site_id", "left_anti")
-    tests = system_tests.where((F.to_date("test_date") >= since) & (F.to_date("test_date") <= F.lit(as_of)))
+    tests = system_tests(records)
     if postcon_only:
+        monitored = post_construction(deployments, wells, tests)
         tests = tests.where(F.col("con_phase_lookup_uid") == POST_CONSTRUCTION)
-    s = s.join(tests.select("system_id").distinct(), "system_id", "left_anti")
-    for extra, key in ((deny_entry, "site_id"), (pavement_tests, "site_id"), (tree_tests, "system_id")):
-        if extra is not None:
-            recent = extra.where(F.to_date("test_date") >= since) if "test_date" in extra.columns else extra
-            s = s.join(recent.select(key).distinct(), key, "left_anti")
-    if exclude_planned and planned is not None:
-        s = s.join(planned.select("site_id").distinct(), "site_id", "left_anti")
+    else:
+        monitored = _level_at_sites(deployments, wells)
+    trees = sites.where("is_tree").join(_of_kind(records, "capture").select("system_id"), "system_id", "left_semi")
+    s = _without(sites.where("maintained"), "site_id", monitored.withColumnRenamed("smp_id", "site_id"), _denied(records),
+                 _recent_pavement_tests(records, as_of, pavement_years))
+    s = _without(s, "system_id", tests, trees)
+    if exclude_planned:
+        planned = _of_kind(records, "planned")
+        s = _without(s, "site_id", planned.select(F.col("smp_id").alias("site_id")))
+        s = _without(s, "system_id", planned)
     return s.select("site_id", "system_id", F.lit(postcon_only).alias("postcon_only"),
                     F.lit(exclude_planned).alias("exclude_planned"))
 
 
-def unmonitored_variants(sites, deployments, wells, system_tests, as_of, **tables) -> DataFrame:
-    """The four views of :func:`unmonitored`, one per pair of switches, stacked."""
-    return stack(*[unmonitored(sites, deployments, wells, system_tests, as_of, postcon_only=a, exclude_planned=b,
-                               **tables) for a in (False, True) for b in (False, True)])
+def unmonitored_active(sites: DataFrame, deployments: DataFrame, wells: DataFrame, records: DataFrame,
+                       as_of: _dt.date, pavement_years: int = 2) -> DataFrame:
+    """Completed sites without monitoring; the flag tells whether their system is monitored elsewhere.
 
+    Systems with a test or an inactive component, denied sites, trees in
+    capture-tested systems and sites with a recent pavement test are left out.
+    """
+    monitored = _level_at_sites(deployments, wells)
+    captured = _of_kind(records, "capture").select("system_id").distinct().withColumn("_captured", F.lit(True))
+    elsewhere = monitored.select("system_id").distinct().withColumn("_monitored", F.lit(True))
+    s = _without(sites.where("completed"), "site_id", monitored.withColumnRenamed("smp_id", "site_id"), _denied(records),
+                 _recent_pavement_tests(records, as_of, pavement_years))
+    s = _without(s, "system_id", system_tests(records), _inactive_systems(records)).join(captured, "system_id", "left")
+    return (s.where(~(F.col("is_tree") & F.col("_captured").isNotNull())).join(elsewhere, "system_id", "left")
+            .select("site_id", "system_id", F.col("_monitored").isNotNull().alias("monitored_in_system")))
 
-def unmonitored_active(sites: DataFrame, deployments: DataFrame, wells: DataFrame, as_of: _dt.date,
-                       inactive_components: DataFrame | None = None) -> DataFrame:
-    """Completed sites without monitoring; systems with inactive components are left out.
 
-    ``sites`` holds ``site_id, system_id, completed``.  The flag tells
-    whether another site of the same system is monitored.
-    """
-    mon = monitored_within(deployments, wells, as_of)
-    s = sites.where(F.col("completed") == F.lit(True))
-    if inactive_components is not None:
-        s = s.join(inactive_components.select("system_id").distinct(), "system_id", "left_anti")
-    unmon = s.join(mon, "site_id", "left_anti")
-    mon_systems = (mon.join(sites.select("site_id", "system_id"), "site_id").select("system_id").distinct()
-                   .withColumn("monitored_in_system", F.lit(True)))
-    return (unmon.join(mon_systems, "system_id", "left")
-            .select("site_id", "system_id",
-                    F.coalesce(F.col("monitored_in_system"), F.lit(False)).alias("monitored_in_system")))
+# ---------------------------------------------------------------- registers behind the views
+
+def _of_kind(records: DataFrame, kind: str) -> DataFrame:
+    return records.where(F.col("record_kind") == kind)
+
+
+def system_tests(records: DataFrame) -> DataFrame:
+    """Tests of whole systems with a known water volume."""
+    return _of_kind(records, "srt").select("system_id", "test_date", "con_phase_lookup_uid")
+
+
+def _denied(records: DataFrame) -> DataFrame:
+    return _of_kind(records, "deny").select(F.col("smp_id").alias("site_id"))
+
+
+def _recent_pavement_tests(records: DataFrame, as_of: _dt.date, years: int) -> DataFrame:
+    since = F.add_months(F.lit(as_of), -12 * years)
+    return _of_kind(records, "pavement").where(F.col("test_date") > since).select(F.col("smp_id").alias("site_id"))
+
+
+def _inactive_systems(records: DataFrame) -> DataFrame:
+    """Systems with a component out of service or a plugged inlet; an unknown status counts as active."""
+    off = (F.col("lifecycle_status") != "ACT") | ((F.col("component_kind") == "inlet") & (F.col("plug_status") != "ONLINE"))
+    return _of_kind(records, "component").where(F.coalesce(off, F.lit(False))).select(
+        F.regexp_extract(F.trim("component_id"), r"^(\d+-\d+)-\d+-\d+$", 1).alias("system_id"))
+
+
+def site_register(places: DataFrame) -> DataFrame:
+    """Built public sites of a known type, depaving aside: ``site_id, system_id, maintained, completed, is_tree``."""
+    return (places.where((F.col("place_kind") == "site") & F.col("not_built_retired").isNull() & (F.col("smp_type") != "Depaving"))
+            .select(F.col("place_id").alias("site_id"), system_of_site("place_id").alias("system_id"), "maintained",
+                    F.col("project_status").isin(*COMPLETED).alias("completed"), (F.col("smp_type") == TREE).alias("is_tree")))
+
+
+def system_projects(places: DataFrame, projects: DataFrame) -> DataFrame:
+    """Milestone dates per public system; where its sites have several projects, those of the lowest project id."""
+    sites = places.where(F.col("place_kind") == "site").select(system_of_site("place_id").alias("system_id"), "project_id")
+    return (sites.where("system_id IS NOT NULL").join(projects.select("project_id", *MILESTONES), "project_id")
+            .groupBy("system_id").agg(F.min_by(F.struct(*MILESTONES), "project_id").alias("_p")).select("system_id", "_p.*"))
+
+
+# ---------------------------------------------------------------- jobs over a tables folder
+
+def _last_day(deployments: DataFrame) -> _dt.date:
+    """Day of the newest deployment, taken as the day of the report."""
+    return deployments.agg(F.to_date(F.max("deployment_dtime"))).first()[0] or _dt.date.today()
+
+
+def deployment_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Construction phase of each public deployment, with the rule that decided it."""
+    d, w, places, records, projects = (table(spark, tables_dir, t) for t in
+                                       ("deployments", "wells", "places", "field_records", "projects"))
+    return phases(d, w, system_tests(records), system_projects(places, projects))
+
+
+def post_construction_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites with level monitoring after construction."""
+    d, w, records = (table(spark, tables_dir, t) for t in ("deployments", "wells", "field_records"))
+    return post_construction(d, w, system_tests(records))
+
+
+def unmonitored_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites still to be monitored, once for each pair of switches of :func:`unmonitored`."""
+    d, w, places, records = (table(spark, tables_dir, t) for t in ("deployments", "wells", "places", "field_records"))
+    sites, as_of = site_register(places), _last_day(d)
+    return stack(*[unmonitored(sites, d, w, records, as_of, postcon_only=a, exclude_planned=b)
+                   for a in (False, True) for b in (False, True)])
+
+
+def unmonitored_active_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed sites still to be monitored."""
+    d, w, places, records = (table(spark, tables_dir, t) for t in ("deployments", "wells", "places", "field_records"))
+    return unmonitored_active(site_register(places), d, w, records, _last_day(d))
+
 
+# ---------------------------------------------------------------- loggers, tests and names
 
 def inventory(sensors: DataFrame, deployments: DataFrame, wells: DataFrame) -> DataFrame:
     """Each logger with model, status, two issues and the well of its open deployment.

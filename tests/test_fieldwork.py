@@ -38,3 +38,34 @@ def test_construction_phase_by_dates_tests_and_term(spark):
     got = {r.deployment_uid: (r.con_phase_lookup_uid, r.rule)
            for r in fieldwork.phases(deps, wells, tests, projects).collect()}
     assert got == {1: (2, "project_dates"), 2: (2, "long_term"), 3: (3, "project_dates"), 4: (1, "system_test")}
+
+
+def test_each_exclusion_and_switch_of_the_unmonitored_sites(spark):
+    day, old = dt.date(2024, 6, 1), dt.date(2020, 6, 1)
+    kinds = {i: "Stormwater Tree" if i == 5 else "Depaving" if i == 8 else "Basin" for i in range(1, 14)}
+    sites = fieldwork.site_register(spark.createDataFrame(
+        [(f"{i}-1-1", "site", None, kind, "Closed", True) for i, kind in kinds.items()] + [("14-1-1", "site", "Retired", "Basin", "Closed", True)],
+        "place_id string, place_kind string, not_built_retired string, smp_type string, project_status string, maintained boolean"))
+    wells = spark.createDataFrame([(1, "1-1-1"), (2, "2-1-1"), (3, "13-1-2")], "ow_uid long, smp_id string")
+    deployments = spark.createDataFrame([(u, u, 1, dt.datetime(2024, 6, 1, 9)) for u in (1, 2, 3)],
+                                        "deployment_uid long, ow_uid long, sensor_purpose int, deployment_dtime timestamp_ntz")
+    records = spark.createDataFrame(
+        [("srt", None, "2-1", day, 1, None), ("srt", None, "3-1", old, 2, None), ("deny", "4-1-1", None, None, None, None),
+         ("capture", None, "5-1", old, 2, None), ("capture", None, "6-1", old, 2, None), ("pavement", "7-1-1", None, day, 2, None),
+         ("pavement", "9-1-1", None, old, 2, None), ("planned", "10-1-1", None, None, None, None),
+         ("planned", None, "11-1", None, None, None), ("component", None, None, None, None, " 12-1-1-4")],
+        "record_kind string, smp_id string, system_id string, test_date date, con_phase_lookup_uid int, component_id string") \
+        .selectExpr("*", "'structure' AS component_kind", "'REM' AS lifecycle_status", "CAST(NULL AS string) AS plug_status")
+
+    def left(df):
+        return sorted(int(r.site_id.split("-")[0]) for r in df.collect())
+
+    def run(**switches):
+        return left(fieldwork.unmonitored(sites, deployments, wells, records, day, **switches))
+
+    assert run() == [6, 9, 10, 11, 12, 13]
+    assert run(exclude_planned=True) == [6, 9, 12, 13]
+    assert run(postcon_only=True) == [2, 6, 9, 10, 11, 12, 13]
+    active = fieldwork.unmonitored_active(sites, deployments, wells, records, day)
+    assert left(active) == [6, 9, 10, 11, 13]
+    assert left(active.where("monitored_in_system")) == [13]

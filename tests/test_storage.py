@@ -44,7 +44,7 @@ def test_storage_use_matches_a_python_pass(spark):
 
 
 def test_complaints_near_systems_is_the_parcel_composition(spark):
-    from stormlake.plans import complaints
+    from stormlake.plans import complaints, fieldwork
 
     d = data_dir("odd")
     got = {(r.workorder_id, r.system_id, r.parcel_id): (r.parcel_ft, r.building_ft, r.phase, r.status)
@@ -52,7 +52,19 @@ def test_complaints_near_systems_is_the_parcel_composition(spark):
     lots = {(r.workorder_id, r.parcel_id) for r in complaints.complaint_parcels(spark, d).collect()}
     near = {(r.system_id, r.parcel_id): (r.parcel_ft, r.building_ft)
             for r in sites.system_parcel_distances(spark, d).collect()}
-    want = {(wo, sys_id, pid): (*near[(sys_id, pid)], 4, 3)
+    projects = {r.system_id: r for r in fieldwork.system_projects(
+        spark.read.parquet(f"{d}/places.parquet"), spark.read.parquet(f"{d}/projects.parquet")).collect()}
+    day = {r.workorder_id: r.wo_date for r in complaints.extract_complaints(spark, d).collect()}
+
+    def phase(wo, sys_id):
+        p = projects.get(sys_id)
+        first = p and (p.construction_start_date or p.pc_ntp_date)
+        last = p and (p.construction_complete_date or p.contract_closed_date)
+        if not first or not last:
+            return 4, 3
+        return (1, 3) if first <= day[wo] <= last else (3, 2) if day[wo] < first else (2, 3)
+
+    want = {(wo, sys_id, pid): (*near[(sys_id, pid)], *phase(wo, sys_id))
             for wo, pid in lots for (sys_id, p2) in near if p2 == pid}
     assert got == want and got
 
