@@ -211,6 +211,42 @@ def unmonitored_active_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unmonitored_active(site_register(places), d, w, records, _last_day(d))
 
 
+def sensor_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logger of the inventory with its current well."""
+    d, w, records = (table(spark, tables_dir, t) for t in ("deployments", "wells", "field_records"))
+    sensors = _of_kind(records, "logger").select(
+        F.col("record_uid").alias("inventory_sensors_uid"), F.col("sensor_model").alias("model"),
+        F.col("sensor_status").alias("status"), "issue_one", "issue_two")
+    return inventory(sensors, d, w)
+
+
+def latest_inlet_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest capture-efficiency test of each inlet."""
+    tests = _of_kind(table(spark, tables_dir, "field_records"), "capture").select(
+        F.col("record_uid").alias("capture_efficiency_uid"), "component_id", "test_date", "low_flow_efficiency_pct")
+    return latest_per_key(tests, "component_id", "test_date", "capture_efficiency_uid")
+
+
+def infiltration_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later trials of each pavement test beside its first, with the mean rate per site, project and date."""
+    records, places = table(spark, tables_dir, "field_records"), table(spark, tables_dir, "places")
+    sites = places.where(F.col("place_kind") != "system").select(F.col("place_id").alias("smp_id"), F.col("project_id").alias("project"))
+    tests = _of_kind(records, "pavement").select(F.col("record_uid").alias("test_uid"), "smp_id", "test_date", "prewet_rate_inhr")
+    trials = _of_kind(records, "trial").select(F.col("pavement_uid").alias("test_uid"), F.col("record_uid").alias("results_uid"), "rate_inhr")
+    return widen_trials(tests.join(sites, "smp_id", "left"), trials)
+
+
+def project_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name per public and private site."""
+    places, projects = table(spark, tables_dir, "places"), table(spark, tables_dir, "projects")
+    sites = places.where(F.col("place_kind") != "system").select(
+        F.col("place_id").alias("site_id"), "project_id", "place_kind", F.col("project_name").alias("own_name"))
+    named = sites.join(projects.select("project_id", "project_name", "custom_name"), "project_id", "left") \
+        .withColumn("name", F.coalesce("own_name", "project_name"))
+    return name_list(named.where("place_kind = 'site'"), named.where("place_kind = 'private'"),
+                     named.where("custom_name IS NOT NULL").select("site_id", F.col("custom_name").alias("name")))
+
+
 # ---------------------------------------------------------------- loggers, tests and names
 
 def inventory(sensors: DataFrame, deployments: DataFrame, wells: DataFrame) -> DataFrame:
@@ -261,9 +297,9 @@ def widen_trials(tests: DataFrame, results: DataFrame) -> DataFrame:
     mean2 = (F.col("first_rate_inhr") + F.col("trial_rate_inhr")) / 2
     rate = F.coalesce(F.col("prewet_rate_inhr"), mean2, F.col("first_rate_inhr"))
     out = j.withColumn("rate_inhr", F.round(rate, 4).cast("decimal(8,4)"))
-    means = out.groupBy("smp_id", "project", "test_date").agg(
-        F.round(F.avg("rate_inhr"), 4).cast("decimal(8,4)").alias("site_mean_rate_inhr"))
-    return out.join(means, ["smp_id", "project", "test_date"], "left").select(
+    visit = Window.partitionBy("smp_id", "project", "test_date")
+    mean = F.round(F.avg("rate_inhr").over(visit), 4).cast("decimal(8,4)")
+    return out.withColumn("site_mean_rate_inhr", mean).select(
         "test_uid", "smp_id", "project", "test_date", "trial", "first_rate_inhr", "trial_rate_inhr",
         "prewet_rate_inhr", "rate_inhr", "site_mean_rate_inhr")
 
