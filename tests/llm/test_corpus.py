@@ -153,6 +153,13 @@ def test_bpe_round_trip_equals_the_library(docs, texts):
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
 
 
+def test_decoding_of_null_and_empty_ids(spark):
+    ranks = {b"a": 0, b"bc": 1}
+    rows = spark.createDataFrame([(1, [0, 1]), (2, None), (3, []), (4, [1])], "doc_id long, ids array<int>").coalesce(1)
+    got = {r.doc_id: r.decoded for r in byte_bpe.decode(rows, ranks).collect()}
+    assert got == {1: b"abc", 2: None, 3: b"", 4: b"bc"}
+
+
 def test_stitched_pieces_encode_like_the_whole_text():
     import tiktoken
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
