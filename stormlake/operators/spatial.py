@@ -82,16 +82,17 @@ def shape_distance_sql(a: str, b: str) -> str:
     """Exact minimum distance between two shapes; 0 when they touch, cross or one holds the other.
 
     Holes are not part of a shape, so a shape lying in another's hole is at
-    the distance of the hole's boundary.
+    the distance of the hole's boundary.  Edges and vertices are built once
+    per pair and bound to ``g``, not once per vertex that is compared.
     """
-    ea, eb = _edges(a), _edges(b)
-    va, vb = _vertices(a), _vertices(b)
-    crossing = f"exists({ea}, e -> exists({eb}, f -> {_proper_cross('e', 'f')}))"
-    a_in_b = f"exists({va}, v -> {point_in_shape_sql('v.x', 'v.y', _part_edges(b))})"
-    b_in_a = f"exists({vb}, v -> {point_in_shape_sql('v.x', 'v.y', _part_edges(a))})"
-    d_ab = f"array_min(transform({va}, v -> array_min(transform({eb}, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
-    d_ba = f"array_min(transform({vb}, v -> array_min(transform({ea}, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
-    return f"(CASE WHEN {crossing} OR {a_in_b} OR {b_in_a} THEN 0D ELSE least({d_ab}, {d_ba}) END)"
+    bound = ", ".join(f"'p{i}', {_part_edges(s)}, 'e{i}', {_edges(s)}, 'v{i}', {_vertices(s)}" for i, s in (("a", a), ("b", b)))
+    crossing = f"exists(g.ea, e -> exists(g.eb, f -> {_proper_cross('e', 'f')}))"
+    a_in_b = f"exists(g.va, v -> {point_in_shape_sql('v.x', 'v.y', 'g.pb')})"
+    b_in_a = f"exists(g.vb, v -> {point_in_shape_sql('v.x', 'v.y', 'g.pa')})"
+    d_ab = f"array_min(transform(g.va, v -> array_min(transform(g.eb, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
+    d_ba = f"array_min(transform(g.vb, v -> array_min(transform(g.ea, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
+    distance = f"CASE WHEN {crossing} OR {a_in_b} OR {b_in_a} THEN 0D ELSE least({d_ab}, {d_ba}) END"
+    return f"(transform(array(named_struct({bound})), g -> {distance})[0])"
 
 
 def shape_moments(shape: str) -> Column:

@@ -214,19 +214,43 @@ def tag_intervals(points: DataFrame, intervals: DataFrame, key: str, ts: str, st
     return joined.select(*[p[c] for c in points.columns], *[iv["_iv_" + c].alias(c) for c in keep])
 
 
-def fill_down(df: DataFrame, keys, order, col: str, out: str | None = None) -> DataFrame:
+def _with_blocks(df: DataFrame, keys: list[str], order: str, value: Column, carry: Column, size: int) -> DataFrame:
+    """Adds block ``_ob`` and ``_carry``, what ``carry`` makes of the ``value`` of the earlier blocks of the same keys.
+
+    ``order`` is an instant or a whole number; a block spans ``size`` seconds or numbers.
+    """
+    d = df.withColumn("_ob", F.floor(F.col(order).cast("long") / size))
+    blocks = d.groupBy(*keys, "_ob").agg(value.alias("_v")).withColumn("_carry", carry.over(Window.partitionBy(*keys).orderBy("_ob")
+                                                                       .rowsBetween(Window.unboundedPreceding, -1)))
+    blocks = blocks.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_ob").alias("_kb"), "_carry")
+    same = d["_ob"].eqNullSafe(blocks["_kb"])
+    for i, k in enumerate(keys):
+        same &= d[k].eqNullSafe(blocks[f"_k{i}"])
+    return d.join(blocks, same).select(*[d[c] for c in d.columns], "_carry")
+
+
+def fill_down(df: DataFrame, keys, order: str, col: str, out: str | None = None, block: int = DAY_SECONDS) -> DataFrame:
     """Carry the last non-NULL value of ``col`` forward in ``order`` within ``keys``."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out or col, F.last(col, ignorenulls=True).over(w))
+    keys = _cols(keys)
+    latest = F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col(order)))
+    d = _with_blocks(df, keys, order, latest, F.last("_v", ignorenulls=True), block)
+    w = Window.partitionBy(*keys, "_ob").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return d.withColumn(out or col, F.coalesce(F.last(col, ignorenulls=True).over(w), "_carry")).drop("_ob", "_carry")
 
 
-def relative_to_first(df: DataFrame, keys, order, col: str, out: str) -> DataFrame:
+def relative_to_first(df: DataFrame, keys, order: str, col: str, out: str) -> DataFrame:
     """``col`` minus the first value of its group in ``order``."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.col(col) - F.first(col).over(w))
+    keys = _cols(keys)
+    first = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.min_by(col, order).alias("_first"))
+    same = F.lit(True)
+    for i, k in enumerate(keys):
+        same &= df[k].eqNullSafe(first[f"_k{i}"])
+    return df.join(first, same).select(*[df[c] for c in df.columns], (df[col] - F.col("_first")).alias(out))
 
 
-def previous_value(df: DataFrame, keys, order, col: str, out: str) -> DataFrame:
+def previous_value(df: DataFrame, keys, order: str, col: str, out: str, block: int = DAY_SECONDS) -> DataFrame:
     """Value of ``col`` on the previous row of the same keys in ``order``."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
-    return df.withColumn(out, F.lag(col).over(w))
+    keys = _cols(keys)
+    d = _with_blocks(df, keys, order, F.max_by(col, order), F.last("_v"), block)
+    w = Window.partitionBy(*keys, "_ob").orderBy(order)
+    return d.withColumn(out, F.when(F.row_number().over(w) == 1, F.col("_carry")).otherwise(F.lag(col).over(w))).drop("_ob", "_carry")

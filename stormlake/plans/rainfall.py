@@ -26,7 +26,8 @@ from stormlake.operators.quality import promote_if_valid
 from stormlake.operators.spatial import nearest
 from stormlake.operators.timeseries import (BUCKET, after_marks, detect_storms, high_water_marks, keep_first,
                                             tag_intervals, time_bucket, withhold_latest)
-from stormlake.sources.sinks import append_table, log_run, month_of, read_stored, update_marks
+from stormlake.session import cut_lineage
+from stormlake.sources.sinks import append_table, log_run, month_of, not_stored, read_stored, update_marks
 from stormlake.sources.tables import table
 
 GAGE = "gage_uid"
@@ -311,16 +312,15 @@ def run_rainfall_load(spark: SparkSession, feed: DataFrame, store_dir: str, run_
     marks updated; then the stored samples after each gauge's last stored
     storm are cut into storms and all but the newest per gauge are appended.
     The storm step reads only the months from the earliest resume point on.
-    A second run with the same feed appends nothing.  Returns the per-gauge
-    write counts.
+    A second run with the same feed appends nothing, also when the first one
+    stopped before its marks were stored.  Returns the per-gauge write counts.
     """
     store = store_dir.rstrip("/")
     marks = read_stored(spark, f"{store}/gage_marks", f"{GAGE} bigint, last_dtime timestamp")
-    fresh = gauge_samples(after_marks(feed, marks, GAGE, "dtime"))
-    sample_counts = append_table(fresh.withColumn("month", month_of("dtime")), f"{store}/gage_rain",
-                                 count_by=[GAGE], partition_by=["month"], latest="dtime")
-    update_marks(spark, f"{store}/gage_marks", sample_counts, GAGE)
-    sample_counts = sample_counts.select(GAGE, "records")
+    fresh = cut_lineage(gauge_samples(after_marks(feed, marks, GAGE, "dtime")).withColumn("month", month_of("dtime")))
+    sample_counts = append_table(not_stored(fresh, f"{store}/gage_rain", GAGE), f"{store}/gage_rain",
+                                 count_by=[GAGE], partition_by=["month"])
+    update_marks(spark, f"{store}/gage_marks", fresh, GAGE)
     log_run(spark, f"{store}/log", run_id, "rainfall", milestones=[(1, 0, "samples appended")],
             writes=sample_counts.withColumn("type", F.lit("gage_rain")), write_type_col="type", as_of=as_of)
 

@@ -23,8 +23,8 @@ from stormlake.operators.relational import assign_keys, symmetric_difference
 from stormlake.operators.timeseries import after_marks, high_water_marks, keep_first
 from stormlake.session import cut_lineage, scratch_path
 from stormlake.sources.exports import export_file_ids, parse_well_lines
-from stormlake.sources.sinks import (append_table, export_csv, log_run, month_of, read_stored, refresh_table,
-                                    update_marks)
+from stormlake.sources.sinks import (append_table, export_csv, log_run, month_of, not_stored, read_stored,
+                                    refresh_table, update_marks)
 from stormlake.sources.tables import table
 
 WELL = "ow_uid"
@@ -324,17 +324,17 @@ def run_well_load(spark: SparkSession, lines: DataFrame, wells: DataFrame, store
     fresh = cut_lineage(well_readings(lines, wells, marks=marks))
     counts, new_days = {}, []
     for series in ("level", "groundwater"):
-        rows = fresh.where(F.col("series") == series)
-        written = append_table(rows.withColumn("month", month_of("dtime")), f"{store}/{series}",
-                               count_by=[WELL], partition_by=["month"], latest="dtime")
-        update_marks(spark, f"{store}/{series}_marks", written, WELL)
-        counts[series] = written.select(WELL, "records")
+        rows = fresh.where(F.col("series") == series).withColumn("month", month_of("dtime"))
+        counts[series] = append_table(not_stored(rows, f"{store}/{series}", WELL), f"{store}/{series}",
+                                      count_by=[WELL], partition_by=["month"])
         new_days.append(coverage(rows))
         log_run(spark, f"{store}/log", run_id, "wells", milestones=[(1, 0, f"{series} appended")],
                 writes=counts[series].withColumn("type", F.lit(series)), write_type_col="type", as_of=as_of)
     stored_days = read_stored(spark, f"{store}/coverage", f"{WELL} bigint, day date, fiscal_quarter string")
     covered = refresh_table(stored_days.unionByName(new_days[0]).unionByName(new_days[1]).distinct(),
                             f"{store}/coverage")
+    for series in ("level", "groundwater"):  # last, so that a run that stops before is made up for in full
+        update_marks(spark, f"{store}/{series}_marks", fresh.where(F.col("series") == series), WELL)
     if deployments is not None:
         refresh_table(gap_report(deployments, covered), f"{store}/gaps")
     log_run(spark, f"{store}/log", run_id, "wells", milestones=[(2, 0, "coverage refreshed")], as_of=as_of)

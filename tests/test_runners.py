@@ -176,3 +176,20 @@ def test_storm_recut_reads_only_recent_months(spark, scratch):
     months = {r.month for r in spark.read.parquet(f"{scratch}/gage_rain").select("month").distinct().collect()}
     read = {r.m for r in recut.select(F.date_format("dtime", "yyyy-MM").alias("m")).distinct().collect()}
     assert len(months) > 1 and read < months
+
+
+def test_a_load_that_stopped_before_its_marks_is_made_up_for(spark, scratch):
+    d = data_dir("sf0.001")
+    feed = spark.read.parquet(f"{d}/gauge_rain.parquet")
+    lines, w = spark.read.parquet(f"{d}/level_lines.parquet"), spark.read.parquet(f"{d}/wells.parquet")
+    samples, readings = rainfall.new_gauge_samples(feed), wells.well_readings(lines, w).where("series = 'level'")
+    # A part of the rows is stored and no mark, as after a stop between the two writes.
+    for rows, name in ((samples, "gage_rain"), (readings, "level")):
+        rows.where("pmod(hash(dtime), 3) > 0").withColumn("month", F.date_format("dtime", "yyyy-MM")) \
+            .write.partitionBy("month").parquet(f"{scratch}/{name}")
+    rainfall.run_rainfall_load(spark, feed, scratch, "run2", DAY)
+    wells.run_well_load(spark, lines, w, scratch, "run2", DAY)
+    for rows, name in ((samples, "gage_rain"), (readings, "level")):
+        stored = _read(spark, f"{scratch}/{name}").select(rows.columns)
+        assert stored.count() == rows.count() and stored.exceptAll(rows).count() == 0
+    assert _read(spark, f"{scratch}/gage_marks").count() == samples.select("gage_uid").distinct().count()

@@ -92,3 +92,23 @@ def test_fill_down_relative_to_first_previous_value_and_duplicate_flags(spark):
     dup = spark.createDataFrame([(1, 5), (1, 3), (2, 1)], "k long, o long")
     flags = sorted((r.k, r.o, r.is_duplicate) for r in flag_duplicates(dup, "k", "o").collect())
     assert flags == [(1, 3, False), (1, 5, True), (2, 1, False)]
+
+
+def test_values_carried_over_blocks_match_a_sequential_scan(spark):
+    from stormlake.operators.timeseries import fill_down, previous_value, relative_to_first
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice([None, 1, 1, 2]), i, rnd.choice([None, None, rnd.randint(0, 99)])) for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, o long, v long")
+    filled = {r.o: r.f for r in fill_down(df, "k", "o", "v", "f", block=16).collect()}
+    before = {r.o: r.p for r in previous_value(df, "k", "o", "v", "p", block=16).collect()}
+    rise = {r.o: r.d for r in relative_to_first(df, "k", "o", "v", "d").collect()}
+    seen, last, first = {}, {}, {}
+    for k, o, v in rows:
+        assert before[o] == seen.get(k)
+        seen[k] = v
+        last[k] = last.get(k) if v is None else v
+        assert filled[o] == last[k]
+        first.setdefault(k, v)
+        assert rise[o] == (None if v is None or first[k] is None else v - first[k])
+    assert len(filled) == len(before) == len(rise) == 600
