@@ -106,8 +106,8 @@ def construction_phase(day, start, notice, complete, closed) -> Column:
 
 
 def display_name(site_name, project_name, title, work_number) -> Column:
-    """Site name, else project name, else title plus work number (NULL if either is NULL)."""
-    return F.coalesce(_c(site_name), _c(project_name), F.concat(_c(title), F.lit(" "), _c(work_number)))
+    """Site name, else project name, else the title with its work number (NULL if either is NULL)."""
+    return F.coalesce(_c(site_name), _c(project_name), F.concat(_c(title), F.lit(" (WN "), _c(work_number), F.lit(")")))
 
 
 def register_sql_functions(spark: SparkSession) -> None:

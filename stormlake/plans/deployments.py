@@ -57,30 +57,13 @@ def full_view(deployments: DataFrame, wells: DataFrame) -> DataFrame:
                     "deployment_dtime", "collection_dtime", prev.alias("previous_download_error"))
 
 
-def level_deployments(full: DataFrame, with_baro: bool = False) -> DataFrame:
-    """Short, long, 'NA' or unknown-term deployments of level loggers (and baro loggers when asked).
+def of_level_loggers(full: DataFrame, with_baro: bool = False) -> DataFrame:
+    """Short, long or unknown-term deployments of level loggers (and baro loggers when asked).
 
     ``full`` is the labelled view of :func:`full_view`.
     """
-    term_ok = F.col("term").isNull() | F.col("term").isin("Short", "Long", "NA")
     types = ["LEVEL", "BARO"] if with_baro else ["LEVEL"]
-    return full.where(term_ok & F.col("type").isin(*types))
-
-
-def collected_deployments(full: DataFrame) -> DataFrame:
-    """Deployments that have been collected, latest collection first (NULL order stated)."""
-    return full.where(F.col("collection_dtime").isNotNull()).orderBy(
-        F.col("collection_dtime").desc_nulls_first(), F.col("deployment_uid").asc_nulls_last())
-
-
-def planned_deployments(planned: DataFrame, wells: DataFrame) -> DataFrame:
-    """Planned deployments with their well and priority, most urgent first.
-
-    ``planned`` holds ``ow_uid, priority`` (smaller is more urgent) and
-    whatever else the plan records.
-    """
-    return (planned.join(wells.select("ow_uid", "smp_id", "ow_suffix"), "ow_uid", "left")
-            .orderBy(F.col("priority").asc_nulls_last(), F.col("ow_uid").asc_nulls_last()))
+    return full.where((F.col("term").isNull() | F.col("term").isin("Short", "Long")) & F.col("type").isin(*types))
 
 
 def memory_calendar(deployments: DataFrame, wells: DataFrame) -> DataFrame:
@@ -167,6 +150,16 @@ def deployment_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_view(*_tables(spark, tables_dir))
 
 
+def level_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled deployments of level loggers, tests aside."""
+    return of_level_loggers(full_view(*_tables(spark, tables_dir)))
+
+
+def collected_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled deployments whose logger has been collected."""
+    return full_view(*_tables(spark, tables_dir)).where("collection_dtime IS NOT NULL")
+
+
 def collection_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Memory-full dates of active deployments."""
     return memory_calendar(*_tables(spark, tables_dir))
@@ -209,6 +202,10 @@ SELECT d.deployment_uid, d.ow_uid, w.smp_id, w.ow_suffix,
                                      ORDER BY d.deployment_dtime, d.deployment_uid) END AS previous_download_error
 FROM deployments d LEFT JOIN wells w USING (ow_uid)
 """
+LEVEL_DEPLOYMENTS_SQL = f"""
+SELECT * FROM ({DEPLOYMENT_FULL_SQL}) WHERE type = 'LEVEL' AND (term IS NULL OR term <> 'SRT')
+"""
+COLLECTED_DEPLOYMENTS_SQL = f"SELECT * FROM ({DEPLOYMENT_FULL_SQL}) WHERE collection_dtime IS NOT NULL"
 COLLECTION_CALENDAR_SQL = """
 SELECT d.deployment_uid, d.ow_uid, w.smp_id, d.deployment_dtime,
        CASE WHEN d.long_term_lookup_uid = 3 THEN d.deployment_dtime + INTERVAL 5 DAY

@@ -313,32 +313,112 @@ def name_list(public: DataFrame, private: DataFrame, custom: DataFrame) -> DataF
             .select("site_id", F.coalesce("_custom", "name").alias("name"), "is_public").distinct())
 
 
-TEST_KINDS = ["pavement", "capture", "investigation", "srt", "inlet"]
+TEST_KINDS = ("pavement", "capture", "investigation", "srt", "inlet")
+PHASE_LABELS = {1: "Construction", 2: "Post-Construction", 3: "Pre-Construction", 4: "Unknown"}
 
 
-def completed_tests(tests: DataFrame, names: DataFrame) -> DataFrame:
-    """Completed field tests with kind, display name, ownership and turnaround days.
+def place_names(places: DataFrame, projects: DataFrame) -> DataFrame:
+    """``place_id, place_name`` of sites and systems; a custom name wins.
 
-    ``tests`` holds ``test_uid, kind, smp_id, test_date, summary_date,
-    status, project_name, title, work_number``; ``names`` the site names.
+    A system takes the name of its sites' lowest project id.
     """
-    t = tests.where(F.col("status") == "completed").join(
-        names.select(F.col("site_id").alias("smp_id"), F.col("name").alias("site_name"), "is_public"), "smp_id", "left")
-    return t.select("test_uid", "kind", "smp_id",
-                    display_name("site_name", "project_name", "title", "work_number").alias("display_name"),
-                    "is_public", "test_date", "summary_date",
-                    turnaround_days("test_date", "summary_date").alias("turnaround_days")).distinct()
+    own = projects.select("project_id", "custom_name", F.col("project_name").alias("_registered"))
+    sites = places.where(F.col("place_kind") != "system").join(own, "project_id", "left").select(
+        "place_id", "place_kind", "system_id", "project_id", F.coalesce("custom_name", "project_name", "_registered").alias("place_name"))
+    systems = (sites.where("place_kind = 'site' AND place_name IS NOT NULL").groupBy(F.col("system_id").alias("place_id"))
+               .agg(F.min_by("place_name", F.struct("project_id", "place_id")).alias("place_name")))
+    return sites.select("place_id", "place_name").unionByName(systems)
 
 
-def planned_tests(tests: DataFrame, storage: DataFrame) -> DataFrame:
-    """Planned field tests with priority; system tests add storage volume per inch of storm.
+def named_work(records: DataFrame, places: DataFrame, projects: DataFrame) -> DataFrame:
+    """Field records with the place they belong to, its display name and ownership, and the phase label.
 
-    ``storage`` holds ``smp_id, storage_volume_ft3, footprint_sqft``; the
-    volume per inch of storm is footprint / 12, NULL without a footprint.
+    The place is the site, else the system.  Records without either are named by their own site
+    name or by the project of their work number.
     """
-    first = Window.partitionBy("kind", "smp_id").orderBy("test_date", "test_uid")
-    t = (tests.where(F.col("status") == "planned").withColumn("_rn", F.row_number().over(first))
-         .where("_rn = 1").drop("_rn").join(storage, "smp_id", "left"))
-    per_inch = F.when(F.col("kind") == "srt", F.try_divide(F.col("footprint_sqft"), F.lit(12)))
-    return t.select("test_uid", "kind", "smp_id", "test_date", "priority", "storage_volume_ft3",
-                    per_inch.alias("volume_per_inch_ft3"))
+    titles = projects.where("work_number IS NOT NULL").groupBy("work_number").agg(F.min_by("project_title", "project_id").alias("_title"))
+    r = records.withColumn("place_id", F.coalesce("smp_id", "system_id"))
+    r = r.join(place_names(places, projects), "place_id", "left").join(titles, "work_number", "left")
+    phase = F.coalesce(*[F.when(F.col("con_phase_lookup_uid") == k, F.lit(v)) for k, v in PHASE_LABELS.items()])
+    return (r.withColumn("display_name", display_name("site_name", "place_name", "_title", "work_number"))
+            .withColumn("is_public", F.col("place_id").rlike(r"^\d+-\d+(-\d+)?$")).withColumn("phase", phase))
+
+
+def completed_tests(records: DataFrame, places: DataFrame, projects: DataFrame) -> DataFrame:
+    """Completed field tests with kind, place, name, ownership, phase and days from test to summary."""
+    done = named_work(records.where(F.col("record_kind").isin(*TEST_KINDS)), places, projects)
+    return done.select(F.col("record_uid").alias("test_uid"), F.col("record_kind").alias("kind"), "place_id", "display_name", "is_public",
+                       "phase", "test_date", "summary_date", turnaround_days("test_date", "summary_date").alias("turnaround_days"))
+
+
+def planned_work(records: DataFrame, places: DataFrame, projects: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Planned work of the given kinds with its place, name, phase and priority."""
+    planned = _of_kind(records, "planned").where(F.col("work_kind").isin(*kinds))
+    return named_work(planned, places, projects).select(
+        F.col("record_uid").alias("planned_uid"), F.col("work_kind").alias("kind"), "place_id", "display_name", "is_public", "phase", "priority")
+
+
+def planned_tests(records: DataFrame, places: DataFrame, projects: DataFrame) -> DataFrame:
+    """Planned field tests; system tests add the storage volume of their system per inch of its design storm.
+
+    The volume is NULL without a design storm.
+    """
+    per_inch = F.try_divide(F.col("storage_volume_ft3"), F.col("storm_size_in"))
+    designs = places.where("place_kind = 'system'").select("place_id", F.round(per_inch, 4).cast("decimal(12,4)").alias("_per_inch"))
+    return (planned_work(records, places, projects, TEST_KINDS).join(designs, "place_id", "left")
+            .withColumn("volume_per_inch_ft3", F.when(F.col("kind") == "srt", F.col("_per_inch")))
+            .select("planned_uid", "kind", "place_id", "display_name", "is_public", "phase", "priority", "volume_per_inch_ft3"))
+
+
+def _work_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [table(spark, tables_dir, t) for t in ("field_records", "places", "projects")]
+
+
+def field_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed field tests of all five kinds."""
+    return completed_tests(*_work_tables(spark, tables_dir))
+
+
+def planned_field_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned field tests of all five kinds."""
+    return planned_tests(*_work_tables(spark, tables_dir))
+
+
+def planned_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned logger deployments with their site and priority."""
+    return planned_work(*_work_tables(spark, tables_dir), kinds=("deployment",))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NAMED_WORK_SQL = r"""
+WITH site AS (SELECT pl.*, coalesce(pr.custom_name, pl.project_name, pr.project_name) AS place_name
+              FROM places pl LEFT JOIN projects pr USING (project_id) WHERE place_kind <> 'system'),
+names AS (SELECT place_id, place_name FROM site
+          UNION ALL
+          SELECT system_id, place_name FROM site WHERE place_kind = 'site' AND place_name IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY system_id ORDER BY project_id NULLS FIRST, place_id) = 1)
+SELECT r.*, coalesce(r.smp_id, r.system_id) AS place_id,
+       coalesce(r.site_name, n.place_name, t.project_title || ' (WN ' || r.work_number || ')') AS display_name,
+       regexp_matches(coalesce(r.smp_id, r.system_id), '^\d+-\d+(-\d+)?$') AS is_public,
+       CASE con_phase_lookup_uid WHEN 1 THEN 'Construction' WHEN 2 THEN 'Post-Construction' WHEN 3 THEN 'Pre-Construction'
+                                 WHEN 4 THEN 'Unknown' END AS phase
+FROM field_records r LEFT JOIN names n ON n.place_id = coalesce(r.smp_id, r.system_id)
+LEFT JOIN (SELECT work_number, arg_min(project_title, project_id) AS project_title FROM projects GROUP BY 1) t USING (work_number)
+"""
+FIELD_TESTS_SQL = f"""
+SELECT record_uid AS test_uid, record_kind AS kind, place_id, display_name, is_public, phase, test_date, summary_date,
+       CAST(summary_date - test_date AS INTEGER) AS turnaround_days
+FROM ({_NAMED_WORK_SQL}) WHERE record_kind IN ('pavement', 'capture', 'investigation', 'srt', 'inlet')
+"""
+PLANNED_DEPLOYMENTS_SQL = f"""
+SELECT record_uid AS planned_uid, work_kind AS kind, place_id, display_name, is_public, phase, priority
+FROM ({_NAMED_WORK_SQL}) WHERE record_kind = 'planned' AND work_kind = 'deployment'
+"""
+PLANNED_FIELD_TESTS_SQL = f"""
+SELECT w.record_uid AS planned_uid, w.work_kind AS kind, w.place_id, w.display_name, w.is_public, w.phase, w.priority,
+       CASE WHEN w.work_kind = 'srt' AND s.storm_size_in <> 0
+            THEN CAST(round(s.storage_volume_ft3 / s.storm_size_in, 4) AS DECIMAL(12,4)) END AS volume_per_inch_ft3
+FROM ({_NAMED_WORK_SQL}) w LEFT JOIN places s ON s.place_id = w.place_id AND s.place_kind = 'system'
+WHERE w.record_kind = 'planned' AND w.work_kind <> 'deployment'
+"""
