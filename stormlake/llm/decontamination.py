@@ -3,7 +3,7 @@
 The normalised n-grams of the test items go to every task as a hash set.  A
 task hashes all word windows of its texts, looks them up and compares each hit
 word by word.  A large benchmark is taken in slices of bounded size, one pass
-over the texts for each.
+over the texts for each; what a pass finds is written before the next begins.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlake.llm.staging import stage
 from stormlake.llm.words import NOT_ALPHANUMERIC, blocks, find_words, full_windows
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-SLICE_BYTES = 32 << 20  # benchmark text that is sent to the tasks at a time
+SLICE_BYTES = 2 << 20  # benchmark text that is sent to the tasks at a time; its windows take about 90 times that
 FILTER_BITS = 22
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 HITS = "struct<n_words:long,hits:array<struct<start:int,end:int>>,items:array<long>>"
@@ -66,6 +67,7 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.withColumn("found", F.lit(None).cast(HITS))
     schema = docs.schema
     for k in range(slices):
+        docs = stage(docs, "benchmark-hits") if k else docs  # passes that run together would hold all slices
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k) if slices > 1 else items
         wanted = docs.sparkSession.sparkContext.broadcast(_item_windows([(r.item_id, r.text) for r in part.toLocalIterator()]))
 
