@@ -2,9 +2,10 @@
 
 Every text becomes its set of five-word shingles and a signature of minimum
 hashes.  The signature is read in several orders.  In each order, texts that
-share a prefix lie together and become candidates; where a region is crowded,
-the prefix is read further.  Candidates that hang together are then compared
-on their full shingle sets, so no estimate decides a link.
+share a prefix lie together and become candidates.  Where a region is crowded,
+a longer prefix joins most of its texts first; those it leaves out are then
+compared with the whole region, block by block.  Candidates that hang together
+are compared on their full shingle sets, so no estimate decides a link.
 
 Equal sets are one member from the start, whatever their number.  A candidate
 group is compared in blocks of bounded size, each pair of blocks in a task of
@@ -28,8 +29,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 HASHES = 128        # minimum hashes in a signature
 ORDERS = 16         # orders in which signatures are sorted
-DEPTHS = (4, 8, 16)  # prefix lengths: the first one everywhere, the others in crowded regions
-CROWD = 2048        # members of a region that are compared with each other
+DEPTHS = (4, 8, 16)  # prefix lengths: the first one everywhere, the others to join most of a crowded region early
+CROWD = 2048        # members of a region, or of a block of a crowded region, that are compared in one piece
 SLACK = 0.2         # how far below the threshold an estimate may lie for a candidate
 BLOCK_SHINGLES = 1_500_000
 BLOCK_MEMBERS = 1500
@@ -138,31 +139,74 @@ def candidate_groups(members: DataFrame, min_percent: int) -> DataFrame:
     alike = crowded.where(F.col(f"n{DEPTHS[1]}") > CROWD)
     alike = alike.join(alike.groupBy(f"at{DEPTHS[2]}").agg(F.min("doc_id").alias("b")), f"at{DEPTHS[2]}") \
         .select(F.col("doc_id").alias("a"), "b")
-    least = min_percent / 100 - SLACK
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int]] = []
-        for group in _groups(batches, ["region"]):
-            if group.num_rows < 2:
-                continue
-            ids, sizes = group.column("doc_id").to_numpy(), group.column("n_shingles").to_numpy()
-            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
-
-            def near(i: int, rest: np.ndarray) -> np.ndarray:
-                fits = np.minimum(sizes[rest], sizes[i]) * 100 >= min_percent * np.maximum(sizes[rest], sizes[i])
-                fits[fits] = (sketches[rest[fits]] == sketches[i]).sum(axis=1) >= least * HASHES
-                return fits
-
-            found += [(int(ids[i]), int(ids[j])) for i, j in _spanning(len(ids), near)]
-            if len(found) > 10_000:
-                yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found])
-                found = []
-        if found:
-            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found])
-
     rows = compared.join(members.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    edges = rows.repartition("region").sortWithinPartitions("region").mapInArrow(neighbours, "a long, b long")
-    return components(edges.unionByName(alike))
+    edges = rows.repartition("region").sortWithinPartitions("region") \
+        .mapInArrow(lambda batches: _neighbours(batches, ["region"], min_percent), "a long, b long")
+    joined = components(edges.unionByName(alike))
+
+    crowds = shared.where(F.col(f"n{DEPTHS[0]}") > CROWD).select("doc_id", F.col(f"at{DEPTHS[0]}").alias("region"))
+    if crowds.isEmpty():
+        return joined
+    joined = stage(joined, "joined")
+    rest = _compare_crowds(crowds, joined, members, min_percent)
+    return components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
+
+
+def _compare_crowds(crowds: DataFrame, joined: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
+    """Edges between the texts of each crowded region that ``joined`` has not connected.
+
+    The largest connected part of a region needs no comparison within itself.  All other
+    members, the outsiders, meet every member: blocks of outsiders and blocks of the whole
+    region are paired, and each pair is compared on its own.
+    """
+    parts = crowds.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .select("region", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    parts = stage(parts, "crowds")
+    regions = parts.groupBy("region", "part").agg(F.count("*").alias("n")).groupBy("region") \
+        .agg(F.max(F.struct("n", "part")).alias("largest"), F.sum("n").alias("n")).where("largest.n < n") \
+        .select("region", F.col("largest.part").alias("main"), F.ceil(F.col("n") / CROWD).alias("n_i"),
+                F.ceil((F.col("n") - F.col("largest.n")) / CROWD).alias("n_j"))
+    dealt = parts.join(regions, "region")
+
+    def paired(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select("region", "doc_id", "part", F.lit(own == "j").alias("outside"), F.pmod(F.xxhash64("doc_id"), f"n_{own}").alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{other}") - 1)).alias(other))
+
+    pairs = paired(dealt, "i", "j").unionByName(paired(dealt.where("part <> main"), "j", "i"))
+    keys = ["region", "i", "j"]
+    return pairs.join(members.select("doc_id", "n_shingles", "sketch"), "doc_id").repartition(*keys).sortWithinPartitions(*keys) \
+        .mapInArrow(lambda batches: _neighbours(batches, keys, min_percent), "a long, b long")
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch], keys: list[str], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Spanning forest of the likely links within each group of rows.
+
+    With a column ``outside``, only outsiders and others are compared, and rows of one ``part`` count as linked.
+    """
+    least = (min_percent / 100 - SLACK) * HASHES
+    found: list[tuple[int, int]] = []
+    for group in _groups(batches, keys):
+        if group.num_rows < 2:
+            continue
+        ids, sizes = group.column("doc_id").to_numpy(), group.column("n_shingles").to_numpy()
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
+        split = "outside" in group.column_names
+        outside = group.column("outside").to_numpy() if split else None
+        part = group.column("part").to_numpy() if split else ids
+
+        def near(i: int, rest: np.ndarray) -> np.ndarray:
+            fits = np.minimum(sizes[rest], sizes[i]) * 100 >= min_percent * np.maximum(sizes[rest], sizes[i])
+            if split:
+                fits &= (outside[rest] != outside[i]) & (part[rest] != part[i])
+            fits[fits] = (sketches[rest[fits]] == sketches[i]).sum(axis=1) >= least
+            return fits | (part[rest] == part[i]) if split else fits
+
+        found += [(int(part[i]), int(part[j])) for i, j in _spanning(len(ids), near) if part[i] != part[j]]
+        if len(found) > 10_000:
+            yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found])
+            found = []
+    if found:
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found])
 
 
 def _links(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:

@@ -47,8 +47,7 @@ def docs(spark, texts):
     return spark.createDataFrame([*rows, (None, "no id here", None, None, None), rows[20]], SCHEMA)
 
 
-def test_near_duplicate_groups_equal_all_pairs(docs, texts):
-    sets = {i: shingles(t) for i, t in texts.items()}
+def all_pairs_groups(sets, min_percent=85):
     group = {i: i for i in sets}
     changed = True
     while changed:
@@ -56,9 +55,15 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts):
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                if both and 100 * both >= min_percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                     group[a] = group[b] = min(group[a], group[b])
                     changed = True
+    return group
+
+
+def test_near_duplicate_groups_equal_all_pairs(docs, texts):
+    sets = {i: shingles(t) for i, t in texts.items()}
+    group = all_pairs_groups(sets)
     rows = near_duplicates.near_duplicate_groups(docs).collect()
     assert len(rows) == len(texts) + 2
     for r in rows:
@@ -68,6 +73,20 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), group[r.doc_id], group[r.doc_id] == r.doc_id)
 
 
+def test_crowded_regions_lose_no_links(spark, monkeypatch):
+    """Letters made from one template, each with its own names in it."""
+    monkeypatch.setattr(near_duplicates, "CROWD", 4)
+    rng = random.Random(11)
+    base = [rng.choice(WORDS) for _ in range(200)]
+    texts = {}
+    for i in range(120):
+        texts[i] = " ".join(f"name{i}" if k in (50, 120, 180) else w for k, w in enumerate(base))
+    group = all_pairs_groups({i: shingles(t) for i, t in texts.items()})
+    assert set(group.values()) == {0}
+    rows = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == group
+
+
 def test_line_quality_measures(docs, texts):
     for r in docs.select("doc_id", line_quality.quality(docs["text"]).alias("q")).where("doc_id IS NOT NULL").collect():
         text = texts[r.doc_id] or ""
