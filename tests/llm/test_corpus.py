@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import corpus_pipeline
 import pytest
 from stormlake.llm import (
     byte_bpe, decontamination, license_scan, line_quality, main_text, near_duplicates, repeated_passages, shards, token_counts,
@@ -87,6 +88,15 @@ def test_crowded_regions_lose_no_links(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == group
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    base = [f"word{k}" for k in range(200)]
+    copy = [f"other{k}" if k in (30, 70, 110, 150) else w for k, w in enumerate(base)]
+    both = shingles(" ".join(base)), shingles(" ".join(copy))
+    assert 80 < 100 * len(both[0] & both[1]) / len(both[0] | both[1]) < 85
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_line_quality_measures(docs, texts):
     for r in docs.select("doc_id", line_quality.quality(docs["text"]).alias("q")).where("doc_id IS NOT NULL").collect():
         text = texts[r.doc_id] or ""
