@@ -1,8 +1,9 @@
 """Removal of passages that occur in several documents, by content-defined chunking.
 
-A gear hash rolls over the bytes of each text and cuts it where the hash says
-so, at word starts only.  Cuts depend on the text around them, so a passage is
-cut alike wherever it stands and an insertion moves none of the later cuts.
+A gear hash rolls over the lower-cased words of each text, joined by one space,
+and cuts it where the hash says so, at word starts only.  Cuts depend on the
+words before them, so a passage is cut alike wherever it stands, however its
+lines are broken, and an insertion moves none of the later cuts.
 Chunks are compared by digest over the whole corpus; the first document that
 holds a chunk keeps it, and others lose runs of such chunks that are long enough.
 """
@@ -21,23 +22,29 @@ from stormlake.llm.words import Words, blocks, find_words, mix
 CUT_BITS = 2            # a cut at every fourth word on average
 MIN_REPEATED_WORDS = 20  # shortest run of repeated chunks that is removed
 GEAR = (mix(np.arange(7001, 7257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
+GEAR[65:91] = GEAR[97:123]  # A-Z count as a-z
 
 
-def find_chunks(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+def find_chunks(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """First word of each chunk, and for text i the range of its chunks ``first[i]:first[i + 1]``.
 
-    The gear hash ``h = (h << 1) + gear[byte]`` of 16 bits covers the last 16 bytes; it is
-    summed in four doubling steps instead of byte by byte.
+    The gear hash ``h = (h << 1) + gear[byte]`` of 16 bits covers the last 16 bytes of the
+    words joined by one space; it is summed in four doubling steps instead of byte by byte.
     """
-    rolled = GEAR[data]
+    sizes = words.end - words.start + 1
+    begin = np.cumsum(sizes) - sizes
+    joined = data.take(np.repeat(words.start - begin, sizes) + np.arange(sizes.sum()), mode="clip") if len(sizes) else data[:0]
+    joined[begin + sizes - 1] = 0x20
+    rolled = GEAR[joined]
     for shift in (1, 2, 4, 8):
         longer = rolled.copy()
         longer[shift:] += rolled[:-shift] << np.uint16(shift)
         rolled = longer
-    cut = rolled[words.start - 1] >> np.uint16(16 - CUT_BITS) == 0 if len(words.start) else np.zeros(0, bool)
+    cut = rolled[begin - 1] >> np.uint16(16 - CUT_BITS) == 0
     counts = np.diff(words.first)
-    cut &= words.start - np.repeat(offsets[:-1], counts) >= 16  # the hash needs 16 bytes of the same text
-    cut[words.first[:-1][counts > 0]] = True
+    starts = words.first[:-1][counts > 0]
+    cut &= begin - np.repeat(begin[starts], counts[counts > 0]) >= 16  # the hash needs 16 bytes of the same text
+    cut[starts] = True
     at = np.flatnonzero(cut)
     return at, np.searchsorted(at, words.first)
 
@@ -57,7 +64,7 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for row, stop, data, offsets in blocks(batch.column("text")):
                 words = find_words(data, offsets)
-                at, first = find_chunks(data, offsets, words)
+                at, first = find_chunks(data, words)
                 counts = np.diff(first)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(ids[row:stop], counts).astype(np.int64)),
@@ -88,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_REPEATED_WORD
             for i in np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False)):
                 for _, _, data, offsets in blocks(batch.column("text").slice(i, 1)):
                     words = find_words(data, offsets)
-                    at, _ = find_chunks(data, offsets, words)
+                    at, _ = find_chunks(data, words)
                     again = np.zeros(len(at) + 2, np.int8)
                     again[repeats[i].values.to_numpy() + 1] = 1
                     edges = np.flatnonzero(np.diff(again))

@@ -173,6 +173,18 @@ def test_repeated_passage_stays_in_one_document(spark):
         assert set(before[i].split()) - set(passage.split()) - left == set() or out[i].n_removed_words <= 90
 
 
+def test_repeated_passages_in_other_lines_and_capitals(spark):
+    rng = random.Random(4)
+    own = lambda n: [f"u{rng.random()}" for _ in range(n)]
+    texts = []
+    for i in range(0, 60, 3):
+        passage = [rng.choice(WORDS) for _ in range(100)]
+        forms = " ".join(passage), "\r\n".join(" ".join(passage[k:k + 7]) for k in range(0, 100, 7)), "  ".join(passage).upper()
+        texts += [(i + k, " ".join([*own(20), form, *own(20)])) for k, form in enumerate(forms)]
+    for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect():
+        assert r.n_removed_words == 0 if r.doc_id % 3 == 0 else 60 <= r.n_removed_words <= 100
+
+
 def test_bpe_round_trip_equals_the_library(docs, texts):
     import tiktoken
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
