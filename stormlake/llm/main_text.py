@@ -1,9 +1,9 @@
 """Main text of web pages after removal of site templates.
 
-Every page is parsed into element subtrees.  Subtrees outside the article are
-hashed and counted per host; those that recur across many different pages of
-the host are its template and are deleted.  Menus, notices, forms and comments
-that differ from page to page are known by their tags, roles and class names.
+Every page is parsed into element subtrees.  Subtrees are hashed and counted per
+host; those that recur across many different pages of the
+host are its template and are deleted.  Menus, notices, forms and comments that
+differ from page to page are known by their tags, roles and class names.
 """
 
 from __future__ import annotations
@@ -105,41 +105,59 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
     return elements, tokens
 
 
-def _is_aside(e: Element, article: tuple[int, int]) -> bool:
+def _is_aside(e: Element, articles: list[tuple[int, int]]) -> bool:
     if e.tag in ASIDE_TAGS or e.attributes.get("role") in ASIDE_ROLES or e.attributes.get("aria-hidden") == "true":
         return True
-    if e.tag == "header" and not article[0] <= e.start < article[1]:
+    if e.tag == "header" and not any(start <= e.start < end for start, end in articles):
         return True
     names = re.split(r"[^a-z0-9]+", f"{e.attributes.get('class', '')} {e.attributes.get('id', '')}") if e.attributes else ()
     return e.tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(names) \
         or e.tag == "article" and not {"comment", "comments", "reply"}.isdisjoint(names)
 
 
-def _article(elements: list[Element]) -> tuple[int, int] | None:
-    """Span of the article: the longest one, else the main element."""
+def _articles(elements: list[Element]) -> list[tuple[int, int]]:
+    """Spans of the outermost articles that are in no aside, in page order; without any, of the main element."""
     for fits in (lambda e: e.tag == "article" or e.attributes.get("itemprop") == "articlebody",
                  lambda e: e.tag == "main" or e.attributes.get("role") == "main"):
-        spans = [(e.start, e.end) for e in elements if fits(e) and not _is_aside(e, (0, 0))]
+        spans, reach = [], 0
+        for e in elements:
+            if e.start < reach:
+                continue
+            if _is_aside(e, []):
+                reach = e.end
+            elif fits(e):
+                spans.append((e.start, e.end))
+                reach = e.end
         if spans:
-            return max(spans, key=lambda s: s[1] - s[0])
-    return None
+            return spans
+    return []
+
+
+def _subtrees(page: str, elements: list[Element], articles: list[tuple[int, int]]) -> Iterator[tuple[Element, int]]:
+    """Block subtrees that may be template, with their hashes: all but the longest article and what holds it."""
+    start, end = max(articles, key=lambda s: s[1] - s[0], default=(-1, -1))
+    for e in elements:
+        if e.tag in BLOCKS and not (articles and e.start <= start and end <= e.end):
+            yield e, xxhash.xxh64_intdigest(page[e.start:e.end]) - (1 << 63)
 
 
 def template_candidates(page: str) -> set[int]:
-    """Hashes of the block subtrees outside the article."""
+    """Hashes of the block subtrees that may be template."""
     elements, _ = parse(page)
-    article = _article(elements)
-    return {xxhash.xxh64_intdigest(page[e.start:e.end]) - (1 << 63) for e in elements if e.tag in BLOCKS and not (
-        article and (e.start <= article[0] and article[1] <= e.end or article[0] <= e.start < article[1]))}
+    return {h for _, h in _subtrees(page, elements, _articles(elements))}
 
 
 def extract(page: str, template: set[int]) -> str:
-    """Text blocks of the article, joined by an empty line."""
+    """Text blocks of the articles, joined by an empty line."""
     elements, tokens = parse(page)
-    article = _article(elements)
-    start, end = article or (0, len(page))
-    skipped = sorted((e.start, e.end) for e in elements if _is_aside(e, (start, end) if article else (0, 0))
-                     or template and not article and e.tag in BLOCKS and xxhash.xxh64_intdigest(page[e.start:e.end]) - (1 << 63) in template)
+    articles = _articles(elements)
+    skipped = [(e.start, e.end) for e in elements if _is_aside(e, articles)]
+    if template and not articles:
+        skipped += [(e.start, e.end) for e, h in _subtrees(page, elements, articles) if h in template]
+    # What lies between the articles is left out too.
+    if articles:
+        skipped += zip([0, *(end for _, end in articles)], [*(start for start, _ in articles), len(page)])
+    skipped.sort()
     found, block, skip, reach = [], [], 0, 0
     for a, b, tag in tokens:
         while skip < len(skipped) and skipped[skip][0] <= a:
@@ -148,7 +166,7 @@ def extract(page: str, template: set[int]) -> str:
         if tag in BLOCKS:
             found.append(block)
             block = []
-        if a < start or a >= end or a < reach:
+        if a < reach:
             continue
         if not tag:
             block.append(page[a:b])
@@ -162,7 +180,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     """``page_id, url, text`` of every row of ``pages``.
 
     A subtree belongs to the template if ``min_pages`` different pages of the host hold it;
-    equal pages count once.  The article itself is never template.  A null or empty page has an
+    equal pages count once.  The longest article of a page is never template as a whole.  A null or empty page has an
     empty text; a null URL has the empty host.  Rows that repeat an id share their template
     hits; other columns are ignored.
     """

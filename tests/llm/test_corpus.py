@@ -241,6 +241,20 @@ def test_main_text(spark):
     assert (out[20], out[21], out[22]) == ("T\n\nSame on every page\n\na b", "", "")
 
 
+def main_texts(spark, pages):
+    rows = [(i, "http://a.org/x", page) for i, page in enumerate(pages)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(out, key=lambda r: r.page_id)]
+
+
+def test_all_articles_outside_asides_are_joined(spark):
+    long = "A long remark of a reader. " * 20
+    pages = ["<main><article>One</article><p>between</p><article><header>Two</header><article>inner</article></article></main>",
+             f"<article>Text</article><section class='comments'><article>{long}</article></section>",
+             f"<main><p>Text</p><aside><article>{long}</article></aside></main>"]
+    assert main_texts(spark, pages) == ["One\n\nTwo\n\ninner", "Text", "Text"]
+
+
 def test_url_verdicts(spark):
     urls = ["https://Www.Example.com/en/1", "http://blog.example.com/en/", "http://x.com/fr", "http://x.net/es/1?q", "http://x.com", None, "no scheme",
             "http://pills.org/a", "http://good.org/a", "http://fakecom/"]
