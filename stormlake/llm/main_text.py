@@ -1,7 +1,7 @@
 """Main text of web pages after removal of site templates.
 
 Every page is parsed into element subtrees.  Subtrees are hashed and counted per
-host; those that recur across many different pages of the
+host, inside articles too; those that recur across many different pages of the
 host are its template and are deleted.  Menus, notices, forms and comments that
 differ from page to page are known by their tags, roles and class names.
 """
@@ -152,7 +152,7 @@ def extract(page: str, template: set[int]) -> str:
     elements, tokens = parse(page)
     articles = _articles(elements)
     skipped = [(e.start, e.end) for e in elements if _is_aside(e, articles)]
-    if template and not articles:
+    if template:
         skipped += [(e.start, e.end) for e, h in _subtrees(page, elements, articles) if h in template]
     # What lies between the articles is left out too.
     if articles:

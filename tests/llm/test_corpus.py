@@ -247,6 +247,12 @@ def main_texts(spark, pages):
     return [r.text for r in sorted(out, key=lambda r: r.page_id)]
 
 
+def test_recurring_blocks_inside_articles_are_template(spark):
+    offer = "<div class='box7'><p>Get our letter every week</p></div>"
+    pages = [f"<body><{tag}><p>Start {i}</p>{offer}<p>End {i}</p></{tag}></body>" for tag in ("article", "main") for i in range(6)]
+    assert main_texts(spark, pages) == [f"Start {i}\n\nEnd {i}" for _ in range(2) for i in range(6)]
+
+
 def test_all_articles_outside_asides_are_joined(spark):
     long = "A long remark of a reader. " * 20
     pages = ["<main><article>One</article><p>between</p><article><header>Two</header><article>inner</article></article></main>",
