@@ -230,6 +230,29 @@ def test_license_notices(spark):
     assert found == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["CC-BY-NC-4.0", "MIT"]}
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+           "Software Foundation; either version {} of the License, or (at your option) any later version.")
+    opening = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+               "conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+               "following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+               "following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    gpl = [gnu.format("General Public License", v) for v in (2, 3, 4)]
+    cases = [
+        (gpl[0], ["GPL-2.0"]), (gpl[1], ["GPL-3.0"]), (gpl[2], []), (f"{gpl[0]}\n{gpl[1]}", ["GPL-2.0", "GPL-3.0"]),
+        (gnu.format("Affero General Public License", 3), ["AGPL-3.0"]), (gnu.format("Lesser General Public License", 3), ["LGPL-3.0"]),
+        (gnu.format("Lesser General Public License", "2.1"), ["LGPL-2.1"]),
+        (opening + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR", ["BSD-2-Clause"]),
+        (opening + "3. Neither the name of the copyright holder nor the names of its contributors may be used", ["BSD-3-Clause"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+         "the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: [x.id for x in r.licenses] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {i: ids for i, (_, ids) in enumerate(cases)}
+
+
 def test_main_text(spark):
     page = ("<html><body><header>Site</header><nav><a>Home</a></nav><div class='cookie-notice'>Cookies</div>{0}"
             "<section class='comments'>Nice!</section><footer>&copy; x</footer></body></html>")
