@@ -1,11 +1,12 @@
-"""Removal of passages that occur in several documents, by content-defined chunking.
+"""Removal of passages that occur in several documents, by content-defined cuts.
 
 A gear hash rolls over the lower-cased words of each text, joined by one space,
 and cuts it where the hash says so, at word starts only.  Cuts depend on the
 words before them, so a passage is cut alike wherever it stands, however its
 lines are broken, and an insertion moves none of the later cuts.
-Chunks are compared by digest over the whole corpus; the first document that
-holds a chunk keeps it, and others lose runs of such chunks that are long enough.
+At every cut, the run of words that starts there is compared by digest over the
+whole corpus.  The first document that holds a run keeps it, and others lose it.
+So all words of a removed run stand in one earlier document, in the same order.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 from stormlake.llm.words import Words, blocks, find_words, mix
 
 CUT_BITS = 2            # a cut at every fourth word on average
-MIN_REPEATED_WORDS = 20  # shortest run of repeated chunks that is removed
+MIN_REPEATED_WORDS = 20  # shortest passage that is removed
 GEAR = (mix(np.arange(7001, 7257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 GEAR[65:91] = GEAR[97:123]  # A-Z count as a-z
 
 
-def find_chunks(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each chunk, and for text i the range of its chunks ``first[i]:first[i + 1]``.
+def find_cuts(data: np.ndarray, words: Words) -> np.ndarray:
+    """Words that follow a cut; the first word of each text is one.
 
     The gear hash ``h = (h << 1) + gear[byte]`` of 16 bits covers the last 16 bytes of the
     words joined by one space; it is summed in four doubling steps instead of byte by byte.
@@ -45,47 +46,45 @@ def find_chunks(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]
     starts = words.first[:-1][counts > 0]
     cut &= begin - np.repeat(begin[starts], counts[counts > 0]) >= 16  # the hash needs 16 bytes of the same text
     cut[starts] = True
-    at = np.flatnonzero(cut)
-    return at, np.searchsorted(at, words.first)
+    return np.flatnonzero(cut)
 
 
-def _digests(words: Words, at: np.ndarray) -> np.ndarray:
-    """Order-dependent digest of the words of each chunk."""
-    if not len(at):
-        return np.zeros(0, np.uint64)
-    place = np.arange(len(words.hashes)) - np.repeat(at, np.diff([*at, len(words.hashes)]))
-    return mix(np.add.reduceat(mix(words.hashes + mix(place.astype(np.uint64))), at))
+def run_digests(docs: DataFrame, size: int) -> DataFrame:
+    """Digests of the runs of ``size`` words at the cuts and the end of each text: ``doc_id, start`` (number of the first word), ``digest``."""
+    places = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
 
-
-def chunk_digests(docs: DataFrame) -> DataFrame:
-    """One row per chunk: ``doc_id, chunk`` (its number in the text), ``digest``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for row, stop, data, offsets in blocks(batch.column("text")):
                 words = find_words(data, offsets)
-                at, first = find_chunks(data, words)
-                counts = np.diff(first)
+                last = words.first[1:] - size
+                at = np.union1d(find_cuts(data, words), last[last >= words.first[:-1]])
+                text = np.searchsorted(words.first, at, "right") - 1
+                whole = at <= last[text]
+                at, text = at[whole], text[whole]
+                digests = np.zeros(len(at), np.uint64)
+                for k, place in enumerate(places):
+                    digests += words.hashes[at + k] * place
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.repeat(ids[row:stop], counts).astype(np.int64)),
-                    pa.array((np.arange(len(at)) - np.repeat(first[:-1], counts)).astype(np.int32)),
-                    pa.array(_digests(words, at).view(np.int64))], names=["doc_id", "chunk", "digest"])
+                    pa.array(ids[row:stop][text].astype(np.int64)), pa.array((at - words.first[text]).astype(np.int32)),
+                    pa.array(mix(digests).view(np.int64))], names=["doc_id", "start", "digest"])
 
-    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(cut, "doc_id long, chunk int, digest long")
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(cut, "doc_id long, start int, digest long")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_REPEATED_WORDS) -> DataFrame:
     """Rewrite ``text`` without repeated passages and add ``n_removed_words``; all other columns stay.
 
-    A run of chunks is removed if each of them occurs in a document with a smaller id and the
-    run has ``min_words`` words or more.  So one document keeps every passage.  Repeats inside
+    A run of ``min_words`` words is removed if a document with a smaller id holds it too; longer
+    passages are covered by such runs.  So one document keeps every passage.  Repeats inside
     one document stay, and rows that repeat an id count as one document.  The words at either
     end of a passage may remain, up to the nearest cut.  Null texts stay null; rows with a
     null id are kept unchanged.  An input column ``n_removed_words`` is replaced.
     """
-    chunks = chunk_digests(docs)
-    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last")
-    repeats = chunks.join(owners, "digest").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("chunk").alias("repeats"))
+    runs = run_digests(docs, min_words)
+    owners = runs.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last")
+    repeats = runs.join(owners, "digest").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("start").alias("repeats"))
     marked = docs.withColumn("n_removed_words", F.lit(0).cast("long")).join(repeats, "doc_id", "left")
     marked = marked.select(*[c for c in docs.columns if c != "n_removed_words"], "n_removed_words", "repeats")
 
@@ -95,17 +94,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_REPEATED_WORD
             for i in np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False)):
                 for _, _, data, offsets in blocks(batch.column("text").slice(i, 1)):
                     words = find_words(data, offsets)
-                    at, _ = find_chunks(data, words)
-                    again = np.zeros(len(at) + 2, np.int8)
-                    again[repeats[i].values.to_numpy() + 1] = 1
-                    edges = np.flatnonzero(np.diff(again))
-                    bounds, kept, done = [*at, len(words.start)], [], 0
+                    starts = np.sort(repeats[i].values.to_numpy())
+                    starts = starts[starts + min_words <= len(words.start)]  # rows of one id may have different texts
+                    change = np.zeros(len(words.start) + 1, np.int64)
+                    np.add.at(change, starts, 1)
+                    np.add.at(change, starts + min_words, -1)
+                    again = np.concatenate([[0], np.cumsum(change) > 0]).astype(np.int8)
+                    edges, kept, done = np.flatnonzero(np.diff(again)), [], 0
                     for a, b in zip(edges[::2], edges[1::2]):
-                        if bounds[b] - bounds[a] >= min_words:
-                            start = words.start[bounds[a]]
-                            end = words.start[bounds[b]] if bounds[b] < len(words.start) else len(data)
-                            kept.append(data[done:start].tobytes())
-                            done, counts[i] = end, counts[i] + bounds[b] - bounds[a]
+                        kept.append(data[done:words.start[a]].tobytes())
+                        done = words.start[b] if b < len(words.start) else len(data)
+                        counts[i] += b - a
                     if counts[i]:
                         texts[i] = b"".join([*kept, data[done:].tobytes()]).decode()
             out = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch.schema.field("text").type))

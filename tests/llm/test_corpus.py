@@ -185,6 +185,15 @@ def test_repeated_passages_in_other_lines_and_capitals(spark):
         assert r.n_removed_words == 0 if r.doc_id % 3 == 0 else 60 <= r.n_removed_words <= 100
 
 
+def test_only_passages_of_one_earlier_document_go(spark):
+    """Every short run of the last text stands in some earlier text, but no long one."""
+    rng = random.Random(6)
+    text = [rng.choice(WORDS) for _ in range(120)]
+    parts = [" ".join([f"a{i}", *text[i:i + 16], f"b{i}"]) for i in range(105)]
+    docs = spark.createDataFrame([*enumerate(parts), (500, " ".join(text))], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(docs).collect()}[500] == " ".join(text)
+
+
 def test_bpe_round_trip_equals_the_library(docs, texts):
     import tiktoken
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
