@@ -127,9 +127,9 @@ def quality(text: Column, max_lost_percent: int = MAX_LOST_PERCENT) -> Column:
 def clean_documents(docs: DataFrame) -> DataFrame:
     """Keep documents that pass, without their failing lines; other columns stay, ``n_chars`` follows the text."""
     # A generator judges each row once; a filter on the verdict would judge it twice.
-    judged = docs.select("*", F.inline(F.filter(F.array(quality(F.col("text"))), lambda q: q["kept"])))
+    judged = docs.select(F.struct("*").alias("doc"), F.inline(F.filter(F.array(quality(F.col("text"))), lambda q: q["kept"])))
     changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return judged.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+    return judged.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

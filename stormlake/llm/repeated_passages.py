@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormlake.llm.staging import free_name
 from stormlake.llm.words import Words, blocks, find_words, mix
 
 CUT_BITS = 2            # a cut at every fourth word on average
@@ -82,15 +83,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_REPEATED_WORD
     end of a passage may remain, up to the nearest cut.  Null texts stay null; rows with a
     null id are kept unchanged.  An input column ``n_removed_words`` is replaced.
     """
+    name = free_name(docs, "repeats")
     runs = run_digests(docs, min_words)
     owners = runs.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last").drop("last")
-    repeats = runs.join(owners, "digest").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("start").alias("repeats"))
+    repeats = runs.join(owners, "digest").where("doc_id > owner").groupBy("doc_id").agg(F.collect_set("start").alias(name))
     marked = docs.withColumn("n_removed_words", F.lit(0).cast("long")).join(repeats, "doc_id", "left")
-    marked = marked.select(*[c for c in docs.columns if c != "n_removed_words"], "n_removed_words", "repeats")
+    marked = marked.select(*[c for c in docs.columns if c != "n_removed_words"], "n_removed_words", name)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            repeats, texts, counts = batch.column("repeats"), batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
+            repeats, texts, counts = batch.column(name), batch.column("text").to_pylist(), np.zeros(batch.num_rows, np.int64)
             for i in np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False)):
                 for _, _, data, offsets in blocks(batch.column("text").slice(i, 1)):
                     words = find_words(data, offsets)
@@ -109,9 +111,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_REPEATED_WORD
                         texts[i] = b"".join([*kept, data[done:].tobytes()]).decode()
             out = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch.schema.field("text").type))
             out = out.set_column(batch.schema.get_field_index("n_removed_words"), "n_removed_words", pa.array(counts))
-            yield out.drop_columns(["repeats"])
+            yield out.drop_columns([name])
 
-    return marked.mapInArrow(rewrite, marked.drop("repeats").schema)
+    return marked.mapInArrow(rewrite, marked.drop(name).schema)
 
 
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
