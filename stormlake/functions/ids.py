@@ -66,12 +66,12 @@ def system_or_private(site) -> Column:
 def id_hierarchy(raw) -> dict[str, Column]:
     """Clean a raw site id into component, site and system levels.
 
-    Returns columns ``clean_id`` (trimmed), ``valid`` (not NULL, not empty, no
+    Returns columns ``clean_id`` (without any white space), ``valid`` (not NULL, not empty, no
     letter), ``is_public`` (``n-n-n`` optionally ``-n``), ``site_id`` (leading
     ``n-n-n`` of a public id, the id itself for other valid ids, else NULL) and
     ``system_id`` (site without its last ``-n`` for public ids).
     """
-    clean = F.regexp_replace(_c(raw), r"^\s+|\s+$", "")
+    clean = F.regexp_replace(_c(raw), r"\s+", "")
     valid = F.coalesce(clean.isNotNull() & (clean != "") & ~clean.rlike("[A-Za-z]"), F.lit(False))
     public = F.coalesce(valid & clean.rlike(PUBLIC_ID), F.lit(False))
     site = (F.when(public, F.regexp_extract(clean, r"^(\d+-\d+-\d+)", 1))

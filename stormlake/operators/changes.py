@@ -8,7 +8,7 @@ comparison: a mirror keyed on them could not say which row is current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormlake.functions.hashing import row_hash
@@ -155,5 +155,25 @@ def snapshot_history(history: DataFrame, snapshots: DataFrame, key: str, cols, a
     return kept.select(*opened.columns).unionByName(opened)
 
 
+def record_history(records: DataFrame, key: str, cols, at: str, uid: str, stays_valid: str = "old_stays_valid") -> DataFrame:
+    """Type-2 validity history of all recorded states of each key, in one pass.
+
+    Records of a key are taken by day and ``uid``.  One that repeats the state before it is left out.  A
+    version ends on the day the next one is recorded, the last on ``9999-12-31``.  The first starts on
+    ``2001-01-01``; another on its own day if the old state stays valid, else (a correction) where the version before
+    it starts, and where that is unknown (NULL) on ``2001-01-01``.  The result has ``key, uid``, ``cols``, ``at``,
+    ``date_start`` and ``date_end``.  Keys have few records each, so a key is one window.
+    """
+    w = Window.partitionBy(key).orderBy(at, uid)
+    day, first = F.to_date(at), F.lit(FIRST_START).cast("date")
+    state = F.struct(*cols)
+    versions = records.withColumn("_before", F.lag(F.struct(state.alias("s"))).over(w)) \
+        .where(F.col("_before").isNull() | ~F.col("_before.s").eqNullSafe(state))
+    own_start = F.when(F.lag(uid).over(w).isNull() | F.col(stays_valid).isNull(), first).when(F.col(stays_valid), day)
+    return versions.withColumn("_own", own_start).select(
+        key, uid, *cols, at, F.last("_own", ignorenulls=True).over(w).alias("date_start"),
+        F.coalesce(F.lead(day).over(w), F.lit(OPEN_END).cast("date")).alias("date_end"))
+
+
 __all__ = ["split_repeated_keys", "diff_by_hash", "diff_by_columns", "sync_plan", "upsert", "detect_rekeyed",
-           "insert_missing", "null_safe_equal", "snapshot_history", "update_columns"]
+           "insert_missing", "null_safe_equal", "record_history", "snapshot_history", "update_columns"]

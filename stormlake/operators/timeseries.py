@@ -214,6 +214,21 @@ def tag_intervals(points: DataFrame, intervals: DataFrame, key: str, ts: str, st
     return joined.select(*[p[c] for c in points.columns], *[iv["_iv_" + c].alias(c) for c in keep])
 
 
+def asof_join(points: DataFrame, events: DataFrame, key: str, ts: str, start: str, keep: list[str]) -> DataFrame:
+    """Backward as-of join: each point gets the latest event of its key that starts at or before it, however long ago.
+
+    Adds the event columns ``keep``, NULL for points before the first event or without a key.  An event
+    lasts until the next one; spans are met by time bucket, so a key with very many points is spread over many tasks
+    and a small event table is broadcast, without a shuffle of the points.  ``events`` is read twice.
+    """
+    until = F.lead(start).over(Window.partitionBy(key).orderBy(start)) - F.expr("INTERVAL 1 MICROSECOND")
+    spans = events.select(key, start, F.struct(*keep).alias("_event"), until.alias("_until"))
+    tagged = tag_intervals(points, spans.where("_until IS NOT NULL"), key, ts, start, "_until", keep=["_event"])
+    latest = spans.where("_until IS NULL").select(key, F.col(start).alias("_from"), F.col("_event").alias("_latest"))
+    event = F.coalesce("_event", F.when(F.col(ts) >= F.col("_from"), F.col("_latest")))
+    return tagged.join(latest, key, "left").select(*points.columns, *[event[c].alias(c) for c in keep])
+
+
 def _with_blocks(df: DataFrame, keys: list[str], order: str, value: Column, carry: Column, size: int) -> DataFrame:
     """Adds block ``_ob`` and ``_carry``, what ``carry`` makes of the ``value`` of the earlier blocks of the same keys.
 

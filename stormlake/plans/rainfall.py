@@ -43,7 +43,7 @@ STORM_SCHEMA = ("gage_uid bigint, eventdatastart timestamp, eventdataend timesta
 # ---------------------------------------------------------------- operators
 
 def gauge_samples(raw: DataFrame, bucketed: bool = False) -> DataFrame:
-    """First arrival per gauge and instant; rows without a value are dropped.
+    """First arrival per gauge and instant after the floor date; rows without a value are dropped.
 
     A later row for the same gauge and instant (a re-send or a correction)
     never replaces the first one, which is the one already stored.  With
@@ -51,7 +51,7 @@ def gauge_samples(raw: DataFrame, bucketed: bool = False) -> DataFrame:
     day bucket ``_b``: the dedupe and the storm windows that follow then
     share that one shuffle.
     """
-    valid = raw.where(F.col("rainfall_in").isNotNull()).select(GAGE, "dtime", "rainfall_in", "reading_id")
+    valid = raw.where(F.col("rainfall_in").isNotNull() & (F.col("dtime") > floor_instant())).select(GAGE, "dtime", "rainfall_in", "reading_id")
     if not bucketed:
         return keep_first(valid, [GAGE, "dtime"], ["reading_id"]).select(GAGE, "dtime", "rainfall_in")
     b = valid.withColumn(BUCKET, time_bucket("dtime")).repartition(GAGE, BUCKET)

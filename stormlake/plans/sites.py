@@ -171,7 +171,7 @@ FROM (SELECT raw_id, clean_id,
                AS valid,
              coalesce(clean_id IS NOT NULL AND clean_id <> '' AND NOT regexp_matches(clean_id, '[A-Za-z]')
                       AND regexp_matches(clean_id, '^\\d+-\\d+-\\d+(-\\d+)?$'), false) AS is_public
-      FROM (SELECT DISTINCT smp_id AS raw_id, trim(smp_id) AS clean_id FROM site_shapes))
+      FROM (SELECT DISTINCT smp_id AS raw_id, regexp_replace(smp_id, '\\s+', '', 'g') AS clean_id FROM site_shapes))
 """
 SITE_SYSTEM_IDS_SQL = _IDS
 INSERT_MISSING_SITES_SQL = f"""

@@ -62,9 +62,10 @@ def matched_lines(lines: DataFrame, wells: DataFrame, snap: str = "round") -> Da
 
 
 def well_readings(lines: DataFrame, wells: DataFrame, snap: str = "round", marks: DataFrame | None = None) -> DataFrame:
-    """One reading per well and instant; the line with the smallest (file_path, line_no) wins.
+    """One reading per well and instant after the floor date; the line with the smallest (file_path, line_no) wins.
 
-    With ``marks``, lines at or before their well's mark are dropped before the choice.
+    With ``marks``, lines at or before their well's mark are dropped before the choice.  A logger clock that
+    was reset to a year before the floor gives no readings.
 
     The export order is a single long and the payload is fixed-width, so the
     choice is a hash aggregate combined map-side, and only numbers cross the
@@ -72,7 +73,7 @@ def well_readings(lines: DataFrame, wells: DataFrame, snap: str = "round", marks
     """
     gw = series_of_suffix("ow_suffix") == "groundwater"
     m = matched_lines(lines, wells, snap).select(WELL, "dtime", "value_ft", gw.alias("_gw"), "line_order")
-    m = m if marks is None else after_marks(m, marks, WELL, "dtime")
+    m = after_marks(m, marks, WELL, "dtime")
     first = keep_first(m, [WELL, "dtime"], ["line_order"])
     series = F.when(F.col("_gw"), F.lit("groundwater")).otherwise(F.lit("level"))
     return first.select(WELL, "dtime", "value_ft", series.alias("series"))

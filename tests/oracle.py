@@ -14,7 +14,7 @@ import os
 
 import duckdb
 
-TABLES = ["level_lines", "wells", "deployments", "gauge_rain", "radar_rain_raw", "logger_files", "places", "projects", "field_records", "stations",
+TABLES = ["level_lines", "wells", "well_records", "deployments", "gauge_rain", "radar_rain_raw", "logger_files", "places", "projects", "field_records", "stations",
           "asset_source", "asset_mirror", "work_orders", "parcels", "site_shapes", "events", "orders",
           "lineitem", "customer"]
 
