@@ -219,18 +219,23 @@ def _links(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.R
                 hashes, _, first = windows(find_words(data, offsets), SHINGLE_WORDS)
                 sets += [np.unique(hashes[i:j]) for i, j in zip(first[:-1], first[1:])]
         sizes = np.array([len(s) for s in sets])
-        _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        member = np.repeat(np.arange(len(sets)), sizes)
-        common = times[shingle] > 1
-        number = np.cumsum(times > 1) - 1
-        shingle, member = number[shingle[common]], member[common]
-        both = np.zeros((len(sets), len(sets)), np.float32)
-        order = np.argsort(shingle, kind="stable")
+        # Sorted once, with the member beside each shingle; only shingles of two members or more count.
+        member = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+        shingle = np.concatenate(sets)
+        sets.clear()
+        order = np.argsort(shingle)
         shingle, member = shingle[order], member[order]
-        step = max(64, 8_000_000 // len(sets))
+        del order
+        equal = np.concatenate([[False], shingle[1:] == shingle[:-1], [False]])
+        common = equal[1:] | equal[:-1]
+        number = np.cumsum(~equal[:-1][common], dtype=np.int32) - 1
+        shingle, member = number, member[common]
+        n = len(sizes)
+        both = np.zeros((n, n), np.float32)
+        step = max(64, 8_000_000 // n)
         for low in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, step):
             i, j = np.searchsorted(shingle, [low, low + step])
-            held = np.zeros((len(sets), min(step, int(shingle[-1]) + 1 - low)), np.float32)
+            held = np.zeros((n, min(step, int(shingle[-1]) + 1 - low)), np.float32)
             held[member[i:j], shingle[i:j] - low] = 1
             both += held @ held.T
 
@@ -238,7 +243,7 @@ def _links(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.R
             shared = both[i, rest].astype(np.int64)
             return 100 * shared >= min_percent * (sizes[i] + sizes[rest] - shared)
 
-        found += [{"a": int(ids[i]), "b": int(ids[j])} for i, j in _spanning(len(sets), linked)]
+        found += [{"a": int(ids[i]), "b": int(ids[j])} for i, j in _spanning(n, linked)]
         if len(found) > 10_000:
             yield pa.RecordBatch.from_pylist(found)
             found = []
