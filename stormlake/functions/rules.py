@@ -134,3 +134,10 @@ def register_sql_functions(spark: SparkSession) -> None:
     spark.sql("""CREATE OR REPLACE TEMPORARY FUNCTION install_height(depth DECIMAL(8,4), hook DECIMAL(8,4),
         sensor DECIMAL(8,4), one_inch BOOLEAN) RETURNS DECIMAL(9,4) RETURN
         CASE WHEN one_inch THEN CAST(0.0833 AS DECIMAL(9,4)) ELSE CAST(depth - (hook + sensor) AS DECIMAL(9,4)) END""")
+    spark.sql(r"""CREATE OR REPLACE TEMPORARY FUNCTION is_public_site(site STRING) RETURNS BOOLEAN
+        RETURN site RLIKE '^[0-9]+-[0-9]+-[0-9]+$'""")
+    # Offsets at a weir, NULL where there is none.
+    for name, upper, lower in (("weir_to_sensor", "sensor", "weir_cap"), ("orifice_to_sensor", "sensor", "orifice_cap"),
+                               ("weir_to_orifice", "orifice_cap", "weir_cap")):
+        spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}({upper} DECIMAL(9,4), {lower} DECIMAL(8,4), has_weir BOOLEAN)
+            RETURNS DECIMAL(9,4) RETURN CASE WHEN has_weir THEN CAST({upper} - {lower} AS DECIMAL(9,4)) END""")

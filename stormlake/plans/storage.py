@@ -18,14 +18,17 @@ from stormlake.functions.ids import system_of_site
 from stormlake.functions.rules import depth_bin, drained, relative_depth_bin, responded
 from stormlake.functions.time import civil_date
 from stormlake.operators.changes import record_history
-from stormlake.operators.timeseries import asof_join
+from stormlake.operators.timeseries import after_marks, asof_join
 from stormlake.plans.rainfall import gauge_samples, gauge_storms
 from stormlake.plans.sites import site_locations
 from stormlake.plans.wells import well_readings
 from stormlake.session import write_aside
+from stormlake.sources.sinks import read_stored, refresh_table
 from stormlake.sources.tables import table
 
 DEFAULT_SUMP_FT = "1.0"
+PEAK_SCHEMA = ("ow_uid bigint, gage_uid bigint, eventdatastart timestamp, start_level_ft decimal(8,4), peak_level_ft decimal(8,4), "
+               "first_dtime timestamp, last_dtime timestamp")
 DESIGN = ["storage_depth_ft", "storage_volume_ft3", "orifice_diam_in", "lined"]
 
 
@@ -56,21 +59,48 @@ def percent_of(level, depth) -> Column:
     return F.round(F.lit(100) * level / F.when(F.col(depth) > 0, F.col(depth)), 2).cast("decimal(9,2)")
 
 
-def storage_use_of(levels: DataFrame, wells: DataFrame, well_gauge: DataFrame, storms: DataFrame) -> DataFrame:
-    """Peak storage use per observation well and storm.
+def storm_peaks(levels: DataFrame, wells: DataFrame, well_gauge: DataFrame, storms: DataFrame) -> DataFrame:
+    """First and highest level per well and storm, with the times of the first and last reading (``PEAK_SCHEMA``)."""
+    return (owned_levels(readings_with_storms(levels, well_gauge, storms), wells).groupBy("ow_uid", "gage_uid", "eventdatastart")
+            .agg(F.min_by("level_ft", "dtime").alias("start_level_ft"), F.max("level_ft").alias("peak_level_ft"),
+                 F.min("dtime").alias("first_dtime"), F.max("dtime").alias("last_dtime")))
 
-    ``levels`` are level readings ``ow_uid, dtime, value_ft``; ``well_gauge`` maps each well to its gauge.
-    """
-    per = (owned_levels(readings_with_storms(levels, well_gauge, storms), wells)
-           .groupBy("ow_uid", "gage_uid", "eventdatastart", "eventdepth_in")
-           .agg(F.min_by("level_ft", "dtime").alias("start_level_ft"), F.max("level_ft").alias("peak_level_ft")))
-    out = per.join(wells.select("ow_uid", "storage_depth_ft"), "ow_uid")
+
+def use_of_peaks(peaks: DataFrame, wells: DataFrame, storms: DataFrame) -> DataFrame:
+    """Storage use from the result of :func:`storm_peaks`: peaks as a percent of the storage depth, absolute and relative."""
+    out = peaks.join(storms.select("gage_uid", "eventdatastart", "eventdepth_in"), ["gage_uid", "eventdatastart"]) \
+        .join(wells.select("ow_uid", "storage_depth_ft"), "ow_uid")
     rel = percent_of(F.col("peak_level_ft") - F.col("start_level_ft"), "storage_depth_ft")
     return out.select("ow_uid", "gage_uid", "eventdatastart", "eventdepth_in", "storage_depth_ft",
                       "start_level_ft", "peak_level_ft", percent_of(F.col("peak_level_ft"), "storage_depth_ft").alias("peak_pct"),
                       rel.alias("relative_peak_pct"), responded(rel, F.col("eventdepth_in")).alias("responded"))
 
 
+def storage_use_of(levels: DataFrame, wells: DataFrame, well_gauge: DataFrame, storms: DataFrame) -> DataFrame:
+    """Peak storage use per observation well and storm.
+
+    ``levels`` are level readings ``ow_uid, dtime, value_ft``; ``well_gauge`` maps each well to its gauge.
+    """
+    return use_of_peaks(storm_peaks(levels, wells, well_gauge, storms), wells, storms)
+
+
+def run_storage_peaks(spark: SparkSession, levels: DataFrame, wells: DataFrame, well_gauge: DataFrame, storms: DataFrame,
+                      target: str) -> DataFrame:
+    """Bring the stored peaks at ``target`` up to date with new readings and return them all.
+
+    Only readings after a well's last stored one count, so a second run with the same input changes nothing.  The last
+    stored storm of a well is opened again: its new readings can raise its peak, while its first level stays.
+    Later storms are added.  Rain up to the newest reading must be loaded before.
+    """
+    stored = read_stored(spark, target, PEAK_SCHEMA)
+    marks = stored.groupBy("ow_uid").agg(F.max("last_dtime").alias("last_dtime"))
+    fresh = storm_peaks(after_marks(levels, marks, "ow_uid", "dtime"), wells, well_gauge, storms)
+    merged = stored.unionByName(fresh).groupBy("ow_uid", "gage_uid", "eventdatastart").agg(
+        F.min_by("start_level_ft", "first_dtime").alias("start_level_ft"), F.max("peak_level_ft").alias("peak_level_ft"),
+        F.min("first_dtime").alias("first_dtime"), F.max("last_dtime").alias("last_dtime"))
+    return refresh_table(merged, target)
+
+
 def performance_of(owned: DataFrame, designs: DataFrame) -> DataFrame:
     """Storage used and hours to drain per well and storm, against the design valid on the storm's US Eastern day.
 

@@ -240,14 +240,18 @@ def sump_corrected_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sump_correct(levels, table(spark, tables_dir, "wells"))
 
 
+def work_queue(readings: DataFrame, wells: DataFrame, results: DataFrame | None = None) -> DataFrame:
+    """Level reading counts of first wells at sites with storage, largest first; with ``results``, only wells that it lacks."""
+    first = wells.where((F.col("ow_suffix") == "OW1") & (F.col("storage_depth_ft") > 0)).select(WELL, "smp_id")
+    if results is not None:
+        first = first.join(results.select(WELL).distinct(), WELL, "left_anti")
+    counts = readings.where(F.col("series") == "level").groupBy(WELL).agg(F.count(F.lit(1)).alias("n_readings"))
+    return counts.join(first, WELL).select(WELL, "smp_id", "n_readings").orderBy(F.col("n_readings").desc(), F.col(WELL).asc())
+
+
 def pending_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level reading counts of first wells at sites with storage, largest first."""
-    wells = (table(spark, tables_dir, "wells")
-             .where((F.col("ow_suffix") == "OW1") & (F.col("storage_depth_ft") > 0)).select(WELL, "smp_id"))
-    counts = (_readings(spark, tables_dir).where(F.col("series") == "level")
-              .groupBy(WELL).agg(F.count(F.lit(1)).alias("n_readings")))
-    return (counts.join(wells, WELL).select(WELL, "smp_id", "n_readings")
-            .orderBy(F.col("n_readings").desc(), F.col(WELL).asc()))
+    return work_queue(_readings(spark, tables_dir), table(spark, tables_dir, "wells"))
 
 
 def deployments_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

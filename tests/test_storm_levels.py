@@ -92,6 +92,19 @@ def test_performance_equals_a_search_reading_by_reading(spark, site_data):
         assert got[k] == pytest.approx(v) if None not in v[:4] else got[k] == v, k
 
 
+def test_peaks_loaded_month_by_month_equal_one_run(spark, scratch):
+    d = data_dir("sf0.01")
+    roster = spark.read.parquet(f"{d}/wells.parquet").where("ow_suffix LIKE 'OW%'")
+    gauges, storms = storage._gauges_and_storms(spark, d)
+    levels = cut_lineage(storage._level_readings(spark, d))
+    whole = sorted(map(tuple, storage.storm_peaks(levels, roster, gauges, storms).collect()))
+    for until in ("2023-10-01", "2024-02-10", "2024-07-01", "2024-07-01"):
+        loaded = storage.run_storage_peaks(spark, levels.where(F.col("dtime") < until), roster, gauges, storms, f"{scratch}/peaks")
+    assert sorted(map(tuple, loaded.collect())) == whole
+    queue = wells.work_queue(levels.withColumn("series", F.lit("level")), roster, loaded).collect()
+    assert not {r.ow_uid for r in queue} & {row[0] for row in whole}
+
+
 def test_drain_time():
     at = [dt.datetime(2024, 1, 1, h) for h in range(6)]
     assert [drain_time(list(zip(at, levels)), at[end]) for levels, end in (
