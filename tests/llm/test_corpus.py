@@ -130,6 +130,17 @@ def test_shards_hold_every_row_once(docs):
     assert placed.columns == [*docs.columns, "shard", "slot"]
 
 
+def test_shards_repeat_for_other_partitions_and_spread_equal_rows(spark, monkeypatch):
+    monkeypatch.setattr(shards, "COPIES_PER_TASK", 70)
+    rows = [(i, f"text {i}") for i in range(2000)] + [(None, "same")] * 1000 + [(7, None)] * 2
+    table = spark.createDataFrame(rows, "id long, text string")
+    placed = [{(r.shard, r.slot): (r.id, r.text) for r in shards.shuffle_into_shards(table.repartition(n), n_shards=4, bucket_bytes=4000).collect()}
+              for n in (3, 7)]
+    assert placed[0] == placed[1] and Counter(placed[0].values()) == Counter(rows)
+    same = Counter(shard for (shard, _), row in placed[0].items() if row[1] == "same")
+    assert min(same.values()) > 150 and len(same) == 4
+
+
 def test_benchmark_words(spark, docs, texts):
     items = {1: " ".join(texts[9].split()[20:60]), 2: "W3, w4", 3: None, 4: "", 5: texts[9].upper()[40:200]}
     found = decontamination.find_benchmark_words(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
