@@ -24,6 +24,7 @@ FIXED_RULES = {
     "net/fr/": "block",
 }
 MIN_SUPPORT = 0.002     # share of labelled URLs that hold the combination and are bad
+MIN_URLS = 5            # least number of them, for small label sets
 MIN_CONFIDENCE = 0.6    # share of bad URLs among those that hold the combination
 BAD = "label:bad"       # no URL token holds a colon
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -56,26 +57,53 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda x: ~x.isin("host=", "path=")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def twin_tokens(baskets: DataFrame, min_urls: int) -> DataFrame:
+    """Groups of tokens that occur in exactly the same baskets, ``min_urls`` of them or more: ``tokens, twin``.
+
+    ``baskets`` has ``basket`` (a number of its own per row) and ``items``.  A set of baskets is known by its
+    size and 128 bits over its numbers; a group is no larger than one URL has tokens.
+    """
+    held = baskets.select("basket", F.explode("items").alias("token")).where(F.col("token") != BAD)
+    seen = held.groupBy("token").agg(F.count("*").alias("n"), *[
+        F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(f"half{half}") for half in (1, 2)]).where(F.col("n") >= min_urls)
+    return seen.groupBy("n", "half1", "half2").agg(F.sort_array(F.collect_list("token")).alias("tokens")).select("tokens", F.col("tokens")[0].alias("twin"))
+
+
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, min_urls: int = MIN_URLS) -> DataFrame:
     """Token combinations of bad URLs: ``tokens, confidence, support``.
 
-    ``labelled`` has ``url`` and boolean ``bad``; rows with a null label are not used.
+    ``labelled`` has ``url`` and boolean ``bad``; rows with a null label are not used.  Tokens that always
+    occur together are mined as one, as every choice among them would give a rule of its own with the same
+    figures.  ``tokens`` holds one list per part of a rule, and a URL needs one token of each list.
     """
-    baskets = labelled.where("bad IS NOT NULL").select(F.concat(
-        url_tokens(host_of(F.col("url")), path_of(F.col("url"))), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(stage(baskets, "baskets"))
-    return model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.col("antecedent").alias("tokens"), "confidence", "support")
+    baskets = stage(labelled.where("bad IS NOT NULL").select(F.monotonically_increasing_id().alias("basket"), F.concat(
+        url_tokens(host_of(F.col("url")), path_of(F.col("url"))), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array())).alias("items")), "baskets")
+    twins = stage(twin_tokens(baskets, min_urls), "twin-tokens")
+    # Only one token of each group is mined, and every basket stays, as support is a share of all.
+    kept = baskets.select("basket", F.explode("items").alias("item")).join(
+        twins.select(F.col("twin").alias("item")).unionByName(baskets.sparkSession.createDataFrame([(BAD,)], "item string")), "item")
+    mined = baskets.select("basket").join(kept.groupBy("basket").agg(F.collect_list("item").alias("items")), "basket", "left") \
+        .select(F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    support = max(min_support, min(1.0, (min_urls - 0.5) / max(baskets.count(), 1)))
+    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(stage(mined, "mined-baskets"))
+    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))) \
+        .select(F.monotonically_increasing_id().alias("rule"), "antecedent", "confidence", "support")
+    return stage(rules, "mined-rules").withColumn("twin", F.explode("antecedent")).join(twins, "twin") \
+        .groupBy("rule", "confidence", "support").agg(F.collect_list("tokens").alias("tokens")).select("tokens", "confidence", "support")
 
 
 def matching_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """(page_id, url, confidence) of pages that a mined rule fits; the best rule counts."""
     tokens = pages.select("page_id", "url", url_tokens(host_of(F.col("url")), path_of(F.col("url"))).alias("has"))
     times = tokens.select(F.explode("has").alias("token")).groupBy("token").count()
-    filed = rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(times, "token") \
-        .groupBy("tokens", "confidence").agg(F.min_by("token", F.struct("count", "token")).alias("token"))
+    parts = rules.select("tokens", "confidence", F.explode("tokens").alias("part"))
+    met_by = parts.withColumn("token", F.explode("part")).join(times, "token").groupBy("tokens", "confidence", "part").agg(F.sum("count").alias("count"))
+    # A part whose tokens are on no page keeps its rule from fitting, so the rarest of the others may file it.
+    filed = met_by.groupBy("tokens", "confidence").agg(F.min_by("part", F.struct("count", "part")).alias("part")) \
+        .select("tokens", "confidence", F.explode("part").alias("token"))
     met = tokens.select("page_id", "url", "has", F.explode("has").alias("token")).join(filed, "token")
-    return met.where(F.size(F.array_except("tokens", "has")) == 0).groupBy("page_id", "url").agg(F.max("confidence").alias("confidence"))
+    return met.where(F.forall("tokens", lambda part: F.arrays_overlap(part, F.col("has")))) \
+        .groupBy("page_id", "url").agg(F.max("confidence").alias("confidence"))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, fixed: dict[str, str] = FIXED_RULES) -> DataFrame:

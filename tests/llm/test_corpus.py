@@ -1,6 +1,7 @@
 """Operators on small corpora made up for these tests, compared with brute-force versions."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -316,6 +317,33 @@ def test_url_verdicts(spark):
                    7: ("pills.org", None, "block"), 8: ("good.org", None, "allow"), 9: ("fakecom", None, "allow")}
 
 
+def test_url_rules_equal_a_search_of_all_token_combinations(spark):
+    rng = random.Random(4)
+    # Made-up addresses; "offer" and "today" always occur together.
+    pool = [["offer", "today"], ["cheap"], ["news"], ["pills"], ["shop"], ["blog"]]
+    paths = [sum(rng.sample(pool, rng.randint(1, 4)), []) for _ in range(120)]
+    bad = [("cheap" in p and "offer" in p) or rng.random() < 0.2 for p in paths]
+    labelled = [("http://a.org/" + "/".join(p), b) for p, b in zip(paths, bad)]
+    rules = {}
+    for size in range(1, 9):
+        for rule in itertools.combinations(["a", "offer", "today", "cheap", "news", "pills", "shop", "blog"], size):
+            fits = [b for p, b in zip(paths, bad) if set(rule) <= {"a", *p}]
+            if sum(fits) >= 6 and sum(fits) >= 0.6 * len(fits):
+                rules[rule] = sum(fits) / len(fits)
+    urls = [["offer", "cheap"], ["today", "cheap"], ["today"], ["offer", "news"], ["pills", "shop", "cheap"], ["other"], *paths[:40]]
+    pages = spark.createDataFrame([(i, "http://b.org/" + "/".join(p)) for i, p in enumerate(urls)], "page_id long, url string")
+    found = url_rules.matching_rules(pages, url_rules.mine_rules(spark.createDataFrame(labelled, "url string, bad boolean"), min_support=0.05))
+    want = {i: max(c for rule, c in rules.items() if set(rule) <= set(p)) for i, p in enumerate(urls) if any(set(rule) <= set(p) for rule in rules)}
+    assert {r.page_id: round(r.confidence, 9) for r in found.collect()} == {i: round(c, 9) for i, c in want.items()}
+    assert {0, 1} <= set(want) and 5 not in want
+
+
+def test_url_rules_stay_few_where_addresses_share_a_long_path(spark):
+    shared = "/".join(f"part{i}" for i in range(20))
+    rules = url_rules.mine_rules(spark.createDataFrame([(f"http://a.org/{shared}/{i}", True) for i in range(200)], "url string, bad boolean"))
+    assert [len(part) for r in rules.collect() for part in r.tokens] == [22]
+
+
 def test_empty_tables(empty):
     docs, items = empty(SCHEMA), empty("item_id long, text string")
     ranks = {bytes([i]): i for i in range(256)}
