@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stormlake.llm.staging import stage
 
 BUCKET_BYTES = 8 << 20
-BUCKETS_PER_TASK = 8
+BUCKETS_PER_TASK = 4
 COPIES_PER_TASK = 10_000
 SHARDS = 8
 SEED = 20
@@ -45,8 +45,10 @@ def shuffle_into_shards(records: DataFrame, n_shards: int = SHARDS, seed: int =
     packed = records.select(F.struct("*").alias("record"), size.alias("size")).withColumn("key", F.xxhash64(F.lit(seed), "record"))
     keys = stage(packed.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("size")), "row-keys")
     n_buckets = (keys.agg(F.sum("size")).first()[0] or 0) // bucket_bytes + 1
+    # Written on its own, so that the planner knows its size and shuffles no records to find a few repeated ones.
+    repeated = stage(keys.where("n > 1").select("key"), "repeated-keys")
     # A fixed number of partitions, sorted by key, hands ``shuffle`` the same rows in the same order in every run.
-    scattered = _spread_copies(packed, keys.where("n > 1").select("key")).withColumn("bucket", F.pmod("key", F.lit(n_buckets))) \
+    scattered = _spread_copies(packed, repeated).withColumn("bucket", F.pmod("key", F.lit(n_buckets))) \
         .repartition(n_buckets // BUCKETS_PER_TASK + 1, "bucket").sortWithinPartitions("bucket", "key")
     buckets = scattered.groupBy("bucket").agg(F.collect_list("record").alias("rows"))
     written = stage(buckets.select("bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "record")), "buckets")
