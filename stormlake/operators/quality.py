@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormlake.functions.hashing import hash_prefix_value, row_hash
-from stormlake.session import scratch_path
+from stormlake.session import scratch_path, write_aside
 
 
 def _cols(keys) -> list[str]:
@@ -32,6 +32,45 @@ def table_digest(df: DataFrame, cols=None) -> DataFrame:
                   .cast("decimal(38,0)").alias("digest"))
 
 
+def digest_tree(df: DataFrame, ranges: list[str], cols=None) -> DataFrame:
+    """Digests of a table's key ranges at every level: ``level``, the columns ``ranges``, ``n_rows``, ``digest``.
+
+    ``ranges`` goes from coarse to fine, such as sensor, month, day.  Level 0 is the whole table with the digest of
+    :func:`table_digest`, and each further level splits by one more column; the columns below a level are NULL there.
+    Rows are hashed once, for the finest ranges, and the levels above add up their digests.  The result is small
+    enough to be stored beside the table and sent to where the other copy is.
+    """
+    value = hash_prefix_value(row_hash(*_cols(cols or df.columns)))
+    leaves = df.groupBy(*ranges).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(value).cast("decimal(38,0)").alias("digest"))
+    return leaves.rollup(*ranges).agg((F.lit(len(ranges)) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+                                      F.sum("n_rows").alias("n_rows"), F.sum("digest").cast("decimal(38,0)").alias("digest")) \
+        .select("level", *ranges, "n_rows", "digest")
+
+
+def differing_ranges(left: DataFrame, right: DataFrame, ranges: list[str]) -> DataFrame:
+    """Key ranges in which two tables differ, from their digest trees: ``level``, ``ranges``, ``left_rows``, ``right_rows``.
+
+    A level is compared only inside the ranges that differ one level up, so equal tables cost one comparison.
+    """
+    signed = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    found, above = None, None
+    for level in range(len(ranges) + 1):
+        keys = ranges[:level]
+        nodes = signed.where(F.col("level") == level)
+        if level > 1:
+            parents = above.select(*[F.col(k).alias(f"_{k}") for k in keys[:-1]])
+            nodes = nodes.join(parents, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys[:-1]], "left_semi")
+        sums = nodes.groupBy("level", *ranges).agg(
+            F.sum(F.when(F.col("_side") == 1, F.col("n_rows")).otherwise(0)).alias("left_rows"),
+            F.sum(F.when(F.col("_side") == -1, F.col("n_rows")).otherwise(0)).alias("right_rows"),
+            F.sum(F.col("digest") * F.col("_side")).alias("_gap"))
+        above = write_aside(sums.where("left_rows <> right_rows OR _gap <> 0").drop("_gap"), "differing-ranges")
+        found = above if found is None else found.unionByName(above)
+        if above.isEmpty():
+            break
+    return found
+
+
 def combine_scalars(**scalars: DataFrame) -> DataFrame:
     """One row holding several one-row, one-column aggregates as named columns.
 

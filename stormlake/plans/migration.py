@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormlake.functions.time import civil_to_instant, fix_second_59
+from stormlake.operators.quality import differing_ranges, digest_tree
 from stormlake.operators.timeseries import keep_first
 from stormlake.session import write_aside
 from stormlake.sources.sinks import append_table, refresh_table
@@ -19,6 +20,7 @@ from stormlake.sources.tables import table
 
 LOGGER_ZONE = "-05:00"
 COLUMNS = ["ow_uid", "dtime", "level_ft", "date_added"]
+RANGES = ["ow_uid", "month", "day"]
 
 
 def on_true_clock(old: DataFrame) -> DataFrame:
@@ -52,6 +54,19 @@ def migrate_level_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migrated_levels(table(spark, tables_dir, "well_records").where("record_kind = 'old level'"))
 
 
+def level_migration_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wells, months and days in which the levels migrated earlier differ from those that the old ones give now.
+
+    Level 0 is the whole table, 1 a well, 2 its month and 3 its day, each with the rows that either side holds.
+    """
+    records = table(spark, tables_dir, "well_records")
+    held = records.where("record_kind = 'new level'").select("ow_uid", F.col("recorded_at").cast("timestamp").alias("dtime"), "level_ft")
+    trees = [digest_tree(rows.select("ow_uid", "dtime", "level_ft", F.trunc("dtime", "month").alias("month"), F.to_date("dtime").alias("day")),
+                         RANGES, ["ow_uid", "dtime", "level_ft"])
+             for rows in (migrated_levels(records.where("record_kind = 'old level'")), held)]
+    return differing_ranges(*trees, RANGES).withColumnsRenamed({"left_rows": "expected_rows", "right_rows": "stored_rows"})
+
+
 def run_level_migration(spark: SparkSession, records: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Publish the migrated levels of ``records`` at ``target`` and append all other rows to ``quarantine``.
 
@@ -80,3 +95,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ow_uid, dtime ORDER BY record_ui
             FROM well_records WHERE record_kind = 'old level' AND level_ft IS NOT NULL))
 WHERE place = 1
 """
+
+# Readings are counted on both sides; a range differs if one of its readings occurs more often on one side.
+LEVEL_MIGRATION_RANGES_SQL = f"""
+WITH sides AS (
+  SELECT ow_uid, dtime, level_ft, 1 AS expected, 0 AS stored FROM ({MIGRATE_LEVEL_TABLE_SQL})
+  UNION ALL
+  SELECT ow_uid, recorded_at AT TIME ZONE 'UTC', level_ft, 0, 1 FROM well_records WHERE record_kind = 'new level'),
+readings AS (
+  SELECT ow_uid, CAST(date_trunc('month', dtime) AS DATE) AS month, CAST(dtime AS DATE) AS day, dtime, level_ft,
+         sum(expected) AS expected, sum(stored) AS stored
+  FROM sides GROUP BY ALL)
+SELECT CAST(3 - GROUPING(ow_uid) - GROUPING(month) - GROUPING(day) AS INTEGER) AS level, ow_uid, month, day,
+       CAST(sum(expected) AS BIGINT) AS expected_rows, CAST(sum(stored) AS BIGINT) AS stored_rows
+FROM readings GROUP BY ROLLUP (ow_uid, month, day) HAVING bool_or(expected <> stored)
+"""
