@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stormlake.functions.ids import normalize_path
 
 RADAR_ROW_SCHEMA = "archive string, dtime_raw string, tzone string, radar_uid bigint, rainfall_in double"
+ROWS_AT_ONCE = 100_000
 
 
 def discover_files(spark: SparkSession, roots: dict[str, str], include: str = r"\.csv$",
@@ -53,22 +54,33 @@ def _unzip_months(batches):
                 names = {n.rsplit("/", 1)[-1].lower(): n for n in z.namelist()}
                 if member.lower() not in names:
                     continue
+                if not z.getinfo(names[member.lower()]).file_size:
+                    continue
+                # Unzipped in pieces, so that a task never holds a whole month.
                 with z.open(names[member.lower()]) as f:
-                    rows = pd.read_csv(f, header=None, names=["dtime_raw", "tzone", "radar_uid", "rainfall_in"],
-                                       dtype={"dtime_raw": str, "tzone": str})
-            rows.insert(0, "archive", archive)
-            yield rows.astype({"radar_uid": "int64", "rainfall_in": "float64"})
+                    for rows in pd.read_csv(f, header=None, names=["dtime_raw", "tzone", "radar_uid", "rainfall_in"],
+                                            dtype={"dtime_raw": str, "tzone": str}, chunksize=ROWS_AT_ONCE):
+                        rows.insert(0, "archive", archive)
+                        yield rows.astype({"radar_uid": "int64", "rainfall_in": "float64"})
 
 
-def read_zipped_grid(spark: SparkSession, archive_root: str, cells: DataFrame | None = None) -> DataFrame:
+def read_zipped_grid(spark: SparkSession, archive_root: str, cells: DataFrame | None = None,
+                     first_month: str | None = None, last_month: str | None = None) -> DataFrame:
     """Rows of monthly radar archives (``YYYY-MM.zip`` holding ``YYYYMM.csv``), optionally only listed cells.
 
     Archives are listed with the ``binaryFile`` source and unzipped on the
-    executors, one archive per Arrow batch row; the rows then go through the
-    same import as radar rows read any other way.
+    executors piece by piece; the rows then go through the same import as
+    radar rows read any other way.  With ``first_month`` or ``last_month``
+    (``YYYY-MM``, both included) archives of other months are not opened.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-             .option("recursiveFileLookup", "true").load(archive_root).select("path", "content"))
+             .option("recursiveFileLookup", "true").load(archive_root))
+    # A condition on the file's name is settled from the listing, before any content is read.
+    if first_month:
+        files = files.where(F.col("_metadata.file_name") >= first_month)
+    if last_month:
+        files = files.where(F.col("_metadata.file_name") <= f"{last_month}.zip")
+    files = files.select("path", "content")
     rows = files.mapInPandas(_unzip_months, RADAR_ROW_SCHEMA)
     if cells is not None:
         rows = rows.join(cells.select("radar_uid").distinct(), "radar_uid", "left_semi")
