@@ -78,21 +78,53 @@ def _proper_cross(e: str, f: str) -> str:
     return f"({o1} * {o2} < 0 AND {o3} * {o4} < 0)"
 
 
+def _box(vertices: str) -> str:
+    ends = [f"'{c}{i}', array_{f}(transform({vertices}, p -> p.{c}))" for c in "xy" for i, f in enumerate(("min", "max"))]
+    return f"named_struct({', '.join(ends)})"
+
+
+def _gap_to_box(x0: str, x1: str, y0: str, y1: str, box: str) -> str:
+    """Distance between a box and the box with the given ends."""
+    return f"hypot(greatest({box}.x0 - {x1}, {x0} - {box}.x1, 0D), greatest({box}.y0 - {y1}, {y0} - {box}.y1, 0D))"
+
+
+def _vertex_gap(v: str, box: str) -> str:
+    return _gap_to_box(f"{v}.x", f"{v}.x", f"{v}.y", f"{v}.y", box)
+
+
+def _edge_gap(e: str, box: str) -> str:
+    return _gap_to_box(*[f"{f}({e}.a{c}, {e}.b{c})" for c in "xy" for f in ("least", "greatest")], box)
+
+
 def shape_distance_sql(a: str, b: str) -> str:
     """Exact minimum distance between two shapes; 0 when they touch, cross or one holds the other.
 
     Holes are not part of a shape, so a shape lying in another's hole is at
     the distance of the hole's boundary.  Edges and vertices are built once
-    per pair and bound to ``g``, not once per vertex that is compared.
+    per pair and bound to ``g``, not once per vertex that is compared.  The
+    distance of one vertex bounds the result; edges and vertices further than
+    that from the other shape's box are left out, so large shapes side by side
+    compare only what faces the other.
     """
-    bound = ", ".join(f"'p{i}', {_part_edges(s)}, 'e{i}', {_edges(s)}, 'v{i}', {_vertices(s)}" for i, s in (("a", a), ("b", b)))
-    crossing = f"exists(g.ea, e -> exists(g.eb, f -> {_proper_cross('e', 'f')}))"
-    a_in_b = f"exists(g.va, v -> {point_in_shape_sql('v.x', 'v.y', 'g.pb')})"
-    b_in_a = f"exists(g.vb, v -> {point_in_shape_sql('v.x', 'v.y', 'g.pa')})"
-    d_ab = f"array_min(transform(g.va, v -> array_min(transform(g.eb, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
-    d_ba = f"array_min(transform(g.vb, v -> array_min(transform(g.ea, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
-    distance = f"CASE WHEN {crossing} OR {a_in_b} OR {b_in_a} THEN 0D ELSE least({d_ab}, {d_ba}) END"
-    return f"(transform(array(named_struct({bound})), g -> {distance})[0])"
+    parts = ", ".join(f"'p{i}', {_part_edges(s)}, 'e{i}', {_edges(s)}, 'v{i}', {_vertices(s)}" for i, s in (("a", a), ("b", b)))
+    boxes = f"'a', {_box('g.va')}, 'b', {_box('g.vb')}"
+    # Only what reaches into the other's box can cross it or lie in it.
+    inner = ", ".join(f"'e{i}', filter(g.e{i}, e -> {_edge_gap('e', f'box.{j}')} = 0), 'v{i}', filter(g.v{i}, v -> {_vertex_gap('v', f'box.{j}')} = 0)"
+                      for i, j in ("ab", "ba"))
+    crossing = f"exists(n.ea, e -> exists(n.eb, f -> {_proper_cross('e', 'f')}))"
+    a_in_b = f"exists(n.va, v -> {point_in_shape_sql('v.x', 'v.y', 'g.pb')})"
+    b_in_a = f"exists(n.vb, v -> {point_in_shape_sql('v.x', 'v.y', 'g.pa')})"
+    meets = f"transform(array(named_struct({inner})), n -> {crossing} OR {a_in_b} OR {b_in_a})[0]"
+
+    first = f"array_min(transform(g.va, v -> named_struct('gap', {_vertex_gap('v', 'box.b')}, 'x', v.x, 'y', v.y)))"
+    bound = f"transform(array({first}), v -> array_min(transform(g.eb, e -> {_point_segment_distance('v.x', 'v.y', 'e')})))[0] + 1e-6D"
+    facing = ", ".join(f"'e{i}', filter(g.e{i}, e -> {_edge_gap('e', f'box.{j}')} <= u), 'v{i}', filter(g.v{i}, v -> {_vertex_gap('v', f'box.{j}')} <= u)"
+                       for i, j in ("ab", "ba"))
+    d_ab, d_ba = (f"array_min(transform(n.v{i}, v -> array_min(transform(n.e{j}, e -> {_point_segment_distance('v.x', 'v.y', 'e')}))))"
+                  for i, j in ("ab", "ba"))
+    apart = f"transform(array({bound}), u -> transform(array(named_struct({facing})), n -> least({d_ab}, {d_ba}))[0])[0]"
+    distance = f"transform(array(named_struct({boxes})), box -> CASE WHEN {meets} THEN 0D ELSE {apart} END)[0]"
+    return f"(transform(array(named_struct({parts})), g -> {distance})[0])"
 
 
 def shape_moments(shape: str) -> Column:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -221,6 +222,30 @@ def test_shape_distance_crossing_hole_and_exact_limit(spark):
     assert sorted((r.id, r.j) for r in pairs.collect() if r.id == r.j) == [(1, 1), (2, 2), (3, 3)]
 
 
+def _star(x, y, n, seed):
+    rng = random.Random(seed)
+    radii = [rng.uniform(50.0, 100.0) for _ in range(n)]
+    ring = [{"x": x + r * math.cos(2 * math.pi * i / n), "y": y + r * math.sin(2 * math.pi * i / n)} for i, r in enumerate(radii)]
+    return [[ring + ring[:1]]]
+
+
+def test_shape_distance_by_brute_force(spark):
+    rng = random.Random(8)
+    pairs = [(i, _star(2_700_000, 230_000, rng.randint(3, 40), i), _star(2_700_000 + rng.uniform(-250, 250), 230_000 + rng.uniform(-250, 250), rng.randint(3, 40), -i))
+             for i in range(1, 120)]
+    shape = "array<array<array<struct<x:double,y:double>>>>"
+    df = spark.createDataFrame(pairs, f"id int, a {shape}, b {shape}")
+    got = {r.id: r.d for r in df.select("id", F.expr(spatial.shape_distance_sql("a", "b")).alias("d")).collect()}
+    want = {i: bg.distance(a, b) for i, a, b in pairs}
+    assert got == pytest.approx(want, abs=1e-6) and 0 < sum(d == 0 for d in got.values()) < 100
+
+
+def test_shapes_of_ten_thousand_vertices(spark):
+    shape = "array<array<array<struct<x:double,y:double>>>>"
+    df = spark.createDataFrame([(_star(0, 0, 10_000, 1), _star(230, 0, 10_000, 2))], f"a {shape}, b {shape}")
+    assert 30 < df.select(F.expr(spatial.shape_distance_sql("a", "b"))).first()[0] < 60
+
+
 def test_nearest_ties_go_to_the_lowest_id(spark):
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 5.0, 5.0)], "p int, x double, y double")
     targets = spark.createDataFrame([(30, 1.0, 0.0), (20, -1.0, 0.0), (10, 0.0, 1.5), (40, 500.0, 500.0)],
