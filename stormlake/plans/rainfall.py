@@ -70,6 +70,11 @@ def gauge_storms(samples: DataFrame, key: str = GAGE) -> DataFrame:
                          min_depth="0.10")
 
 
+def catalog_storms(storms: DataFrame) -> DataFrame:
+    """Storms with the depth type of the storm tables; a depth of 10,000 in or more does not fit it and is NULL."""
+    return storms.withColumn("eventdepth_in", F.col("eventdepth_in").try_cast("decimal(8,4)"))
+
+
 def closed_storms(samples: DataFrame, stored_storms: DataFrame | None = None, key: str = GAGE) -> DataFrame:
     """Storms of the samples after each sensor's last stored storm, the newest withheld.
 
@@ -79,7 +84,7 @@ def closed_storms(samples: DataFrame, stored_storms: DataFrame | None = None, ke
     if stored_storms is not None:
         resume = stored_storms.groupBy(key).agg(F.max("eventdataend").alias("last_dtime"))
         samples = after_marks(samples, resume, key, "dtime")
-    return withhold_latest(gauge_storms(samples, key), key)
+    return catalog_storms(withhold_latest(gauge_storms(samples, key), key))
 
 
 def batch_summary(samples: DataFrame, key: str = GAGE) -> DataFrame:
@@ -178,9 +183,14 @@ def load_gauge_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_gauge_samples(table(spark, tables_dir, "gauge_rain"))
 
 
+def all_gauge_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All storms of every gauge, with depths of any size."""
+    return gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True))
+
+
 def storm_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All storms of every gauge with their metrics."""
-    return gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True))
+    return catalog_storms(all_gauge_storms(spark, tables_dir))
 
 
 def load_closed_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +229,7 @@ def import_radar_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def radar_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storms and metrics per radar cell."""
-    return gauge_storms(import_radar_archive(spark, tables_dir), RADAR)
+    return catalog_storms(gauge_storms(import_radar_archive(spark, tables_dir), RADAR))
 
 
 def reconcile_rain_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +287,7 @@ def gauge_radar_storm_depths(spark: SparkSession, tables_dir: str) -> DataFrame:
     gages = st.where(F.col("station_kind") == "gage").select(F.col("station_uid").alias(GAGE), "lon_wgs84", "lat_wgs84")
     cells = st.where(F.col("station_kind") == "radar")
     gauge_cell = nearest(gages, GAGE, "lon_wgs84", "lat_wgs84", cells, "station_uid", "lon_wgs84", "lat_wgs84", RADAR)
-    return storm_radar_depths(storm_catalog(spark, tables_dir), import_radar_archive(spark, tables_dir), gauge_cell)
+    return storm_radar_depths(all_gauge_storms(spark, tables_dir), import_radar_archive(spark, tables_dir), gauge_cell)
 
 
 # ---------------------------------------------------------------- runners that write to a store
@@ -359,9 +369,10 @@ SELECT gage_uid, dtime, rainfall_in FROM (
 """
 
 
-def _storms_sql(samples_sql: str, key: str) -> str:
+def _storms_sql(samples_sql: str, key: str, depth_type: str = "DECIMAL(8,4)") -> str:
     # Bursts by lag and running sum; metrics in exact integer units
     # (1e-4 in, microseconds) with half-even rounding done by hand.
+    # A metric that its type cannot hold is NULL.
     return f"""
 WITH s AS ({samples_sql}),
 p AS (SELECT {key} AS k, dtime, rainfall_in FROM s WHERE rainfall_in > 0),
@@ -375,12 +386,12 @@ m AS (SELECT k, burst, min(dtime) AS st, max(dtime) AS en,
       FROM g GROUP BY k, burst HAVING sum(rainfall_in) >= 0.10),
 u AS (SELECT *, CAST((epoch_us(en) - epoch_us(st)) / 1000000 + 900 AS HUGEINT) AS secs FROM m)
 SELECT k AS {key}, st AS eventdatastart, en AS eventdataend,
-       CAST(round_even(CAST(secs AS DECIMAL(38,10)) / 3600, 4) AS DECIMAL(8,4)) AS eventduration_hr,
-       CAST(peak * 4 AS DECIMAL(8,4)) AS eventpeakintensity_inhr,
-       CAST((du * 3600 // secs + CASE WHEN 2 * (du * 3600 % secs) > secs THEN 1
+       TRY_CAST(round_even(CAST(secs AS DECIMAL(38,10)) / 3600, 4) AS DECIMAL(8,4)) AS eventduration_hr,
+       TRY_CAST(peak * 4 AS DECIMAL(8,4)) AS eventpeakintensity_inhr,
+       TRY_CAST((du * 3600 // secs + CASE WHEN 2 * (du * 3600 % secs) > secs THEN 1
                                      WHEN 2 * (du * 3600 % secs) = secs AND (du * 3600 // secs) % 2 = 1 THEN 1
                                      ELSE 0 END) / 10000.0 AS DECIMAL(8,4)) AS eventavgintensity_inhr,
-       CAST(round_even(CAST(du AS DECIMAL(38,4)) / 10000, 2) AS DECIMAL(8,4)) AS eventdepth_in
+       TRY_CAST(round_even(CAST(du AS DECIMAL(38,4)) / 10000, 2) AS {depth_type}) AS eventdepth_in
 FROM u
 """
 
@@ -403,7 +414,7 @@ SELECT s.gage_uid, s.dtime, s.rainfall_in, st.eventdatastart
 FROM s LEFT JOIN st ON s.gage_uid = st.gage_uid AND s.dtime BETWEEN st.eventdatastart AND st.eventdataend
 """
 RAIN_BALANCE_SQL = f"""
-WITH t AS ({TAG_STORM_SAMPLES_SQL}), st AS ({STORM_CATALOG_SQL}),
+WITH t AS ({TAG_STORM_SAMPLES_SQL}), st AS ({_storms_sql(GAUGE_SAMPLES_SQL, "gage_uid", "DECIMAL(18,4)")}),
 r AS (SELECT gage_uid, CAST(sum(rainfall_in) AS DECIMAL(18,4)) AS total_in,
              CAST(coalesce(sum(rainfall_in) FILTER (WHERE eventdatastart IS NOT NULL), 0) AS DECIMAL(18,4)) AS inside_in
       FROM t GROUP BY gage_uid),

@@ -19,7 +19,7 @@ from stormlake.functions.rules import depth_bin, drained, relative_depth_bin, re
 from stormlake.functions.time import civil_date
 from stormlake.operators.changes import record_history
 from stormlake.operators.timeseries import after_marks, asof_join
-from stormlake.plans.rainfall import gauge_samples, gauge_storms
+from stormlake.plans.rainfall import all_gauge_storms
 from stormlake.plans.sites import site_locations
 from stormlake.plans.wells import well_readings
 from stormlake.session import write_aside
@@ -139,7 +139,7 @@ def _gauges_and_storms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     """The gauge of each observation well, and all gauge storms, written once as they are read in several places."""
     wells = table(spark, tables_dir, "wells").where(F.col("ow_suffix").startswith("OW"))
     gauges = well_gauges(wells, table(spark, tables_dir, "site_shapes"), table(spark, tables_dir, "stations"))
-    return gauges, write_aside(gauge_storms(gauge_samples(table(spark, tables_dir, "gauge_rain"), bucketed=True)), "storms")
+    return gauges, write_aside(all_gauge_storms(spark, tables_dir), "storms")
 
 
 def storage_use(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def response_of(use: DataFrame, wells: DataFrame, systems: DataFrame) -> DataFra
     design = (wells.select("ow_uid", system_of_site("smp_id").alias("system_id"))
               .join(systems.select("system_id", "storm_size_in"), "system_id").select("ow_uid", "storm_size_in"))
     return use.join(design, "ow_uid", "left").select(
-        "ow_uid", "eventdatastart", F.col("eventdepth_in").cast("decimal(8,4)").alias("eventdepth_in"),
+        "ow_uid", "eventdatastart", F.col("eventdepth_in").try_cast("decimal(8,4)").alias("eventdepth_in"),
         depth_bin("eventdepth_in").alias("depth_bin"),
         relative_depth_bin("eventdepth_in", "storm_size_in").alias("relative_bin"),
         F.col("relative_peak_pct").cast("double").alias("relative_pct"),
