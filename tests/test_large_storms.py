@@ -33,3 +33,10 @@ def test_catalog_lists_the_storm(spark, busy):
     got = {r.gage_uid: (r.eventduration_hr, r.eventpeakintensity_inhr, r.eventavgintensity_inhr, r.eventdepth_in) for r in storms.collect()}
     assert got == {7: (Decimal("1.5"), Decimal(8000), Decimal(8000), None), 8: (Decimal("0.25"), Decimal(6), Decimal(6), Decimal("1.5"))}
     same_as_sql(storms, busy, rainfall.STORM_CATALOG_SQL)
+
+
+def test_balance_counts_the_whole_depth(spark, busy):
+    balance = rainfall.rain_balance(spark, busy)
+    assert {r.gage_uid: (r.inside_in, r.storm_depth_in, r.balanced) for r in balance.collect()} == {
+        7: (12000, 12000, True), 8: (Decimal("1.5"), Decimal("1.5"), True)}
+    same_as_sql(balance, busy, rainfall.RAIN_BALANCE_SQL)
