@@ -40,3 +40,9 @@ def test_balance_counts_the_whole_depth(spark, busy):
     assert {r.gage_uid: (r.inside_in, r.storm_depth_in, r.balanced) for r in balance.collect()} == {
         7: (12000, 12000, True), 8: (Decimal("1.5"), Decimal("1.5"), True)}
     same_as_sql(balance, busy, rainfall.RAIN_BALANCE_SQL)
+
+
+def test_deepest_storm_is_in_the_highest_bin(spark, busy):
+    bins = rainfall.storm_depth_bins(spark, busy)
+    assert {r.gage_uid: r.depth_bin for r in bins.collect()} == {7: 6, 8: 4}
+    same_as_sql(bins, busy, rainfall.STORM_DEPTH_BINS_SQL)
