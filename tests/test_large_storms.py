@@ -46,3 +46,13 @@ def test_deepest_storm_is_in_the_highest_bin(spark, busy):
     bins = rainfall.storm_depth_bins(spark, busy)
     assert {r.gage_uid: r.depth_bin for r in bins.collect()} == {7: 6, 8: 4}
     same_as_sql(bins, busy, rainfall.STORM_DEPTH_BINS_SQL)
+
+
+def test_radar_is_compared_with_the_whole_depth(spark, busy):
+    tables = {"stations": "SELECT * FROM VALUES (7L, 'gage', 1.0BD, 1.0BD), (8L, 'gage', 2.0BD, 2.0BD), (70L, 'radar', 1.0BD, 1.0BD), (80L, 'radar', 2.0BD, 2.0BD)"
+                          " AS t(station_uid, station_kind, lon_wgs84, lat_wgs84)",
+              "radar_rain_raw": "SELECT '2024-01' AS archive, '2023-12-31 19:00:00' AS dtime_raw, 'EST' AS tzone, 70L AS radar_uid, 3000.0D AS rainfall_in"}
+    for name, sql in tables.items():
+        spark.sql(sql).write.mode("overwrite").parquet(f"{busy}/{name}.parquet")
+    got = {r.gage_uid: (r.eventdepth_in, r.radar_depth_in, r.radar_to_gauge) for r in rainfall.gauge_radar_storm_depths(spark, busy).collect()}
+    assert got == {7: (12000, 3000, Decimal("0.25")), 8: (Decimal("1.5"), 0, 0)}
