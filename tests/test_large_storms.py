@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 from oracle import normalize, oracle_rows, spark_rows
-from stormlake.plans import rainfall
+from stormlake.plans import rainfall, storage
 
 START = dt.datetime(2024, 1, 1)
 
@@ -56,3 +56,18 @@ def test_radar_is_compared_with_the_whole_depth(spark, busy):
         spark.sql(sql).write.mode("overwrite").parquet(f"{busy}/{name}.parquet")
     got = {r.gage_uid: (r.eventdepth_in, r.radar_depth_in, r.radar_to_gauge) for r in rainfall.gauge_radar_storm_depths(spark, busy).collect()}
     assert got == {7: (12000, 3000, Decimal("0.25")), 8: (Decimal("1.5"), 0, 0)}
+
+
+WELL = "SELECT 1L AS ow_uid, '1-1-1' AS smp_id, 10.0BD AS storage_depth_ft, 0.0BD AS sump_depth_ft, false AS lined"
+
+
+@pytest.fixture()
+def at_gauge(spark, busy):
+    """Levels of a well near gauge 7 that fills and drains, the well, its gauge and all storms."""
+    levels = [(1, START, Decimal(1)), (1, START + dt.timedelta(hours=1), Decimal(6)), (1, START + dt.timedelta(hours=5, minutes=15), Decimal(1))]
+    return (spark.createDataFrame(levels, "ow_uid long, dtime timestamp, value_ft decimal(8,4)"), spark.sql(WELL),
+            spark.sql("SELECT 1L AS ow_uid, 7L AS gage_uid"), rainfall.all_gauge_storms(spark, busy))
+
+
+def test_storage_use_keeps_the_whole_depth(at_gauge):
+    assert [(r.eventdepth_in, r.peak_pct, r.relative_peak_pct, r.responded) for r in storage.storage_use_of(*at_gauge).collect()] == [(12000, 60, 50, True)]
