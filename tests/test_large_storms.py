@@ -71,3 +71,9 @@ def at_gauge(spark, busy):
 
 def test_storage_use_keeps_the_whole_depth(at_gauge):
     assert [(r.eventdepth_in, r.peak_pct, r.relative_peak_pct, r.responded) for r in storage.storage_use_of(*at_gauge).collect()] == [(12000, 60, 50, True)]
+
+
+def test_response_to_the_deepest_storm_is_judged(spark, at_gauge):
+    systems = spark.sql("SELECT '1-1' AS system_id, 1.5BD AS storm_size_in")
+    got = storage.response_of(storage.storage_use_of(*at_gauge), at_gauge[1], systems).first()
+    assert (got.eventdepth_in, got.depth_bin, got.relative_bin, got.relative_pct, got.responded) == (None, 6, 6, 50.0, True)
