@@ -77,3 +77,11 @@ def test_response_to_the_deepest_storm_is_judged(spark, at_gauge):
     systems = spark.sql("SELECT '1-1' AS system_id, 1.5BD AS storm_size_in")
     got = storage.response_of(storage.storage_use_of(*at_gauge), at_gauge[1], systems).first()
     assert (got.eventdepth_in, got.depth_bin, got.relative_bin, got.relative_pct, got.responded) == (None, 6, 6, 50.0, True)
+
+
+def test_drain_time_after_the_deepest_storm_is_judged(spark, at_gauge):
+    levels, wells, gauges, storms = at_gauge
+    designs = spark.sql("SELECT 1L AS ow_uid, 5L AS record_uid, 10.0BD AS storage_depth_ft, DATE'2001-01-01' AS date_start, DATE'9999-12-31' AS date_end,"
+                        " TIMESTAMP'2001-01-01' AS recorded_at")
+    got = storage.performance_of(storage.owned_levels(storage.readings_with_storms(levels, gauges, storms), wells), designs).first()
+    assert (got.peak_pct, got.drain_hr, got.drained) == (60.0, 4.0, True)
