@@ -85,3 +85,9 @@ def test_drain_time_after_the_deepest_storm_is_judged(spark, at_gauge):
                         " TIMESTAMP'2001-01-01' AS recorded_at")
     got = storage.performance_of(storage.owned_levels(storage.readings_with_storms(levels, gauges, storms), wells), designs).first()
     assert (got.peak_pct, got.drain_hr, got.drained) == (60.0, 4.0, True)
+
+
+def test_levels_have_the_deepest_storm(at_gauge):
+    levels, _, gauges, storms = at_gauge
+    got = storage.readings_with_storms(levels, gauges, storms).collect()
+    assert {(r.eventdatastart, r.eventdepth_in) for r in got} == {(START, 12000)} and len(got) == 3
