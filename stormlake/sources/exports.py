sump_corrected_levels: read logger clock text without a zone in every line

Symptom: sump_corrected_levels took 926 task seconds (854 of JVM CPU) per GB of input, nearly all of it in the stage that reads the export lines.
Evidence: Each line got ":00" and "-05:00" appended before the cast to a timestamp, so Spark looked up a time zone for every line, once for each of the three places where the plan uses the time.
Fix: The cast reads the text as it stands, on the session's UTC clock, and the fixed offset is subtracted. The accepted texts are the same, down to those that end in a line break.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 530 -> 419 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 2339 -> 1590 s, shuffle 4.95 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 580 -> 398 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -44,19 +44,19 @@ def parse_well_lines(lines: DataFrame, snap: str = "round") -> DataFrame:
             .select("file_path", "line_no", snap_timestamp(F.col("_ts"), snap).alias("dtime"), "value_ft"))
 
 
-YEAR_FIRST_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?$"
+# A line break may follow the seconds, but not text that ends with the minutes.
+YEAR_FIRST_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}$|\z)"
 
 
 def fixed_offset_instant(text, offset: str = "-05:00") -> F.Column:
     """Year-first clock text (with or without seconds) on a fixed UTC offset, as an instant.
 
     The shape is checked by a pattern, then Spark's own string-to-timestamp
-    cast reads it with seconds filled in and the offset appended, which is much cheaper than a
-    formatter; text of any other shape gives NULL.
+    cast reads it on the session's UTC clock and the offset is taken off.  That is much cheaper
+    than a formatter, or than a zone at the end of every text; text of any other shape gives NULL.
     """
     t = F.trim(text)
-    full = F.when(F.length(t) == 16, F.concat(t, F.lit(":00"))).otherwise(t)
-    return F.when(t.rlike(YEAR_FIRST_TEXT), F.concat(full, F.lit(offset)).try_cast("timestamp"))
+    return F.when(t.rlike(YEAR_FIRST_TEXT), t.try_cast("timestamp") - F.expr(f"INTERVAL '{offset}' HOUR TO MINUTE"))
 
 
 def logger_file_listing(files: DataFrame) -> DataFrame:
