well_data_gaps: look the civil time zone up once, not for every reading

Symptom: well_data_gaps took 907 task seconds (836 of JVM CPU) per GB of input, and more than the other well queries although it keeps only well days.
Evidence: The US Eastern day of each reading came from convert_timezone, which looks both zone names up for every row; on 4.2 million instants that alone took about 9 CPU seconds, against 1 with from_utc_timestamp.
Fix: civil_date uses from_utc_timestamp, which looks a constant zone up once. Both gave the same day for 30 million instants from year 1 to 8284.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 320 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 2856 -> 1115 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 61 -> 24 s, peak JVM execution memory of a task 83 -> 83 MB; with hot keys, at 1 GB of input CPU 620 -> 294 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 45 -> 13 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -63,8 +63,11 @@ def civil_wall(ts, zone: str = CIVIL_ZONE) -> Column:
 
 
 def civil_date(ts, zone: str = CIVIL_ZONE) -> Column:
-    """The civil calendar date of an instant in ``zone``."""
-    return F.to_date(civil_wall(ts, zone))
+    """The civil calendar date of an instant in ``zone``.
+
+    ``from_utc_timestamp`` looks a constant zone up once; ``convert_timezone`` does so for every row.
+    """
+    return F.to_date(F.from_utc_timestamp(_c(ts), zone))
 
 
 def civil_to_standard(wall, zone: str = CIVIL_ZONE, offset: str = LOGGER_OFFSET) -> Column:

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from oracle import data_dir
+from stormlake.functions.time import civil_date
 from stormlake.plans import wells
 from stormlake.sources.exports import fixed_offset_instant, parse_well_lines
 
@@ -41,3 +42,16 @@ def test_lines_without_time_or_value_are_dropped(spark):
 def test_no_zone_is_written_into_the_clock_text(spark):
     plan = _plan(wells.sump_corrected_levels(spark, data_dir("sf0.01")))
     assert "as timestamp)" in plan and "-05:00" not in plan
+
+
+def test_civil_day_follows_the_clock_changes(spark):
+    instants = {dt.datetime(2024, 3, 10, 4, 59, 59): dt.date(2024, 3, 9), dt.datetime(2024, 3, 10, 5): dt.date(2024, 3, 10),
+                dt.datetime(2024, 3, 11, 3, 59, 59): dt.date(2024, 3, 10), dt.datetime(2024, 3, 11, 4): dt.date(2024, 3, 11),
+                dt.datetime(2024, 11, 3, 4): dt.date(2024, 11, 3), dt.datetime(2024, 11, 4, 4, 59): dt.date(2024, 11, 3),
+                dt.datetime(2024, 11, 4, 5): dt.date(2024, 11, 4), None: None}
+    df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+    assert {r.t: r.d for r in df.select("t", civil_date("t").alias("d")).collect()} == instants
+
+
+def test_gap_report_looks_its_time_zone_up_once(spark):
+    assert "convert_timezone" not in _plan(wells.well_data_gaps(spark, data_dir("sf0.01")))
