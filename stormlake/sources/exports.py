repair_level_series: check the shape of a line's clock text once

Symptom: repair_level_series took 565 and 667 task seconds per GB of input in two runs, most of it in the stage that reads the export lines.
Evidence: The pattern for the clock text was part of the time expression, which the plan repeats in its filters and in its projection, so it ran several times for every line.
Fix: Lines are filtered by the pattern once, before their time is read. Odd texts are kept or dropped as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 586 -> 387 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 2534 -> 1480 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.39 GB, longest task 55 -> 30 s, peak JVM execution memory of a task 646 -> 646 MB; with hot keys, at 1 GB of input CPU 542 -> 369 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -36,10 +36,12 @@ def parse_well_lines(lines: DataFrame, snap: str = "round") -> DataFrame:
     ``snap='fix59'`` only moves ``:59`` stamps up one second; ``'none'`` keeps
     the parsed time.
     """
-    ts = fixed_offset_instant(F.substring_index(F.col("line"), ",", 1))
+    clock = F.substring_index(F.col("line"), ",", 1)
+    ts = fixed_offset_instant(clock, shaped=True)
     raw_value = F.trim(F.substring_index(F.col("line"), ",", -1)).try_cast("decimal(20,8)")
     value = F.round(raw_value, 4).try_cast("decimal(8,4)")
-    parsed = lines.select("file_path", "line_no", ts.alias("_ts"), value.alias("value_ft"))
+    parsed = (lines.where(is_year_first(clock))
+              .select("file_path", "line_no", ts.alias("_ts"), value.alias("value_ft")))
     return (parsed.where(F.col("_ts").isNotNull() & F.col("value_ft").isNotNull())
             .select("file_path", "line_no", snap_timestamp(F.col("_ts"), snap).alias("dtime"), "value_ft"))
 
@@ -48,15 +50,21 @@ def parse_well_lines(lines: DataFrame, snap: str = "round") -> DataFrame:
 YEAR_FIRST_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}$|\z)"
 
 
-def fixed_offset_instant(text, offset: str = "-05:00") -> F.Column:
+def is_year_first(text) -> F.Column:
+    """True for year-first clock text, with or without seconds; surrounding blanks do not count."""
+    return F.trim(text).rlike(YEAR_FIRST_TEXT)
+
+
+def fixed_offset_instant(text, offset: str = "-05:00", shaped: bool = False) -> F.Column:
     """Year-first clock text (with or without seconds) on a fixed UTC offset, as an instant.
 
     The shape is checked by a pattern, then Spark's own string-to-timestamp
     cast reads it on the session's UTC clock and the offset is taken off.  That is much cheaper
     than a formatter, or than a zone at the end of every text; text of any other shape gives NULL.
+    ``shaped`` leaves the check out, for rows that :func:`is_year_first` has already filtered.
     """
-    t = F.trim(text)
-    return F.when(t.rlike(YEAR_FIRST_TEXT), t.try_cast("timestamp") - F.expr(f"INTERVAL '{offset}' HOUR TO MINUTE"))
+    ts = F.trim(text).try_cast("timestamp") - F.expr(f"INTERVAL '{offset}' HOUR TO MINUTE")
+    return ts if shaped else F.when(is_year_first(text), ts)
 
 
 def logger_file_listing(files: DataFrame) -> DataFrame:

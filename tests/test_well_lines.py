@@ -29,7 +29,8 @@ def test_clock_text_is_read_only_in_its_two_shapes(spark):
 def test_lines_without_time_or_value_are_dropped(spark):
     # Made-up export lines, some of them damaged on purpose.
     lines = ["Standard Dtime,Level ft", "2024-01-01 00:00:59,20.5,1.00005", "2024-01-01 00:15,NA", "2024-01-01 00:15", "junk,1.0",
-             "", None, "2024-01-01 00:29:30, 2 ", "2024-01-01 00:45,99999", "2024-13-01 00:45,1.0"]
+             "", None, "2024-01-01 00:29:30, 2 ", "2024-01-01 00:45,99999", "2024-13-01 00:45,1.0",
+             "294247-01-10 04:00:54,1.0"]
     df = spark.createDataFrame([("f.csv", i, x) for i, x in enumerate(lines)] + [(None, None, "2024-01-01 01:00,3")],
                                "file_path string, line_no int, line string")
     for snap, times in {"round": [(5, 1, 0), (5, 30, 0)], "fix59": [(5, 1, 0), (5, 29, 30)], "none": [(5, 0, 59), (5, 29, 30)]}.items():
@@ -55,3 +56,8 @@ def test_civil_day_follows_the_clock_changes(spark):
 
 def test_gap_report_looks_its_time_zone_up_once(spark):
     assert "convert_timezone" not in _plan(wells.well_data_gaps(spark, data_dir("sf0.01")))
+
+
+def test_shape_of_the_clock_text_is_checked_once_per_line(spark):
+    steps = _plan(wells.repair_level_series(spark, data_dir("sf0.01"))).splitlines()
+    assert [s.count("RLIKE") for s in steps if "RLIKE" in s and "FileScan" not in s] == [1]
